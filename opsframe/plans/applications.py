@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions.text import js_trim
+from opsframe.operators.dedup import collapse_resends
 from opsframe.operators.linking import connected_components, with_group_size
 from opsframe.operators.rules import (
     EMAIL_PATTERN,
@@ -132,61 +133,13 @@ def split_valid_applications(spark: SparkSession, root: str, out_dir: str | None
 SUBMISSION_WINDOW_SECONDS = 600
 
 
-def collapse_resubmissions(df: DataFrame, fields=FORM_ORDER, window_seconds: int = SUBMISSION_WINDOW_SECONDS,
-                           id_col: str = "application_id", ts_col: str = "submitted_at") -> DataFrame:
-    """Keep the earliest of identical submissions sent within a short window.
+def collapse_resubmissions(df: DataFrame, window_seconds: int = SUBMISSION_WINDOW_SECONDS) -> DataFrame:
+    """Keep the earliest of identical submissions sent within ten minutes.
 
-    Rows with identical form fields (NULL equal to NULL) are ordered by time
-    and id; a row within ``window_seconds`` of its group's earliest row is
-    folded into it, and the first row past that starts a new group.
-    Gaps longer than the window always start a new group, so the anchor
-    chaining that needs a sequential pass only runs inside the rare runs of
-    back-to-back resubmissions spanning more than one window; it is done
-    with ``applyInPandas`` per such run.  Returns the kept rows with
-    ``duplicates`` = rows folded into each.
+    All fifteen form fields must be equal (NULL equal to NULL, lists in
+    order); text is compared exactly.  Ties in time go to the smaller id.
     """
-    key_cols = list(fields)
-    w = Window.partitionBy(*key_cols).orderBy(ts_col, id_col)
-    limit = window_seconds * 1_000_000
-    t = df.withColumn("__t", F.unix_micros(F.col(ts_col)))
-    t = t.withColumn("__gap", F.col("__t") - F.lag("__t").over(w))
-    t = t.withColumn("__new", F.when(F.col("__gap").isNull() | (F.col("__gap") > limit), 1)
-                     .otherwise(0))
-    t = t.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    run_w = Window.partitionBy(*key_cols, "__run")
-    t = t.withColumn("__span", F.max("__t").over(run_w) - F.min("__t").over(run_w))
-    short = t.filter(F.col("__span") <= limit)
-    long = t.filter(F.col("__span") > limit)
-
-    short_kept = short.withColumn("__rank", F.row_number().over(run_w.orderBy(ts_col, id_col))) \
-        .withColumn("duplicates", (F.count(F.lit(1)).over(run_w) - 1).cast("int")) \
-        .filter(F.col("__rank") == 1)
-
-    def chain(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values(["__t", id_col], kind="mergesort")
-        keep = []
-        anchor_t, anchor_i, n = None, None, 0
-        for t_, i_ in zip(pdf["__t"].tolist(), pdf.index.tolist()):
-            if anchor_t is None or t_ - anchor_t > limit:
-                if anchor_i is not None:
-                    keep.append((anchor_i, n))
-                anchor_t, anchor_i, n = t_, i_, 0
-            else:
-                n += 1
-        if anchor_i is not None:
-            keep.append((anchor_i, n))
-        idx = [k for k, _ in keep]
-        out = pdf.loc[idx, [id_col]].copy()
-        out["duplicates"] = pd.Series([d for _, d in keep], index=idx).astype("int32")
-        return out
-
-    long_ids = long.withColumn("__grp", F.xxhash64(*key_cols, "__run")) \
-        .select("__grp", id_col, "__t") \
-        .groupBy("__grp").applyInPandas(chain, f"{id_col} long, duplicates int")
-    long_kept = long.join(long_ids, id_col)
-    cols = df.columns + ["duplicates"]
-    return short_kept.select(*cols).unionByName(long_kept.select(*cols))
+    return collapse_resends(df, FORM_ORDER, "submitted_at", "application_id", window_seconds)
 
 
 def application_intake_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
