@@ -65,13 +65,16 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 5, id_col: str
                  block_size: int = MAX_QUERIES_PER_BLOCK) -> DataFrame:
     """Top-``k`` corpus vectors by cosine similarity for each query.
 
-    Zero-norm vectors are skipped on both sides; ties go to the smaller id.
+    Zero-norm, NULL or incomplete vectors are skipped on both sides, and
+    corpus vectors are compared only with queries of the same dimension;
+    ties go to the smaller id.
     Queries are taken to the driver in blocks of at most ``block_size``
     vectors (a checked bound); each block is one distributed pass over the
     corpus.  Returns ``query_id, rank, vec_id, similarity``.
     """
-    corpus = corpus.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
-    q = queries.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))
+    usable = F.col("vec").isNotNull() & ~F.exists("vec", lambda x: x.isNull() | F.isnan(x))
+    corpus = corpus.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec")).filter(usable)
+    q = queries.select(F.col(id_col).alias("id"), F.col(vec_col).alias("vec")).filter(usable)
     n_queries = q.count()
     n_blocks = max(1, -(-n_queries // block_size))
     if n_blocks == 1:
@@ -90,7 +93,8 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 5, id_col: str
         q_ids, q_mat = q_ids[ok], q_mat[ok]
         if len(q_ids) == 0:
             continue
-        parts.append(corpus.mapInPandas(_local_top_k(q_ids, q_mat, k, exclude_self), _CANDIDATE_SCHEMA))
+        same_dim = corpus.filter(F.size("vec") == q_mat.shape[1])
+        parts.append(same_dim.mapInPandas(_local_top_k(q_ids, q_mat, k, exclude_self), _CANDIDATE_SCHEMA))
     if not parts:
         return corpus.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, similarity double")
     cand = parts[0]
