@@ -33,7 +33,7 @@ def _aligned(df: DataFrame, keys: list[str], **present: Column) -> DataFrame:
 def client_monthly_report(shipments: DataFrame, returns: DataFrame, tickets: DataFrame) -> DataFrame:
     """Shipments, deliveries, late deliveries, returns and tickets per client and month."""
     keys = ["client_id", "month"]
-    s = current_shipments(shipments)
+    s = current_shipments(shipments, "client_id", "created_at", "delivered_at", "promised_date")
     delivered = F.col("delivered_at").isNotNull()
     late = delivered & F.col("promised_date").isNotNull() & (utc_date("delivered_at") > F.col("promised_date"))
     s_agg = s.groupBy("client_id", utc_month("created_at").alias("month")).agg(
@@ -101,7 +101,8 @@ def executive_kpis(shipments: DataFrame, returns: DataFrame, tickets: DataFrame)
     pre-aggregated per week and country; ``rollup`` adds the ``ALL`` rows in
     the same aggregate.
     """
-    s = current_shipments(shipments).withColumn("country", _country_of(F.col("origin_warehouse")))
+    s = current_shipments(shipments, "origin_warehouse", "created_at", "cost_cents", "delivered_at",
+                          "promised_date").withColumn("country", _country_of(F.col("origin_warehouse")))
     d = utc_date("delivered_at")
     delivered = d.isNotNull() & F.col("promised_date").isNotNull()
     s_rows = s.select(utc_week("created_at").alias("week"), "country",

@@ -45,7 +45,7 @@ def approve_returns(returns: DataFrame, shipments: DataFrame, accounts: DataFram
     """
     r = distinct_by_key(returns, "return_id").select(
         "return_id", "shipment_id", F.col("client_id").alias("r_client"), "requested_at", "value_cents")
-    s = current_shipments(shipments).select(
+    s = current_shipments(shipments, "client_id", "delivered_at").select(
         "shipment_id", F.col("client_id").alias("s_client"), "delivered_at",
         F.lit(True).alias("s_known"))
     a = bounded_broadcast(accounts.select(

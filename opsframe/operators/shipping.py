@@ -20,8 +20,15 @@ from opsframe.operators.dedup import latest_version
 from opsframe.operators.joins import bounded_broadcast
 
 
-def current_shipments(shipments: DataFrame) -> DataFrame:
-    """Latest version (greatest ``updated_at``) of each shipment."""
+def current_shipments(shipments: DataFrame, *columns: str) -> DataFrame:
+    """Latest version (greatest ``updated_at``) of each shipment.
+
+    Pass the ``columns`` a report needs: the version pick carries them
+    through one aggregate, so naming them keeps the scan to those columns.
+    """
+    if columns:
+        keep = ["shipment_id", "updated_at"] + [c for c in columns if c not in ("shipment_id", "updated_at")]
+        shipments = shipments.select(*keep)
     return latest_version(shipments, "shipment_id", "updated_at")
 
 
@@ -31,7 +38,8 @@ def _delivered_day():
 
 def incident_rate(shipments: DataFrame) -> DataFrame:
     """Shipments with an incident per carrier and month shipped."""
-    cur = current_shipments(shipments).filter(F.col("shipped_at").isNotNull())
+    cur = current_shipments(shipments, "carrier", "shipped_at", "incident") \
+        .filter(F.col("shipped_at").isNotNull())
     return cur.select(clean_label("carrier").alias("carrier"), utc_month("shipped_at").alias("month"),
                       "incident").groupBy("carrier", "month").agg(
         F.count(F.lit(1)).alias("shipments"),
@@ -41,7 +49,7 @@ def incident_rate(shipments: DataFrame) -> DataFrame:
 
 def average_shipping_cost(shipments: DataFrame) -> DataFrame:
     """Mean cost per shipment by client and origin, skipping or zero-filling gaps."""
-    cur = current_shipments(shipments)
+    cur = current_shipments(shipments, "client_id", "origin_warehouse", "cost_cents")
     return cur.groupBy("client_id", "origin_warehouse").agg(
         F.count("cost_cents").alias("n_costed"),
         F.sum("cost_cents").alias("total_cents"),
@@ -56,14 +64,14 @@ def average_shipping_cost(shipments: DataFrame) -> DataFrame:
 
 def volume_trend(shipments: DataFrame) -> DataFrame:
     """Week-over-week and month-over-month volume per origin warehouse."""
-    cur = current_shipments(shipments).select("origin_warehouse", "created_at")
+    cur = current_shipments(shipments, "origin_warehouse", "created_at").select("origin_warehouse", "created_at")
     return K.trend(cur, "created_at", ["origin_warehouse"], "week").unionByName(
         K.trend(cur, "created_at", ["origin_warehouse"], "month"))
 
 
 def on_time_delivery(shipments: DataFrame) -> DataFrame:
     """Delivered shipments on or before the promised day, by carrier and country."""
-    cur = current_shipments(shipments)
+    cur = current_shipments(shipments, "carrier", "dest_country", "delivered_at", "promised_date")
     rows = cur.select(clean_label("carrier").alias("carrier"),
                       clean_country("dest_country").alias("dest_country"),
                       _delivered_day().alias("d"), F.col("promised_date").alias("p"))
@@ -79,7 +87,8 @@ def daily_dispatches(shipments: DataFrame) -> DataFrame:
 
 def carrier_scorecard(shipments: DataFrame) -> DataFrame:
     """Volume, on-time rate, incident rate and cost per kg for each carrier."""
-    cur = current_shipments(shipments).filter(
+    cur = current_shipments(shipments, "carrier", "shipped_at", "delivered_at", "promised_date", "incident",
+                            "cost_cents", "weight_kg").filter(
         F.col("shipped_at").isNotNull() & F.col("carrier").isNotNull())
     d, p = _delivered_day(), F.col("promised_date")
     delivered = d.isNotNull() & p.isNotNull()
@@ -110,7 +119,7 @@ def select_carrier(shipments: DataFrame, rates: DataFrame) -> DataFrame:
     match is an equi-join on (country, service level) with the band and
     date tests as a join condition, then one ``min_by`` per shipment.
     """
-    cur = current_shipments(shipments).select(
+    cur = current_shipments(shipments, "dest_country", "service_level", "weight_kg", "created_at").select(
         "shipment_id", clean_country("dest_country").alias("dest"), "service_level",
         "weight_kg", utc_date("created_at").alias("created_day"))
     r = bounded_broadcast(rates.select(
@@ -134,7 +143,8 @@ def select_carrier(shipments: DataFrame, rates: DataFrame) -> DataFrame:
 
 def return_rates(shipments: DataFrame, returns: DataFrame) -> DataFrame:
     """Share of delivered shipments with at least one return, by client and country."""
-    cur = current_shipments(shipments).filter(F.col("delivered_at").isNotNull()).select(
+    cur = current_shipments(shipments, "client_id", "dest_country", "delivered_at") \
+        .filter(F.col("delivered_at").isNotNull()).select(
         "shipment_id", "client_id", clean_country("dest_country").alias("dest_country"))
     returned = returns.select("shipment_id").distinct().withColumn("__r", F.lit(True))
     return cur.join(returned, "shipment_id", "left").groupBy("client_id", "dest_country").agg(
@@ -150,7 +160,7 @@ def transit_time_percentiles(shipments: DataFrame, accuracy: int = 10_000) -> Da
     large carrier never gathers its rows in one place; its rank error is
     at most ``n / accuracy``.
     """
-    cur = current_shipments(shipments).filter(
+    cur = current_shipments(shipments, "carrier", "dest_country", "shipped_at", "delivered_at").filter(
         F.col("shipped_at").isNotNull() & F.col("delivered_at").isNotNull())
     rows = cur.select(clean_label("carrier").alias("carrier"),
                       clean_country("dest_country").alias("dest_country"),
@@ -164,7 +174,8 @@ def transit_time_percentiles(shipments: DataFrame, accuracy: int = 10_000) -> Da
 
 def late_flags(shipments: DataFrame) -> DataFrame:
     """Current shipments with a ``late`` label where the outcome is known."""
-    cur = current_shipments(shipments)
+    cur = current_shipments(shipments, "carrier", "service_level", "origin_warehouse", "dest_country",
+                            "created_at", "weight_kg", "promised_date", "delivered_at")
     return cur.withColumn(
         "late", F.when(F.col("delivered_at").isNotNull() & F.col("promised_date").isNotNull(),
                        _delivered_day() > F.col("promised_date")))

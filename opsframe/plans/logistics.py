@@ -34,6 +34,11 @@ def unified_inventory(spark: SparkSession, root: str, out_dir: str | None = None
     return I.unified_inventory(moves, catalog)
 
 
+def unmapped_sku_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Movement codes (per warehouse) that match no catalog SKU, with row counts."""
+    return I.unmapped_codes(_t(spark, root, "stock_moves"), _t(spark, root, "sku_catalog"))
+
+
 def low_stock(spark: SparkSession, root: str) -> DataFrame:
     return I.low_stock(_t(spark, root, "stock_moves"), _t(spark, root, "sku_catalog"))
 

@@ -132,6 +132,15 @@ inv AS (
 
 UNIFIED_INVENTORY_SQL = _MAPPED_MOVES + "\nSELECT * FROM inv"
 
+UNMAPPED_SKU_CODES_SQL = "WITH" + _DISTINCT_MOVES + """
+SELECT warehouse, sku_code, count(*) AS rows FROM dm
+WHERE NOT EXISTS (
+  SELECT 1 FROM sku_catalog c
+  WHERE (dm.warehouse = 'LAX' AND dm.sku_code = c.lax_code)
+     OR (dm.warehouse = 'ZAZ' AND replace(upper(trim(dm.sku_code)), '-', '/') = c.zaz_code))
+GROUP BY 1, 2
+"""
+
 LOW_STOCK_SQL = _MAPPED_MOVES + """
 SELECT c.sku, c.client_id, CAST(coalesce(i.on_hand, 0) AS BIGINT) AS on_hand, c.reorder_point,
        c.reorder_point - coalesce(i.on_hand, 0) AS shortfall

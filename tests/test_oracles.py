@@ -53,6 +53,7 @@ JOBS = {
     "waste_rate": (L.waste_rate, LQ.WASTE_RATE_SQL),
     "unified_inventory": (L.unified_inventory, LQ.UNIFIED_INVENTORY_SQL),
     "low_stock": (L.low_stock, LQ.LOW_STOCK_SQL),
+    "unmapped_sku_codes": (L.unmapped_sku_codes, LQ.UNMAPPED_SKU_CODES_SQL),
     "inventory_discrepancies": (L.inventory_discrepancies, LQ.INVENTORY_DISCREPANCIES_SQL),
     "daily_stock_snapshot": (L.daily_stock_snapshot, LQ.DAILY_STOCK_SNAPSHOT_SQL),
     "stockout_days": (L.stockout_days, LQ.STOCKOUT_DAYS_SQL),
