@@ -114,11 +114,14 @@ SELECT application_id, arg_min(CASE WHEN code IS NOT NULL AND field <> 'services
 FROM long GROUP BY application_id
 """
 
-SPLIT_VALID_APPLICATIONS_SQL = APPLICATION_RULE_CODES_SQL + """
-SELECT application_id,
-       CASE WHEN count(code) = 0 THEN 'accepted' ELSE 'rejected' END AS outcome,
-       coalesce(list(field ORDER BY pos) FILTER (WHERE code IS NOT NULL), []) AS errors
-FROM long GROUP BY application_id
+SPLIT_VALID_APPLICATIONS_SQL = APPLICATION_RULE_CODES_SQL + """,
+routed AS (
+  SELECT application_id,
+         CASE WHEN count(code) = 0 THEN 'accepted' ELSE 'rejected' END AS outcome,
+         coalesce(list(field ORDER BY pos) FILTER (WHERE code IS NOT NULL), []) AS errors
+  FROM long GROUP BY application_id
+)
+SELECT a.*, r.outcome, r.errors FROM applications a JOIN routed r USING (application_id)
 """
 
 RULE_REQUIRED_CHECK_SQL = APPLICATION_RULE_CODES_SQL + """

@@ -157,3 +157,70 @@ def test_frustration_scores_count_repeats(spark):
                                "ticket_id long, subject string, body string")
     got = {r.ticket_id: (r.score, r.flagged) for r in frustration_flags(df).collect()}
     assert got == {1: (-3 - 1 - 1 - 1 - 1 + 2, True), 2: (0, False)}
+
+
+def _anchor_groups(records, key, ts, ident, window):
+    """Sequential reference: fold rows within ``window`` of their group's first row."""
+    groups = defaultdict(list)
+    for r in records:
+        groups[key(r)].append(r)
+    kept = {}
+    for rows in groups.values():
+        rows.sort(key=lambda r: (ts(r), ident(r)))
+        anchor = None
+        for r in rows:
+            if anchor is None or ts(r) - anchor[0] > window:
+                anchor = (ts(r), ident(r))
+                kept[ident(r)] = 0
+            else:
+                kept[anchor[1]] += 1
+    return kept
+
+
+def _hashable(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(v)
+    return v
+
+
+def test_intake_job_against_sequential_reference(spark, sf001):
+    from opsframe.operators.rules import FORM_ORDER
+    rows = spark.read.parquet(f"{sf001}/applications.parquet").collect()
+    kept = _anchor_groups(rows, lambda r: tuple(_hashable(r[f]) for f in FORM_ORDER),
+                          lambda r: r.submitted_at.timestamp(), lambda r: r.application_id, 600)
+    verdict = {r.application_id: (r.is_valid, r.n_errors) for r in A.validate_applications(spark, sf001).collect()}
+    want = sorted((i, d) + verdict[i] for i, d in kept.items())
+    got = sorted((r.application_id, r.duplicates, r.is_valid, r.n_errors)
+                 for r in A.application_intake_job(spark, sf001).collect())
+    assert got == want
+    assert any(d > 0 for _, d, _, _ in got)
+
+
+def test_email_ingest_against_sequential_reference(spark, sf001):
+    emails = {r.email_id: r for r in spark.read.parquet(f"{sf001}/order_emails.parquet").collect()}
+    kept = _anchor_groups(list(emails.values()), lambda r: (r.client_id, r.sender, r.body),
+                          lambda r: r.received_at.timestamp(), lambda r: r.email_id, 86400)
+    skus = {r.sku for r in spark.read.parquet(f"{sf001}/sku_catalog.parquet").select("sku").collect()}
+    layouts = [re.compile(p) for p in (r"- +SKU +([0-9]+) +x +([0-9]+)", r"([0-9]+);([0-9]+);.*",
+                                        r"Ref\. +([0-9]+) +Cantidad: +([0-9]+)",
+                                        r"Item +#([0-9]+) +\(qty +([0-9]+)\)")]
+    ws = ("\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200b))
+          + "\u2028\u2029\u202f\u205f\u3000\ufeff")
+    want = []
+    for eid in kept:
+        lines = []
+        for raw in emails[eid].body.split("\n"):
+            t = (raw[:-1] if raw.endswith("\r") else raw).strip(ws)
+            for p in layouts:
+                m = p.fullmatch(t)
+                if m:
+                    lines.append((int(m.group(1)), int(m.group(2))))
+                    break
+        unknown = sum(1 for s, _ in lines if s not in skus)
+        status = "parsed" if lines and unknown == 0 else "quarantined"
+        want.append((eid, len(lines), sum(q for _, q in lines), unknown, status))
+    got = sorted(tuple(r) for r in L.order_email_ingest(spark, sf001)
+                 .select("email_id", "n_lines", "units", "unknown_skus", "status").collect())
+    assert got == sorted(want)

@@ -22,6 +22,7 @@ JOBS = {
     "application_violations": (A.application_violations, AQ.APPLICATION_VIOLATIONS_SQL),
     "rejection_reasons_summary": (A.rejection_reasons_summary, AQ.REJECTION_REASONS_SUMMARY_SQL),
     "first_invalid_field": (A.first_invalid_field_of_applications, AQ.FIRST_INVALID_FIELD_SQL),
+    "split_valid_applications": (A.split_valid_applications, AQ.SPLIT_VALID_APPLICATIONS_SQL),
     "rule_required_check": (A.rule_required_check, AQ.RULE_REQUIRED_CHECK_SQL),
     "rule_pattern_check": (A.rule_pattern_check, AQ.RULE_PATTERN_CHECK_SQL),
     "rule_min_length_check": (A.rule_min_length_check, AQ.RULE_MIN_LENGTH_CHECK_SQL),
