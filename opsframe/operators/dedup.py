@@ -46,7 +46,8 @@ def collapse_resends(df: DataFrame, same: Sequence[str], ts_col: str, id_col: st
     A gap longer than the window always starts a new group, so runs split
     at such gaps are resolved with window functions; only runs longer than
     the window need a sequential anchor pass, done per run with
-    ``applyInPandas`` (runs are short bursts of re-sends).
+    ``applyInPandas`` on just the run id, row id and time (runs are bursts
+    of re-sends; the pass is linear in the run's length).
     """
     key_cols = list(same)
     limit = window_seconds * 1_000_000
@@ -59,7 +60,8 @@ def collapse_resends(df: DataFrame, same: Sequence[str], ts_col: str, id_col: st
     run_w = Window.partitionBy(*key_cols, "__run")
     t = t.withColumn("__span", F.max("__t").over(run_w) - F.min("__t").over(run_w)) \
         .withColumn("__rank", F.row_number().over(run_w.orderBy(ts_col, id_col))) \
-        .withColumn("__size", F.count(F.lit(1)).over(run_w))
+        .withColumn("__size", F.count(F.lit(1)).over(run_w)) \
+        .withColumn("__run_id", F.min_by(F.col(id_col), F.struct(ts_col, id_col)).over(run_w))
     short_kept = t.filter((F.col("__span") <= limit) & (F.col("__rank") == 1)) \
         .withColumn("duplicates", (F.col("__size") - 1).cast("int"))
     long = t.filter(F.col("__span") > limit)
@@ -78,8 +80,9 @@ def collapse_resends(df: DataFrame, same: Sequence[str], ts_col: str, id_col: st
                 folded[-1] += 1
         return pd.DataFrame({id_col: kept, "duplicates": pd.Series(folded, dtype="int32")})
 
-    long_ids = long.select(*key_cols, "__run", id_col, "__t") \
-        .groupBy(*key_cols, "__run").applyInPandas(chain, f"{id_col} long, duplicates int")
+    # A run is named by its first row's id, so only (run, id, time) reach Python.
+    long_ids = long.select("__run_id", id_col, "__t") \
+        .groupBy("__run_id").applyInPandas(chain, f"{id_col} long, duplicates int")
     long_kept = long.join(long_ids, id_col)
     cols = df.columns + ["duplicates"]
     return short_kept.select(*cols).unionByName(long_kept.select(*cols))

@@ -70,7 +70,7 @@ def late_delivery_model(spark: SparkSession, root: str, holdout_share: float = 0
                                 outputCols=[f"{c}_oh" for c in LATE_CATEGORICAL], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in LATE_CATEGORICAL] + list(LATE_NUMERIC),
                                   outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01))
     model = Pipeline(stages=stages).fit(feats.filter(F.col("split") == "train"))
     scored = model.transform(feats)
     return scored.select("shipment_id", "split", F.col("label").cast("int").alias("label"),
@@ -94,9 +94,9 @@ def ticket_sentiment_model(spark: SparkSession, root: str, holdout_share: float
     data = data.withColumn("split", F.when(bucket < holdout_share, "test").otherwise("train"))
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.001),
     ])
     model = pipe.fit(data.filter(F.col("split") == "train"))
     scored = model.transform(data)
