@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -33,7 +33,10 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    # Floats sort by a rounded form so that last-digit differences in sums
+    # do not reorder rows; values themselves are compared with a tolerance.
+    return tuple((x is None, str(type(x)), f"{x:.6f}" if isinstance(x, float) else str(x))
+                 for x in row)
 
 
 def rows_of_spark(df, columns):
