@@ -28,9 +28,19 @@ def latest_version(df: DataFrame, key: Sequence[str] | str, version: Sequence[st
     return picked.select(*key, *[F.col("__row")[c].alias(c) for c in others]).select(*df.columns)
 
 
-def distinct_by_key(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """One row per key when rows sharing a key are full copies."""
+def distinct_by_key(df: DataFrame, key: Sequence[str] | str,
+                    keep: Sequence[str] | None = None) -> DataFrame:
+    """One row per key when rows sharing a key are full copies.
+
+    With ``keep``, only the key and those columns are returned and the rows
+    are deduplicated on all of them.  Since copies agree on every column,
+    this gives one row per key as well, but plans as a hash aggregate with
+    no aggregate buffers (map-side combine, no sort), where keeping the
+    other columns of one row per key needs a sort-based ``first``.
+    """
     key = [key] if isinstance(key, str) else list(key)
+    if keep is not None:
+        return df.select(*dict.fromkeys(key + list(keep))).distinct()
     return df.dropDuplicates(key)
 
 

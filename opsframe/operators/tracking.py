@@ -13,9 +13,14 @@ from opsframe.operators.dedup import distinct_by_key
 EXCEPTION_STATUSES = ("exception", "returned_to_sender")
 
 
-def clean_scans(events: DataFrame) -> DataFrame:
-    """Distinct scans with a status, status trimmed and lower-cased."""
-    return distinct_by_key(events, "event_id").filter(F.col("status").isNotNull()) \
+def clean_scans(events: DataFrame, *columns: str) -> DataFrame:
+    """Distinct scans with a status, status trimmed and lower-cased.
+
+    ``columns`` (with ``event_id`` and ``status``) are the ones kept;
+    by default all of them.
+    """
+    keep = list(dict.fromkeys(["status", *columns])) if columns else events.columns
+    return distinct_by_key(events, "event_id", keep=keep).filter(F.col("status").isNotNull()) \
         .withColumn("status", clean_label("status"))
 
 
@@ -33,7 +38,7 @@ def latest_status(scans: DataFrame) -> DataFrame:
 
 
 def latest_tracking_status(events: DataFrame) -> DataFrame:
-    return latest_status(clean_scans(events))
+    return latest_status(clean_scans(events, "tracking_number", "carrier", "event_ts"))
 
 
 def parcel_journey_times(events: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def arrival_watermark_filter(scans: DataFrame, delay_hours: int = 24) -> DataFra
 
 def windowed_scan_rates(events: DataFrame, delay_hours: int = 24) -> DataFrame:
     """Hourly scans and exception rate per carrier, after dropping too-late scans."""
-    scans = clean_scans(events).withColumn("carrier", clean_label("carrier"))
+    scans = clean_scans(events, "carrier", "event_ts", "received_at").withColumn("carrier", clean_label("carrier"))
     kept = arrival_watermark_filter(scans, delay_hours)
     return kept.groupBy("carrier", utc_hour("event_ts").alias("window_start")).agg(
         F.count(F.lit(1)).alias("scans"),

@@ -27,6 +27,7 @@ from opsframe.functions.time import utc_date
 from opsframe.operators.dedup import distinct_by_key
 from opsframe.operators.shipping import late_flags
 from opsframe.operators.support import frustration_flags
+from opsframe.session import checkpoint_root
 from opsframe.sources.tables import read_table
 
 LATE_CATEGORICAL = ("carrier", "service_level", "origin_warehouse", "dest_country", "weekday")
@@ -58,6 +59,7 @@ def late_delivery_model(spark: SparkSession, root: str, holdout_share: float = 0
     would be used.  Returns ``shipment_id, split, label, p_late`` where
     split is ``train``, ``test`` or ``open`` (outcome not known yet).
     """
+    checkpoint_root(spark)
     feats = shipment_features(read_table(spark, root, "shipments")).checkpoint()
     known = feats.filter(F.col("label").isNotNull())
     cutoff = known.agg(F.percentile_approx(F.unix_micros("created_at"), 1.0 - holdout_share, 10_000)
@@ -65,7 +67,9 @@ def late_delivery_model(spark: SparkSession, root: str, holdout_share: float = 0
     split = F.when(F.col("label").isNull(), "open") \
         .when(F.unix_micros("created_at") <= F.lit(cutoff), "train").otherwise("test")
     feats = feats.withColumn("split", split)
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in LATE_CATEGORICAL]
+    # One indexer over all categorical columns: a single pass finds every vocabulary.
+    stages = [StringIndexer(inputCols=list(LATE_CATEGORICAL), outputCols=[f"{c}_ix" for c in LATE_CATEGORICAL],
+                            handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in LATE_CATEGORICAL],
                                 outputCols=[f"{c}_oh" for c in LATE_CATEGORICAL], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in LATE_CATEGORICAL] + list(LATE_NUMERIC),
@@ -86,12 +90,16 @@ def ticket_sentiment_model(spark: SparkSession, root: str, holdout_share: float
     hash of their id into train and test.  Returns ``ticket_id, split,
     label, p_frustrated, predicted``.
     """
+    checkpoint_root(spark)
     tickets = distinct_by_key(read_table(spark, root, "tickets"), "ticket_id")
     labels = frustration_flags(tickets).select("ticket_id", F.col("flagged").cast("double").alias("label"))
     text = tickets.select("ticket_id", F.concat_ws(" ", "subject", "body").alias("text"))
     data = text.join(labels, "ticket_id")
     bucket = F.pmod(F.xxhash64("ticket_id"), F.lit(1000)) / F.lit(1000.0)
-    data = data.withColumn("split", F.when(bucket < holdout_share, "test").otherwise("train"))
+    # Stored once in the shared checkpoint folder: fitting IDF, fitting the
+    # regression and scoring each read it, instead of re-running the
+    # deduplication and word-list scoring three times.
+    data = data.withColumn("split", F.when(bucket < holdout_share, "test").otherwise("train")).checkpoint()
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
