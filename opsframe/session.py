@@ -15,13 +15,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session, adaptive execution with skew
-# handling, and Arrow for the few pandas steps.
+# handling, Arrow for the few pandas steps, and RocksDB for streaming state
+# (one row per parcel or SKU code does not fit in executor heap at scale;
+# RocksDB keeps it on local disk and checkpoints only the changes).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
