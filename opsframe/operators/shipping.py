@@ -172,6 +172,45 @@ def transit_time_percentiles(shipments: DataFrame, accuracy: int = 10_000) -> Da
              F.col("__p")[1].alias("p95_hours"))
 
 
+def lane_performance(shipments: DataFrame, prefix_len: int = 2, accuracy: int = 10_000) -> DataFrame:
+    """Delivery performance per lane, to route parcels by lane.
+
+    A lane is (carrier, origin warehouse, destination country, first
+    ``prefix_len`` characters of the destination postcode with white space
+    removed, upper case; NULL when the postcode is missing).  Over current
+    shipped versions with a carrier: ``shipments``; ``delivered`` (delivery
+    day and promised day known); ``on_time_pct`` among those; incident
+    rate; and median and 90th-percentile hours from shipping to delivery.
+    Every measure is a partial aggregate (percentiles through a bounded
+    summary per group and task), so a lane holding a large share of
+    shipments stays one small group per task before the shuffle.
+    """
+    cur = current_shipments(shipments, "carrier", "origin_warehouse", "dest_country", "dest_postcode",
+                            "shipped_at", "delivered_at", "promised_date", "incident").filter(
+        F.col("shipped_at").isNotNull() & F.col("carrier").isNotNull())
+    code = F.upper(F.regexp_replace("dest_postcode", r"\s+", ""))
+    prefix = F.when(F.length(code) > 0, F.substring(code, 1, prefix_len))
+    d, p = _delivered_day(), F.col("promised_date")
+    delivered = d.isNotNull() & p.isNotNull()
+    hours = F.when(F.col("delivered_at").isNotNull(), hours_between("delivered_at", "shipped_at"))
+    agg = cur.groupBy(
+        clean_label("carrier").alias("carrier"), F.col("origin_warehouse"),
+        clean_country("dest_country").alias("dest_country"), prefix.alias("postcode_prefix"),
+    ).agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(delivered).alias("delivered"),
+        F.count_if(delivered & (d <= p)).alias("__on_time"),
+        F.count("incident").alias("__incidents"),
+        F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("__p"),
+    )
+    return agg.select(
+        "carrier", "origin_warehouse", "dest_country", "postcode_prefix", "shipments", "delivered",
+        ratio_pct("__on_time", "delivered").alias("on_time_pct"),
+        ratio_pct("__incidents", "shipments").alias("incident_pct"),
+        F.col("__p")[0].alias("p50_hours"), F.col("__p")[1].alias("p90_hours"),
+    )
+
+
 def late_flags(shipments: DataFrame) -> DataFrame:
     """Current shipments with a ``late`` label where the outcome is known."""
     cur = current_shipments(shipments, "carrier", "service_level", "origin_warehouse", "dest_country",

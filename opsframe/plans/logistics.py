@@ -93,6 +93,11 @@ def transit_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return S.transit_time_percentiles(_t(spark, root, "shipments"))
 
 
+def carrier_lane_performance(spark: SparkSession, root: str) -> DataFrame:
+    """On-time rate, incidents and transit percentiles per carrier lane."""
+    return S.lane_performance(_t(spark, root, "shipments"))
+
+
 def return_rates(spark: SparkSession, root: str) -> DataFrame:
     return S.return_rates(_t(spark, root, "shipments"), _t(spark, root, "returns"))
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from opsframe.operators.dedup import collapse_resends
@@ -224,3 +226,89 @@ def test_email_ingest_against_sequential_reference(spark, sf001):
     got = sorted(tuple(r) for r in L.order_email_ingest(spark, sf001)
                  .select("email_id", "n_lines", "units", "unknown_skus", "status").collect())
     assert got == sorted(want)
+
+
+def _lane_reference(rows):
+    """Plain-Python lane measures over shipment version rows (dicts)."""
+    latest = {}
+    for r in rows:
+        cur = latest.get(r["shipment_id"])
+        if cur is None or r["updated_at"] > cur["updated_at"]:
+            latest[r["shipment_id"]] = r
+    lanes = defaultdict(lambda: {"n": 0, "delivered": 0, "on_time": 0, "incidents": 0, "hours": []})
+    for r in latest.values():
+        if r["shipped_at"] is None or r["carrier"] is None:
+            continue
+        code = re.sub(r"\s+", "", r["dest_postcode"] or "").upper()
+        key = (r["carrier"].strip().lower(), r["origin_warehouse"],
+               r["dest_country"].strip().upper() if r["dest_country"] is not None else None,
+               code[:2] if code else None)
+        g = lanes[key]
+        g["n"] += 1
+        if r["delivered_at"] is not None:
+            g["hours"].append((r["delivered_at"] - r["shipped_at"]).total_seconds() / 3600)
+            if r["promised_date"] is not None:
+                g["delivered"] += 1
+                g["on_time"] += r["delivered_at"].date() <= r["promised_date"]
+        g["incidents"] += r["incident"] is not None
+    return lanes
+
+
+def _check_lanes(got_rows, lanes):
+    assert len(got_rows) == len(lanes)
+    for r in got_rows:
+        g = lanes[(r.carrier, r.origin_warehouse, r.dest_country, r.postcode_prefix)]
+        assert (r.shipments, r.delivered) == (g["n"], g["delivered"])
+        want = g["on_time"] * 100.0 / g["delivered"] if g["delivered"] else None
+        assert (r.on_time_pct is None) == (want is None)
+        assert want is None or math.isclose(r.on_time_pct, want)
+        assert math.isclose(r.incident_pct, g["incidents"] * 100.0 / g["n"])
+        v = sorted(g["hours"])
+        for p, got in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
+            if not v:
+                assert got is None
+                continue
+            target = math.ceil(p * len(v))
+            ranks = [i + 1 for i, x in enumerate(v) if math.isclose(x, got, abs_tol=1e-9)]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(v))
+
+
+LANE_COLS = ["shipment_id", "carrier", "origin_warehouse", "dest_country", "dest_postcode", "shipped_at",
+             "delivered_at", "promised_date", "incident", "updated_at"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lane_performance_against_python(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = [r.asDict() for r in spark.read.parquet(f"{path}/shipments.parquet").select(*LANE_COLS).collect()]
+    _check_lanes(L.carrier_lane_performance(spark, path).collect(), _lane_reference(rows))
+
+
+def test_lane_performance_odd_rows(spark):
+    from datetime import date, datetime, timezone
+    from opsframe.operators.shipping import lane_performance
+
+    def ts(d, h=0):
+        return datetime(2025, 3, d, h, tzinfo=timezone.utc)
+    # Made-up shipment versions: padded labels, postcodes with spaces or
+    # missing, a later version that moves the shipment to another lane,
+    # an unshipped one, and one without a carrier.
+    raw = [
+        (1, " DHL ", "LAX", " es", "28 001", ts(1), ts(3), date(2025, 3, 3), None, ts(3)),
+        (1, " DHL ", "LAX", " es", "28 001", ts(1), ts(3), date(2025, 3, 3), None, ts(3)),
+        (2, "dhl", "LAX", "ES", "28999", ts(1), ts(5), date(2025, 3, 3), "lost", ts(5)),
+        (3, "dhl", "LAX", "ES", None, ts(1), None, date(2025, 3, 3), None, ts(1)),
+        (4, "ups", "ZAZ", "US", "9021", ts(1), None, None, None, ts(1)),
+        (4, "ups", "ZAZ", "US", "10001", ts(1), ts(2, 12), None, None, ts(2)),
+        (5, "ups", "ZAZ", "US", "10001", None, None, None, None, ts(1)),
+        (6, None, "ZAZ", "US", "10001", ts(1), ts(2), None, None, ts(2)),
+    ]
+    schema = ("shipment_id long, carrier string, origin_warehouse string, dest_country string, "
+              "dest_postcode string, shipped_at timestamp, delivered_at timestamp, promised_date date, "
+              "incident string, updated_at timestamp")
+    df = spark.createDataFrame(raw, schema)
+    got = lane_performance(df).collect()
+    _check_lanes(got, _lane_reference([dict(zip(LANE_COLS, r)) for r in raw]))
+    by = {(r.carrier, r.postcode_prefix): r for r in got}
+    assert by[("dhl", "28")].shipments == 2 and by[("dhl", "28")].on_time_pct == 50.0
+    assert by[("dhl", None)].on_time_pct is None and by[("ups", "10")].p50_hours == 36.0
