@@ -65,6 +65,41 @@ def test_knowledge_search_against_numpy(spark, sf001):
     assert got == sorted(want)
 
 
+def _brute_top_k(rows, query_ids, k):
+    vecs = {}
+    for i, v in rows:
+        if v is None or any(x is None or x != x for x in v):
+            continue
+        a = np.asarray(v, dtype=np.float64)
+        n = np.linalg.norm(a)
+        if n > 0:
+            vecs[i] = a / n
+    want = []
+    for q in query_ids:
+        if q not in vecs:
+            continue
+        cands = [(-float(vecs[q] @ vecs[j]), j) for j in vecs if j != q and len(vecs[j]) == len(vecs[q])]
+        want += [(q, r + 1, j) for r, (_, j) in enumerate(sorted(cands)[:k])]
+    return sorted(want)
+
+
+def test_top_k_search_in_many_blocks_with_odd_vectors(spark, scratch):
+    from opsframe.operators.search import cosine_top_k
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(size=4)]) for i in range(1, 121)]
+    # Made-up odd vectors: exact copies (tied similarity), a zero vector, a
+    # NULL vector, a NULL element, a NaN element, and another dimension.
+    rows += [(200, rows[0][1]), (201, rows[0][1]), (202, [0.0] * 4), (203, None),
+             (204, [1.0, None, 0.0, 0.0]), (205, [1.0, float("nan"), 0.0, 0.0]),
+             (206, [1.0, 2.0]), (207, [2.0, 4.0]), (208, [-1.0, 0.5])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = df.filter((F.col("vec_id") % 3 == 0) | (F.col("vec_id") >= 200))
+    query_ids = [i for i, _ in rows if i % 3 == 0 or i >= 200]
+    got = cosine_top_k(queries, df, k=5, block_bytes=256, out_dir=f"{scratch}/top_k")
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got.collect()) == _brute_top_k(rows, query_ids, 5)
+    assert len(os.listdir(f"{scratch}/top_k")) > 2
+
+
 def test_linked_applications_against_union_find(spark, sf001):
     ws = ("\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200b))
           + "\u2028\u2029\u202f\u205f\u3000\ufeff")
