@@ -38,9 +38,11 @@ def client_monthly_report(shipments: DataFrame, returns: DataFrame, tickets: Dat
     late = delivered & F.col("promised_date").isNotNull() & (utc_date("delivered_at") > F.col("promised_date"))
     s_agg = s.groupBy("client_id", utc_month("created_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(delivered).alias("d"), F.count_if(late).alias("l"))
-    r = distinct_by_key(returns, "return_id").filter(F.col("client_id").isNotNull())
+    r = distinct_by_key(returns, "return_id", keep=["client_id", "requested_at"]) \
+        .filter(F.col("client_id").isNotNull())
     r_agg = r.groupBy("client_id", utc_month("requested_at").alias("month")).agg(F.count(F.lit(1)).alias("n"))
-    t = distinct_by_key(tickets, "ticket_id").filter(F.col("client_id").isNotNull())
+    t = distinct_by_key(tickets, "ticket_id", keep=["client_id", "opened_at", "satisfaction"]) \
+        .filter(F.col("client_id").isNotNull())
     sat = valid_satisfaction(F.col("satisfaction"))
     t_agg = t.groupBy("client_id", utc_month("opened_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(sat).alias("ss"), F.count(sat).alias("sn"))
@@ -111,11 +113,13 @@ def executive_kpis(shipments: DataFrame, returns: DataFrame, tickets: DataFrame)
                       F.when(delivered & (d <= F.col("promised_date")), 1).otherwise(0).alias("ot"),
                       F.lit(0).alias("ret"), F.lit(0).alias("ss"), F.lit(0).alias("sn"))
     ship_country = s.select("shipment_id", "country")
-    r = distinct_by_key(returns, "return_id").join(ship_country, "shipment_id")
+    r = distinct_by_key(returns, "return_id", keep=["shipment_id", "requested_at"]) \
+        .join(ship_country, "shipment_id")
     r_rows = r.select(utc_week("requested_at").alias("week"), "country", F.lit(0).alias("n"),
                       F.lit(0).alias("cost"), F.lit(0).alias("dl"), F.lit(0).alias("ot"),
                       F.lit(1).alias("ret"), F.lit(0).alias("ss"), F.lit(0).alias("sn"))
-    t = distinct_by_key(tickets, "ticket_id").filter(F.col("shipment_id").isNotNull()) \
+    t = distinct_by_key(tickets, "ticket_id", keep=["shipment_id", "opened_at", "satisfaction"]) \
+        .filter(F.col("shipment_id").isNotNull()) \
         .join(ship_country, "shipment_id")
     sat = valid_satisfaction(F.col("satisfaction"))
     t_rows = t.select(utc_week("opened_at").alias("week"), "country", F.lit(0).alias("n"),

@@ -18,7 +18,7 @@ def top_returns(returns: DataFrame, catalog: DataFrame, k: int = 10) -> DataFram
     Counts are built bottom-up (per SKU and reason, then per SKU), so the
     ranking window only sees one row per SKU of a client.
     """
-    r = distinct_by_key(returns, "return_id").filter(F.col("sku").isNotNull())
+    r = distinct_by_key(returns, "return_id", keep=["sku", "reason"]).filter(F.col("sku").isNotNull())
     owners = bounded_broadcast(catalog.select("sku", "client_id"))
     r = r.drop("client_id").join(owners, "sku").select(
         "client_id", "sku", clean_label("reason").alias("reason"))
@@ -43,7 +43,8 @@ def approve_returns(returns: DataFrame, shipments: DataFrame, accounts: DataFram
     ``review``/``over_value`` above the value cap or with no value; else
     ``approve``/``ok``.
     """
-    r = distinct_by_key(returns, "return_id").select(
+    r = distinct_by_key(returns, "return_id",
+                        keep=["shipment_id", "client_id", "requested_at", "value_cents"]).select(
         "return_id", "shipment_id", F.col("client_id").alias("r_client"), "requested_at", "value_cents")
     s = current_shipments(shipments, "client_id", "delivered_at").select(
         "shipment_id", F.col("client_id").alias("s_client"), "delivered_at",

@@ -91,7 +91,7 @@ def ticket_sentiment_model(spark: SparkSession, root: str, holdout_share: float
     label, p_frustrated, predicted``.
     """
     checkpoint_root(spark)
-    tickets = distinct_by_key(read_table(spark, root, "tickets"), "ticket_id")
+    tickets = distinct_by_key(read_table(spark, root, "tickets"), "ticket_id", keep=["subject", "body"])
     labels = frustration_flags(tickets).select("ticket_id", F.col("flagged").cast("double").alias("label"))
     text = tickets.select("ticket_id", F.concat_ws(" ", "subject", "body").alias("text"))
     data = text.join(labels, "ticket_id")
