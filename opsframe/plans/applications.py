@@ -32,7 +32,7 @@ from opsframe.operators.validate import (
     validate_table,
     violations,
 )
-from opsframe.session import work_path
+from opsframe.session import checkpoint_root, work_path
 from opsframe.sources.tables import read_table
 
 
@@ -151,7 +151,10 @@ def application_intake_job(spark: SparkSession, root: str, out_dir: str | None =
     out_dir = out_dir or work_path(spark, "applications", "intake")
     kept = collapse_resubmissions(applications(spark, root))
     checked = validate_table(kept, application_rules())
-    checked = checked.withColumn("error_fields", F.transform("errors", lambda e: e["field"]))
+    # Stored once in the shared checkpoint folder, so the two writes below do
+    # not each repeat the resubmission fold and the rule checks.
+    checkpoint_root(spark)
+    checked = checked.withColumn("error_fields", F.transform("errors", lambda e: e["field"])).checkpoint()
     leads_path, quarantine_path = f"{out_dir}/leads", f"{out_dir}/quarantine"
     checked.filter("is_valid").drop("errors", "error_fields").write.mode("overwrite").parquet(leads_path)
     checked.filter("NOT is_valid").drop("errors").write.mode("overwrite").parquet(quarantine_path)

@@ -15,7 +15,7 @@ from opsframe.operators import shipping as S
 from opsframe.operators import support as SU
 from opsframe.operators import tracking as TR
 from opsframe.operators.search import cosine_top_k
-from opsframe.session import work_path
+from opsframe.session import checkpoint_root, work_path
 from opsframe.sources.files import write_processed
 from opsframe.sources.tables import read_table
 
@@ -187,6 +187,7 @@ def order_email_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     both are replaced on rerun, so lines are never stored twice.
     """
     out_dir = out_dir or work_path(spark, "orders", "email_ingest")
+    checkpoint_root(spark)
     kept = E.fold_resent_emails(_t(spark, root, "order_emails"))
     lines = kept.select("email_id", "client_id", "received_at",
                         F.explode(E.order_lines_column(F.col("body"))).alias("l")) \
