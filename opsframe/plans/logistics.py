@@ -30,8 +30,12 @@ def unified_inventory(spark: SparkSession, root: str, out_dir: str | None = None
     """Stock per SKU and warehouse with SKU totals; stores the unmapped-code report."""
     moves, catalog = _t(spark, root, "stock_moves"), _t(spark, root, "sku_catalog")
     out_dir = out_dir or work_path(spark, "inventory")
-    I.unmapped_codes(moves, catalog).write.mode("overwrite").parquet(f"{out_dir}/unmapped_sku_codes")
-    return I.unified_inventory(moves, catalog)
+    # Both outputs come from one pass over the movements; the small result
+    # is stored once so the report write and the returned table share it.
+    checkpoint_root(spark)
+    levels = I.stock_levels(moves, catalog).checkpoint()
+    I.unmapped_from_levels(levels).write.mode("overwrite").parquet(f"{out_dir}/unmapped_sku_codes")
+    return I.stock_from_levels(levels)
 
 
 def unmapped_sku_codes(spark: SparkSession, root: str) -> DataFrame:

@@ -93,3 +93,11 @@ def test_job_matches_reference_sql(spark, name, folder):
     job, sql = JOBS[name]
     path = os.path.join(DATA_DIR, folder)
     assert_same(job(spark, path), _duck(path), sql)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_inventory_job_stores_the_unmapped_report(spark, folder, scratch):
+    path = os.path.join(DATA_DIR, folder)
+    L.unified_inventory(spark, path, out_dir=scratch)
+    stored = spark.read.parquet(f"{scratch}/unmapped_sku_codes")
+    assert_same(stored, _duck(path), LQ.UNMAPPED_SKU_CODES_SQL)

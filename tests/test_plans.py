@@ -35,5 +35,15 @@ def test_filters_reach_the_scan(spark, sf001):
 
 
 def test_reference_tables_are_broadcast(spark, sf001):
+    from opsframe.operators.inventory import stock_levels
+    from opsframe.sources.tables import read_table
     assert "BroadcastHashJoin" in _plan(L.select_carrier(spark, sf001))
-    assert "BroadcastHashJoin" in _plan(L.unified_inventory(spark, sf001))
+    assert "BroadcastHashJoin" in _plan(L.low_stock(spark, sf001))
+    levels = stock_levels(read_table(spark, sf001, "stock_moves"), read_table(spark, sf001, "sku_catalog"))
+    assert "BroadcastHashJoin" in _plan(levels)
+
+
+def test_copies_are_removed_by_hash_aggregate(spark, sf001):
+    plan = _plan(L.waste_rate(spark, sf001))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+    assert "reference" not in plan.split("ReadSchema")[1].split("\n")[0]
