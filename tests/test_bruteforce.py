@@ -347,3 +347,21 @@ def test_lane_performance_odd_rows(spark):
     by = {(r.carrier, r.postcode_prefix): r for r in got}
     assert by[("dhl", "28")].shipments == 2 and by[("dhl", "28")].on_time_pct == 50.0
     assert by[("dhl", None)].on_time_pct is None and by[("ups", "10")].p50_hours == 36.0
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    from opsframe.operators.linking import connected_components
+    import random
+    rng = random.Random(5)
+    ids = list(range(10, 90))
+    rng.shuffle(ids)
+    # Made-up links: each record shares one key with the record before it
+    # and another with the record after it, so the chain is 80 records long.
+    edges = [(n, f"k{p}") for p, n in enumerate(ids)] + [(n, f"k{p + 1}") for p, n in enumerate(ids)]
+    edges += [(200, "lone"), (201, "lone"), (202, None)]
+    df = spark.createDataFrame(edges, "id long, key string").filter(F.col("key").isNotNull())
+    nodes = spark.createDataFrame([(i,) for i in ids + [200, 201, 202, 203]], "id long")
+    got = {r.id: r.group_id for r in connected_components(df, nodes).collect()}
+    want = {i: 10 for i in ids}
+    want.update({200: 200, 201: 200, 202: 202, 203: 203})
+    assert got == want
