@@ -100,7 +100,9 @@ def test_top_k_search_in_many_blocks_with_odd_vectors(spark, scratch):
     assert len(os.listdir(f"{scratch}/top_k")) > 2
 
 
-def test_linked_applications_against_union_find(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_linked_applications_against_union_find(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     ws = ("\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200b))
           + "\u2028\u2029\u202f\u205f\u3000\ufeff")
     pdf = _pandas(spark, sf001, "applications", ["application_id", "email", "phone"])
@@ -365,3 +367,16 @@ def test_components_of_a_long_shuffled_chain(spark):
     want = {i: 10 for i in ids}
     want.update({200: 200, 201: 200, 202: 202, 203: 203})
     assert got == want
+
+
+def test_components_with_a_key_shared_by_many_records(spark):
+    from opsframe.operators.linking import connected_components
+    # Made-up links: one phone shared by forty records, one of which also
+    # shares an email with record 7; records 50 and 51 form their own group.
+    edges = [(n, "p:hot") for n in range(100, 140)] + [(139, "e:x"), (7, "e:x"), (50, "e:y"), (51, "e:y")]
+    df = spark.createDataFrame(edges, "id long, key string")
+    nodes = spark.createDataFrame([(i,) for i in list(range(100, 140)) + [7, 50, 51, 60]], "id long")
+    got = {r.id: r.group_id for r in connected_components(df, nodes).collect()}
+    want = {i: 7 for i in list(range(100, 140)) + [7]}
+    want.update({50: 50, 51: 50, 60: 60})
+    assert got == want
