@@ -131,10 +131,12 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 5, id_col: str
         block = sc.broadcast(_by_dimension(np.asarray([r["id"] for r in rows], dtype=np.int64),
                                            [r["vec"] for r in rows]))
         del rows
-        cand = corpus.mapInPandas(_local_top_k(block, k, exclude_self), _CANDIDATE_SCHEMA)
-        cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "similarity") \
-            .write.mode("overwrite").parquet(f"{out_dir}/block={b}")
-        block.destroy()
+        try:
+            cand = corpus.mapInPandas(_local_top_k(block, k, exclude_self), _CANDIDATE_SCHEMA)
+            cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
+                .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "similarity") \
+                .write.mode("overwrite").parquet(f"{out_dir}/block={b}")
+        finally:
+            block.destroy()
     return spark.read.schema(RESULT_SCHEMA + ", block int").parquet(out_dir) \
         .select("query_id", "rank", "vec_id", "similarity")
