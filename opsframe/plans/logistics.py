@@ -47,6 +47,11 @@ def low_stock(spark: SparkSession, root: str) -> DataFrame:
     return I.low_stock(_t(spark, root, "stock_moves"), _t(spark, root, "sku_catalog"))
 
 
+def stock_days_of_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Days of stock left at the last four weeks' pick rate, per code and warehouse."""
+    return I.days_of_cover(_t(spark, root, "stock_moves"))
+
+
 def inventory_discrepancies(spark: SparkSession, root: str) -> DataFrame:
     return I.inventory_discrepancies(_t(spark, root, "stock_counts"), _t(spark, root, "stock_moves"))
 

@@ -175,6 +175,25 @@ SELECT *, CAST(sum(day_change) OVER (PARTITION BY warehouse, sku_code ORDER BY d
 FROM d
 """
 
+# Days of cover: stock up to the latest movement day over the units picked
+# on the 28 days ending with it, per day.
+STOCK_DAYS_OF_COVER_SQL = "WITH" + _DISTINCT_MOVES + """,
+m AS (
+  SELECT warehouse, replace(upper(trim(sku_code)), '-', '/') AS sku_code, lower(trim(move_type)) AS t,
+         quantity, CAST(moved_at AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM dm
+),
+a AS (SELECT max(day) AS as_of FROM m),
+g AS (
+  SELECT warehouse, sku_code, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS on_hand,
+         CAST(coalesce(sum(-quantity) FILTER (WHERE t = 'pick' AND day > as_of - 28), 0) AS BIGINT) AS picked
+  FROM m, a WHERE day <= as_of GROUP BY 1, 2
+)
+SELECT *, picked / 28.0 AS avg_daily_picks,
+       CASE WHEN picked > 0 THEN on_hand / (picked / 28.0) END AS days_of_cover
+FROM g
+"""
+
 STOCKOUT_DAYS_SQL = "WITH s AS (" + DAILY_STOCK_SNAPSHOT_SQL + """),
 h AS (
   SELECT *, datediff('day', day, coalesce(lead(day) OVER (PARTITION BY warehouse, sku_code ORDER BY day),

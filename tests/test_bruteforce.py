@@ -380,3 +380,32 @@ def test_components_with_a_key_shared_by_many_records(spark):
     want = {i: 7 for i in list(range(100, 140)) + [7]}
     want.update({50: 50, 51: 50, 60: 60})
     assert got == want
+
+
+def test_days_of_cover_edge_rows(spark):
+    from datetime import datetime, timezone
+    from opsframe.operators.inventory import days_of_cover
+
+    def ts(m, d):
+        return datetime(2025, m, d, 12, tzinfo=timezone.utc)
+    # Made-up movements: a repeated row, a padded and dashed code, a picked
+    # quantity that is NULL, a pick outside the 28-day window, and a code
+    # with stock but no recent picks.
+    rows = [
+        (1, "ZAZ", " ab-1 ", "receipt", 100, ts(1, 1)),
+        (2, "ZAZ", "AB/1", " Pick ", -14, ts(3, 20)),
+        (2, "ZAZ", "AB/1", " Pick ", -14, ts(3, 20)),
+        (3, "ZAZ", "AB/1", "PICK", None, ts(3, 25)),
+        (4, "ZAZ", "AB/1", "pick", -7, ts(2, 1)),
+        (5, "LAX", "C9", "receipt", 5, ts(3, 31)),
+    ]
+    df = spark.createDataFrame(rows, "move_id long, warehouse string, sku_code string, move_type string, "
+                                     "quantity long, moved_at timestamp")
+    got = {(r.warehouse, r.sku_code): r for r in days_of_cover(df).collect()}
+    ab = got[("ZAZ", "AB/1")]
+    assert (ab.on_hand, ab.picked) == (79, 14)
+    assert math.isclose(ab.avg_daily_picks, 0.5) and math.isclose(ab.days_of_cover, 158.0)
+    c9 = got[("LAX", "C9")]
+    assert (c9.on_hand, c9.picked, c9.days_of_cover) == (5, 0, None)
+    early = {(r.warehouse, r.sku_code): r.on_hand for r in days_of_cover(df, as_of="2025-02-15").collect()}
+    assert early == {("ZAZ", "AB/1"): 93}

@@ -55,6 +55,7 @@ JOBS = {
     "unified_inventory": (L.unified_inventory, LQ.UNIFIED_INVENTORY_SQL),
     "low_stock": (L.low_stock, LQ.LOW_STOCK_SQL),
     "unmapped_sku_codes": (L.unmapped_sku_codes, LQ.UNMAPPED_SKU_CODES_SQL),
+    "stock_days_of_cover": (L.stock_days_of_cover, LQ.STOCK_DAYS_OF_COVER_SQL),
     "inventory_discrepancies": (L.inventory_discrepancies, LQ.INVENTORY_DISCREPANCIES_SQL),
     "daily_stock_snapshot": (L.daily_stock_snapshot, LQ.DAILY_STOCK_SNAPSHOT_SQL),
     "stockout_days": (L.stockout_days, LQ.STOCKOUT_DAYS_SQL),
