@@ -63,7 +63,7 @@ def revalidate_field_edits_stream(spark: SparkSession, root: str, location: str
     latest = edits.groupBy("application_id", "field").agg(
         F.max_by(F.struct("value", "ts"), F.struct("ts", "seq")).alias("w"))
     writer = latest.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    run_until_caught_up(writer, f"{loc}/checkpoint")
+    log.compact_if_behind(spark, run_until_caught_up(writer, f"{loc}/checkpoint"))
     cur = log.current(spark)
     rules = application_rules(as_of=utc_date(F.col("w.ts")))
     return cur.select("application_id", "field", F.col("w.value").alias("value"),
@@ -91,7 +91,7 @@ def latest_tracking_status_stream(spark: SparkSession, root: str, location: str
         F.max_by(F.struct("carrier", "status", "event_ts"), F.struct("event_ts", "event_id")).alias("s"),
         F.count(F.lit(1)).alias("n_scans"))
     writer = status.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    run_until_caught_up(writer, f"{loc}/checkpoint")
+    log.compact_if_behind(spark, run_until_caught_up(writer, f"{loc}/checkpoint"))
     return log.current(spark).select(
         "tracking_number", F.col("s.carrier").alias("carrier"), F.col("s.status").alias("status"),
         F.col("s.event_ts").alias("event_ts"), "n_scans")
@@ -163,7 +163,7 @@ def live_inventory_stream(spark: SparkSession, root: str, location: str | None =
     stock = moves.groupBy("warehouse", normalize_code("sku_code").alias("sku_code")).agg(
         F.sum("quantity").alias("on_hand"), F.max("moved_at").alias("last_moved_at"))
     writer = stock.writeStream.outputMode("update").foreachBatch(log.write_batch)
-    run_until_caught_up(writer, f"{loc}/checkpoint")
+    log.compact_if_behind(spark, run_until_caught_up(writer, f"{loc}/checkpoint"))
     return log.current(spark).select(
         "warehouse", "sku_code", F.coalesce("on_hand", F.lit(0)).cast("long").alias("on_hand"),
         "last_moved_at")

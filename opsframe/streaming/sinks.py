@@ -15,6 +15,7 @@ import hashlib
 import os
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,30 +46,84 @@ def stream_location(spark: SparkSession, job: str, root: str) -> str:
     return work_path(spark, "streams", job, tag)
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; resumes from ``checkpoint``."""
+def run_until_caught_up(writer, checkpoint: str) -> int | None:
+    """Process everything available now, then stop; resumes from ``checkpoint``.
+
+    Returns the id of the last micro-batch run, or None when there was none.
+    """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    progress = q.lastProgress
+    return progress.get("batchId") if progress else None
 
 
 class KeyedStateLog:
-    """Current state per key kept as an append-only log of micro-batch updates."""
+    """Current state per key kept as an append-only log of micro-batch updates.
+
+    Each micro-batch writes its changed rows to ``batch_id=<n>`` under
+    ``path``; the current state is the newest row per key.  ``compact``
+    stores that state as a snapshot beside the log (``<path>_snapshots``),
+    after which reads take the newest snapshot plus only the later batch
+    folders, so reading does not slow down as the log grows.  Nothing is
+    deleted: older folders stay for audit or replay.
+    """
+
+    # Micro-batches after the last snapshot that trigger a new one.
+    COMPACT_AFTER_BATCHES = 20
 
     def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
+        self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.keys = list(keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def _snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """The newest snapshot (rows keep their ``batch_id``) and the batch it covers."""
+        try:
+            snaps = spark.read.parquet(self.snapshots)
+        except AnalysisException:
+            return None, -1
+        upto = snaps.agg(F.max("upto")).first()[0]
+        return snaps.filter(F.col("upto") == upto).drop("upto"), upto
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        snap, upto = self._snapshot(spark)
         log = spark.read.parquet(self.path)
-        others = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        return log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*others), F.col("batch_id")).alias("__s")
-        ).select(*self.keys, *[F.col("__s")[c].alias(c) for c in others])
+        if snap is None:
+            return log
+        return log.filter(F.col("batch_id") > upto).unionByName(snap.select(*log.columns))
+
+    def _latest(self, rows: DataFrame, keep_batch: bool) -> DataFrame:
+        others = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        value = others + (["batch_id"] if keep_batch else [])
+        return rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*value), F.col("batch_id")).alias("__s")
+        ).select(*self.keys, *[F.col("__s")[c].alias(c) for c in value])
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return self._latest(self._rows(spark), keep_batch=False)
+
+    def compact(self, spark: SparkSession) -> int:
+        """Store the current state as a snapshot; returns the last batch it covers."""
+        state = self._latest(self._rows(spark), keep_batch=True).checkpoint()
+        upto = state.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            state.write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        return upto
+
+    def compact_if_behind(self, spark: SparkSession, last_batch: int | None,
+                          after: int | None = None) -> None:
+        """Compact when ``after`` or more batches ran since the newest snapshot."""
+        after = self.COMPACT_AFTER_BATCHES if after is None else after
+        if last_batch is None or last_batch + 1 < after:
+            return
+        _, upto = self._snapshot(spark)
+        if last_batch - upto >= after:
+            self.compact(spark)
 
 
 BUCKET_COL = "__bucket"

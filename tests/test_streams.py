@@ -93,3 +93,29 @@ def test_scan_dedup_stream_keeps_each_scan_once(spark, sf001, scratch):
     _feed(spark, None, "tracking_events", root, ev.filter(F.col("event_id") % 3 == 0))
     out = S.scan_stream_dedup(spark, root, loc)
     _same(out, TR.route_late_scans(ev))
+
+
+def test_state_log_compaction_reads_snapshot_and_later_batches(spark, scratch):
+    from opsframe.streaming.sinks import KeyedStateLog
+    schema = "k string, n long"
+    log = KeyedStateLog(f"{scratch}/state", ["k"])
+
+    def batch(rows, i):
+        log.write_batch(spark.createDataFrame(rows, schema), i)
+
+    def state():
+        return {r.k: r.n for r in log.current(spark).collect()}
+
+    batch([("a", 1), ("b", 2)], 0)
+    batch([("a", 3)], 1)
+    log.compact_if_behind(spark, 1, after=5)
+    assert state() == {"a": 3, "b": 2}
+    assert log.compact(spark) == 1
+    batch([("b", 5), ("c", 7)], 2)
+    batch([("b", 5), ("c", 7)], 2)  # a replayed batch rewrites its own folder
+    assert state() == {"a": 3, "b": 5, "c": 7}
+    # A folder covered by the snapshot is no longer read.
+    batch([("a", 100), ("z", 0)], 0)
+    assert state() == {"a": 3, "b": 5, "c": 7}
+    log.compact_if_behind(spark, 2, after=1)
+    assert log._snapshot(spark)[1] == 2 and state() == {"a": 3, "b": 5, "c": 7}
