@@ -47,3 +47,19 @@ def test_copies_are_removed_by_hash_aggregate(spark, sf001):
     plan = _plan(L.waste_rate(spark, sf001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
     assert "reference" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_broadcast_hint_only_within_the_checked_bound(spark):
+    from opsframe.operators.joins import bounded_broadcast
+    facts = spark.range(200).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    source = spark.range(1000)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = facts.join(bounded_broadcast(small, max_rows=50), "k")
+        bounded_out = facts.join(bounded_broadcast(small, max_rows=50, bound=source), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert "BroadcastHashJoin" not in _plan(bounded_out)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
