@@ -21,7 +21,9 @@ def _pandas(spark, path, name, cols=None):
     return (df.select(*cols) if cols else df).toPandas()
 
 
-def test_near_duplicate_emails_against_all_pairs(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicate_emails_against_all_pairs(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     pdf = _pandas(spark, sf001, "order_emails", ["email_id", "client_id", "body"]).drop_duplicates("email_id")
     ws = re.compile(r"\s+")
     sets = {}
