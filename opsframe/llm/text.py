@@ -44,7 +44,7 @@ def constants(n: int, seed: int) -> np.ndarray:
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
 # The first n bytes of a little-endian 64-bit number.
-_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -96,17 +96,22 @@ def words(c: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(solid & (before | edge[:-1])), np.flatnonzero(solid & (after | edge[1:])) + 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, eight bytes a step; ``fold`` takes A-Z as a-z."""
+def eight_bytes(data: np.ndarray, fold: bool) -> np.ndarray:
+    """For each position the eight bytes from there on as one number, zeros after the end."""
     padded = np.zeros(len(data) + 8, np.uint8)
     padded[:len(data)] = _FOLDED.take(data) if fold else data
-    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, eight bytes a step; ``fold`` takes A-Z as a-z."""
+    eight = eight_bytes(data, fold)
     left = ends - starts
     out = mix(left)
     rows = np.flatnonzero(left)
     at, left = starts[rows], left[rows]
     while len(rows):
-        value = (out[rows] ^ (eight[at] & _FIRST_BYTES[np.minimum(left, 8)])) * _FACTOR
+        value = (out[rows] ^ (eight[at] & FIRST_BYTES[np.minimum(left, 8)])) * _FACTOR
         out[rows] = value ^ (value >> np.uint64(32))
         more = np.flatnonzero(left > 8)
         rows, at, left = rows[more], at[more] + 8, left[more] - 8
