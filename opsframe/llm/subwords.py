@@ -48,6 +48,11 @@ class SubwordEncoder:
 
     def encode(self, c: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the chunk's texts in a row, and where each text begins, and the end."""
+        start, _, ids, before = self.encode_words(c)
+        return ids, before[np.searchsorted(start, c.bounds)]
+
+    def encode_words(self, c: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start and hash of each word, all ids in a row, and where each word's begin, and the end."""
         if self.known > MAX_KNOWN_WORDS:
             self._forget()
         start, end = words(c)
@@ -66,7 +71,7 @@ class SubwordEncoder:
         before = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(before[-1])
         at += np.repeat((spans >> _SIZE_BITS).astype(np.int64) - before[:-1], sizes)
-        return self.ids.take(at), before[np.searchsorted(start, c.bounds)]
+        return start, hashes, self.ids.take(at), before
 
     def _learn(self, new: list[str]) -> np.ndarray:
         """Encode words, keep their ids, and return where these are."""
