@@ -26,14 +26,16 @@ from pyspark.sql import functions as F
 
 from opsframe.llm.components import components
 from opsframe.llm.storage import stored
-from opsframe.llm.text import CHUNK_BYTES, Chunk, chunks, mix, span_hashes, windows, words
+from opsframe.llm.text import Chunk, chunks, mix, span_hashes, windows, words
 
 SHINGLE = 5
 MIN_PERCENT = 75       # of the union
 GROUPS = 128           # coordinates of a document's point
 FANOUT = 64            # points in a leaf of the tree
-FREQUENT_SHARE = 0.005  # of all documents
+FREQUENT_SHARE = 0.001  # of all documents
+MAX_COUNT = 65_535      # a larger set is not bounded by its point
 POSTINGS_PER_PART = 4_000_000
+SHINGLES_AT_ONCE = 5_000_000
 
 
 def shingle_hashes(c: Chunk, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -73,16 +75,23 @@ def shingle_sets(c: Chunk, last: np.ndarray | None = None) -> tuple[np.ndarray,
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of the shingles found in a large share of all texts in ``text``.
 
-    Counts only shingles that occur three times within some hundred texts, which all
+    Counts only shingles that occur three times within some thousand texts, which all
     frequent ones do.  They only set an order, so the bound of the share keeps
     their number small and nothing depends on missing one.
     """
+    def repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
+        h, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(h[n > 2].view(np.int64)), pa.array(n[n > 2])], ["h", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[np.ndarray] = []
         for batch in batches:
-            for c in chunks(batch.column(0), 2 * CHUNK_BYTES):
-                h, n = np.unique(shingle_hashes(c)[0], return_counts=True)
-                many = n >= 3
-                yield pa.RecordBatch.from_arrays([pa.array(h[many].view(np.int64)), pa.array(n[many])], ["h", "n"])
+            for c in chunks(batch.column(0)):
+                parts.append(shingle_hashes(c)[0])
+                if sum(map(len, parts)) > SHINGLES_AT_ONCE:
+                    yield repeated(parts)
+                    parts = []
+        yield repeated(parts)
 
     least = max(10, FREQUENT_SHARE * docs.count())
     found = docs.select("text").mapInArrow(run, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
@@ -101,7 +110,8 @@ def _sketches(docs: DataFrame, last: np.ndarray) -> DataFrame:
                 total = np.concatenate([[0], np.cumsum(h)]).astype(np.uint64)
                 again = np.concatenate([[0], np.cumsum(mix(h))]).astype(np.uint64)
                 group = np.repeat(np.arange(c.rows), n) * GROUPS + (mix(h) >> np.uint64(57)).astype(np.int64)
-                counts = np.bincount(group, minlength=c.rows * GROUPS).astype(np.uint32).reshape(c.rows, GROUPS)
+                counts = np.bincount(group, minlength=c.rows * GROUPS)
+                counts = np.minimum(counts, MAX_COUNT).astype(np.uint16).reshape(c.rows, GROUPS)
                 keep = n + (-n * MIN_PERCENT // 100) + 1  # n - ceil(t n) + 1
                 token = h.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays([
@@ -184,7 +194,7 @@ def tree_join(points: np.ndarray, n: np.ndarray, group: np.ndarray) -> tuple[np.
         p, q = p[keep], q[keep]
         for k in range(0, len(p), 4096):
             x, y = p[k:k + 4096], q[k:k + 4096]
-            may = enough(np.minimum(top[x], top[y]).sum(1), low[x], low[y])
+            may = enough(np.minimum(top[x], top[y]).sum(1), low[x], low[y]) | (np.maximum(high[x], high[y]) > MAX_COUNT)
             if level:
                 for u, v in zip(x[may].tolist(), y[may].tolist()):
                     join(level - 1, u, v)
@@ -220,7 +230,7 @@ def _candidates(met: DataFrame) -> DataFrame:
 
 def _join_runs(table: pa.Table, token: np.ndarray) -> Iterator[pa.RecordBatch]:
     ids, label, n = (table[c].to_numpy() for c in ("id", "label", "n"))
-    points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS)
+    points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS)
     cuts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]]))
     pairs = []
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -237,9 +247,10 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
 
     def may(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, GROUPS) for k in (3, 5))
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, GROUPS) for k in (3, 5))
             overlap = np.minimum(x, y).sum(1, dtype=np.int64)
-            yield batch.select([0, 1]).filter(pa.array(enough(overlap, batch.column(2).to_numpy(), batch.column(4).to_numpy())))
+            n, m = (batch.column(k).to_numpy() for k in (2, 4))
+            yield batch.select([0, 1]).filter(pa.array(enough(overlap, n, m) | (np.maximum(n, m) > MAX_COUNT)))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,7 +282,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sketches = stored(_sketches(docs, frequent_shingles(docs)), "sketches")
     full = sketches.filter("n > 0 and id is not null")
     classes = stored(full.groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "text-classes")
-    firsts = stored(full.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]), "distinct-sketches")
+    firsts = stored(full.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi"), "distinct-sketches")
 
     met = stored(_meetings(firsts), "meetings")
     stars = met.select(F.col("least").alias("a"), F.col("id").alias("b")).filter("a < b").distinct()
