@@ -30,10 +30,10 @@ from opsframe.llm.text import Chunk, chunks, mix, span_hashes, windows, words
 
 SHINGLE = 5
 MIN_PERCENT = 75       # of the union
-GROUPS = 128           # coordinates of a document's point
+GROUPS = 512           # coordinates of a document's point
 FANOUT = 64            # points in a leaf of the tree
 FREQUENT_SHARE = 0.001  # of all documents
-MAX_COUNT = 65_535      # a larger set is not bounded by its point
+MAX_COUNT = 255         # stands for itself and all larger counts
 POSTINGS_PER_PART = 4_000_000
 SHINGLES_AT_ONCE = 5_000_000
 
@@ -109,9 +109,9 @@ def _sketches(docs: DataFrame, last: np.ndarray) -> DataFrame:
                 n = np.diff(bounds)
                 total = np.concatenate([[0], np.cumsum(h)]).astype(np.uint64)
                 again = np.concatenate([[0], np.cumsum(mix(h))]).astype(np.uint64)
-                group = np.repeat(np.arange(c.rows), n) * GROUPS + (mix(h) >> np.uint64(57)).astype(np.int64)
+                group = np.repeat(np.arange(c.rows), n) * GROUPS + (mix(h) >> np.uint64(55)).astype(np.int64)
                 counts = np.bincount(group, minlength=c.rows * GROUPS)
-                counts = np.minimum(counts, MAX_COUNT).astype(np.uint16).reshape(c.rows, GROUPS)
+                counts = np.minimum(counts, MAX_COUNT).astype(np.uint8).reshape(c.rows, GROUPS)
                 keep = n + (-n * MIN_PERCENT // 100) + 1  # n - ceil(t n) + 1
                 token = h.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays([
@@ -168,6 +168,12 @@ def enough(overlap, n, m):
     return (100 + MIN_PERCENT) * overlap >= MIN_PERCENT * (n + m)
 
 
+def may_be_similar(x: np.ndarray, y: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Bound the overlap by points (or upper corners of boxes) ``x`` and ``y``, row by row."""
+    least = np.minimum(x, y)
+    return enough(least.sum(1, dtype=np.int64), n, m) | (least.max(1) == MAX_COUNT)
+
+
 def tree_join(points: np.ndarray, n: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of points of different groups whose sets may be similar, by a packed R-tree.
 
@@ -175,7 +181,7 @@ def tree_join(points: np.ndarray, n: np.ndarray, group: np.ndarray) -> tuple[np.
     the level below.  Only upper corners and size ranges matter for the bound.
     """
     order = np.lexsort([group, n])
-    points, n, group = points[order].astype(np.int64), n[order], group[order]
+    points, n, group = points[order], n[order], group[order]
     levels = [(points, n, n)]
     while len(levels[-1][1]) > FANOUT:
         top, low, high = levels[-1]
@@ -194,7 +200,7 @@ def tree_join(points: np.ndarray, n: np.ndarray, group: np.ndarray) -> tuple[np.
         p, q = p[keep], q[keep]
         for k in range(0, len(p), 4096):
             x, y = p[k:k + 4096], q[k:k + 4096]
-            may = enough(np.minimum(top[x], top[y]).sum(1), low[x], low[y]) | (np.maximum(high[x], high[y]) > MAX_COUNT)
+            may = may_be_similar(top[x], top[y], low[x], low[y])
             if level:
                 for u, v in zip(x[may].tolist(), y[may].tolist()):
                     join(level - 1, u, v)
@@ -230,7 +236,7 @@ def _candidates(met: DataFrame) -> DataFrame:
 
 def _join_runs(table: pa.Table, token: np.ndarray) -> Iterator[pa.RecordBatch]:
     ids, label, n = (table[c].to_numpy() for c in ("id", "label", "n"))
-    points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+    points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(-1, GROUPS)
     cuts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]]))
     pairs = []
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -247,10 +253,8 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
 
     def may(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, GROUPS) for k in (3, 5))
-            overlap = np.minimum(x, y).sum(1, dtype=np.int64)
-            n, m = (batch.column(k).to_numpy() for k in (2, 4))
-            yield batch.select([0, 1]).filter(pa.array(enough(overlap, n, m) | (np.maximum(n, m) > MAX_COUNT)))
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, GROUPS) for k in (3, 5))
+            yield batch.select([0, 1]).filter(pa.array(may_be_similar(x, y, batch.column(2).to_numpy(), batch.column(4).to_numpy())))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
