@@ -32,7 +32,8 @@ SHINGLE = 5
 MIN_PERCENT = 75       # of the union
 GROUPS = 512           # coordinates of a document's point
 FANOUT = 64            # points in a leaf of the tree
-FREQUENT_SHARE = 0.001  # of all documents
+FREQUENT = 32            # texts that hold a frequent shingle, or more if too many would be
+MAX_FREQUENT = 1_000_000  # shingles that every task gets as frequent ones, 8 bytes each
 MAX_COUNT = 255         # stands for itself and all larger counts
 POSTINGS_PER_PART = 4_000_000
 SHINGLES_AT_ONCE = 5_000_000
@@ -73,15 +74,15 @@ def shingle_sets(c: Chunk, last: np.ndarray | None = None) -> tuple[np.ndarray,
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the shingles found in a large share of all texts in ``text``.
+    """Sorted hashes of the most frequent shingles of all texts in ``text``.
 
-    Counts only shingles that occur three times within some thousand texts, which all
-    frequent ones do.  They only set an order, so the bound of the share keeps
-    their number small and nothing depends on missing one.
+    Counts only shingles that occur twice within some thousand texts, as the frequent
+    ones do.  They only set an order, so no result depends on missing one, and
+    their number has a bound.
     """
     def repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
         h, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(h[n > 2].view(np.int64)), pa.array(n[n > 2])], ["h", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(h[n > 1].view(np.int64)), pa.array(n[n > 1])], ["h", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[np.ndarray] = []
@@ -93,9 +94,16 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
                     parts = []
         yield repeated(parts)
 
-    least = max(10, FREQUENT_SHARE * docs.count())
-    found = docs.select("text").mapInArrow(run, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    return np.sort(found.select("h").toArrow()["h"].to_numpy().view(np.uint64))
+    found = docs.select("text").mapInArrow(run, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
+    found = stored(found.filter(F.col("n") >= FREQUENT), "frequent-shingles")
+    # Powers of two of the counts, from the highest on, as long as they fit.
+    least, room = 62, MAX_FREQUENT
+    for power, size in sorted(found.groupBy(F.floor(F.log2("n")).alias("p")).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            break
+        least = power
+    return np.sort(found.filter(F.col("n") >= 2**least).select("h").toArrow()["h"].to_numpy().view(np.uint64))
 
 
 def _sketches(docs: DataFrame, last: np.ndarray) -> DataFrame:
