@@ -115,7 +115,7 @@ def split_valid_applications(spark: SparkSession, root: str, out_dir: str | None
     Both outputs are replaced on every run.  Returns every submission once
     with its outcome and failing fields, read back from the stored tables.
     """
-    out_dir = out_dir or work_path(spark, "applications", "split")
+    out_dir = out_dir or work_path(spark, "applications", "split", source=root)
     routed = route_records(applications(spark, root), application_rules())
     accepted_path, rejected_path = f"{out_dir}/accepted", f"{out_dir}/rejected"
     routed.filter(F.col("outcome") == "accepted").drop("outcome", "errors") \
@@ -148,7 +148,7 @@ def application_intake_job(spark: SparkSession, root: str, out_dir: str | None =
     Accepted leads and rejected rows (with their error list) are written to
     two tables that are replaced on every run.  Returns the stored verdicts.
     """
-    out_dir = out_dir or work_path(spark, "applications", "intake")
+    out_dir = out_dir or work_path(spark, "applications", "intake", source=root)
     kept = collapse_resubmissions(applications(spark, root))
     checked = validate_table(kept, application_rules())
     # Stored once in the shared checkpoint folder, so the two writes below do

@@ -74,7 +74,7 @@ def clean_returns_report(spark: SparkSession, root: str) -> DataFrame:
 
 def store_returns_by_month(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store return requests partitioned by request month; reruns replace the table."""
-    out_dir = out_dir or work_path(spark, "processed", "returns_by_month")
+    out_dir = out_dir or work_path(spark, "processed", "returns_by_month", source=root)
     df = read_table(spark, root, "returns").withColumn("request_month", utc_month("requested_at"))
     return write_processed(df, out_dir, partition_by=["request_month"])
 

@@ -29,7 +29,7 @@ def _t(spark, root, name):
 def unified_inventory(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stock per SKU and warehouse with SKU totals; stores the unmapped-code report."""
     moves, catalog = _t(spark, root, "stock_moves"), _t(spark, root, "sku_catalog")
-    out_dir = out_dir or work_path(spark, "inventory")
+    out_dir = out_dir or work_path(spark, "inventory", source=root)
     # Both outputs come from one pass over the movements; the small result
     # is stored once so the report write and the returned table share it.
     checkpoint_root(spark)
@@ -170,7 +170,7 @@ def contract_expiry_alerts(spark: SparkSession, root: str, as_of: str = CONTRACT
 
 def executive_kpis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Weekly KPI table for the Monday report, stored and read back."""
-    out_dir = out_dir or work_path(spark, "reports", "weekly_kpis")
+    out_dir = out_dir or work_path(spark, "reports", "weekly_kpis", source=root)
     kpis = R.executive_kpis(_t(spark, root, "shipments"), _t(spark, root, "returns"),
                             _t(spark, root, "tickets"))
     return write_processed(kpis, out_dir)
@@ -195,7 +195,7 @@ def order_email_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     ``quarantine`` (emails with no lines or unknown SKUs, with a reason);
     both are replaced on rerun, so lines are never stored twice.
     """
-    out_dir = out_dir or work_path(spark, "orders", "email_ingest")
+    out_dir = out_dir or work_path(spark, "orders", "email_ingest", source=root)
     checkpoint_root(spark)
     kept = E.fold_resent_emails(_t(spark, root, "order_emails"))
     lines = kept.select("email_id", "client_id", "received_at",

@@ -8,6 +8,7 @@ temporary folder is used only for a local session that has none set.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -53,7 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     error, since executors could not share a local path.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    # The configured folder itself: getCheckpointDir() adds a part that is new in each session,
+    # so a restarted job would not find its stream progress and tables.
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
@@ -63,8 +66,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A path under the shared work area; ``fresh`` adds a unique suffix."""
+def work_path(spark: SparkSession, *parts: str, fresh: bool = False, source: str | None = None) -> str:
+    """A path under the shared work area, the same in every session.
+
+    ``source``, the folder a job reads, keeps results for several inputs apart;
+    ``fresh`` adds a unique suffix.
+    """
+    if source is not None:
+        parts = (*parts, hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12])
     root = checkpoint_root(spark)
     name = "/".join(parts)
     if fresh:

@@ -27,12 +27,6 @@ from opsframe.streaming.sinks import (
     stream_table,
 )
 
-# How long a re-sent copy may trail its original in arrival time and still
-# be recognised; copies carry the original's arrival time, so any value
-# works for them, and it bounds the dedup state kept per key.
-DEDUP_HORIZON = "7 days"
-
-
 # Applications ------------------------------------------------------------
 
 def validate_application_stream(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
@@ -73,8 +67,12 @@ def revalidate_field_edits_stream(spark: SparkSession, root: str, location: str
 # Tracking ----------------------------------------------------------------
 
 def _distinct_scans_stream(spark: SparkSession, root: str) -> DataFrame:
-    src = stream_table(spark, root, "tracking_events")
-    return src.withWatermark("received_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["event_id"])
+    """Every scan once, however late it or its copies arrive.
+
+    No watermark, since it would drop late scans: the ids seen so far stay in the
+    state store, which keeps them on disk.
+    """
+    return stream_table(spark, root, "tracking_events").dropDuplicates(["event_id"])
 
 
 def latest_tracking_status_stream(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
@@ -158,8 +156,7 @@ def live_inventory_stream(spark: SparkSession, root: str, location: str | None =
     """
     loc = location or stream_location(spark, "live_inventory", root)
     log = KeyedStateLog(f"{loc}/state", ["warehouse", "sku_code"])
-    moves = stream_table(spark, root, "stock_moves").withWatermark("recorded_at", DEDUP_HORIZON) \
-        .dropDuplicatesWithinWatermark(["warehouse", "move_id"])
+    moves = stream_table(spark, root, "stock_moves").dropDuplicates(["warehouse", "move_id"])
     stock = moves.groupBy("warehouse", normalize_code("sku_code").alias("sku_code")).agg(
         F.sum("quantity").alias("on_hand"), F.max("moved_at").alias("last_moved_at"))
     writer = stock.writeStream.outputMode("update").foreachBatch(log.write_batch)

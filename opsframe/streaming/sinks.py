@@ -11,10 +11,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +42,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 def stream_location(spark: SparkSession, job: str, root: str) -> str:
     """Stable output-and-checkpoint folder of a streaming job over one input."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "streams", job, tag)
+    return work_path(spark, "streams", job, source=root)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> int | None:
@@ -142,7 +141,10 @@ def merge_latest(batch: DataFrame, target: str, key: str, version: str, buckets:
         BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     try:
         existing = spark.read.parquet(target)
-    except Exception:
+    except AnalysisException as e:
+        # Only a missing table is a new one; any other failure must not replace its rows.
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
         touched = b.select(BUCKET_COL).distinct()

@@ -2,13 +2,14 @@
 where the batch job over the whole table ends; a restart adds nothing.
 
 Feeds arrive in the order of their arrival stamp (``received_at`` or
-``recorded_at``); rows late by event time and copies re-sent in a later
+``recorded_at``) or the newest half first; rows late by event time and copies re-sent in a later
 batch are both part of every feed below."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
@@ -29,11 +30,14 @@ def _feed(spark, src, name, root, part):
     part.write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def test_tracking_status_over_batches_with_resent_and_late_scans(spark, sf001, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_tracking_status_over_batches_with_resent_and_late_scans(spark, sf001, scratch, newest_first):
     ev = spark.read.parquet(f"{sf001}/tracking_events.parquet")
     cut = ev.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
     early = ev.filter(F.unix_micros("received_at") <= cut)
     late = ev.filter(F.unix_micros("received_at") > cut)
+    if newest_first:
+        early, late = late, early
     resent = early.filter(F.col("event_id") % 7 == 0)
     root, loc = os.path.join(scratch, "in"), os.path.join(scratch, "loc")
     _feed(spark, None, "tracking_events", root, early)
@@ -46,13 +50,15 @@ def test_tracking_status_over_batches_with_resent_and_late_scans(spark, sf001, s
     _same(again, TR.latest_tracking_status(ev))
 
 
-def test_live_inventory_over_batches(spark, sf001, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_live_inventory_over_batches(spark, sf001, scratch, newest_first):
     mv = spark.read.parquet(f"{sf001}/stock_moves.parquet")
     cut = mv.agg(F.percentile_approx(F.unix_micros("recorded_at"), 0.5)).first()[0]
     root, loc = os.path.join(scratch, "in"), os.path.join(scratch, "loc")
-    _feed(spark, None, "stock_moves", root, mv.filter(F.unix_micros("recorded_at") <= cut))
+    first = (F.unix_micros("recorded_at") <= cut) != F.lit(newest_first)
+    _feed(spark, None, "stock_moves", root, mv.filter(first))
     S.live_inventory_stream(spark, root, loc)
-    _feed(spark, None, "stock_moves", root, mv.filter(F.unix_micros("recorded_at") > cut)
+    _feed(spark, None, "stock_moves", root, mv.filter(~first)
           .unionByName(mv.filter(F.col("move_id") % 5 == 0)))
     _same(S.live_inventory_stream(spark, root, loc), I.running_stock(mv))
 
