@@ -115,8 +115,8 @@ def _sketches(docs: DataFrame, last: np.ndarray) -> DataFrame:
             for c in chunks(batch.column(1)):
                 h, bounds = shingle_sets(c, shared.value)
                 n = np.diff(bounds)
-                total = np.concatenate([[0], np.cumsum(h)]).astype(np.uint64)
-                again = np.concatenate([[0], np.cumsum(mix(h))]).astype(np.uint64)
+                # Sums over each text; a signed zero in front would turn them into floats.
+                total, again = (np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (h, mix(h)))
                 group = np.repeat(np.arange(c.rows), n) * GROUPS + (mix(h) >> np.uint64(55)).astype(np.int64)
                 counts = np.bincount(group, minlength=c.rows * GROUPS)
                 counts = np.minimum(counts, MAX_COUNT).astype(np.uint8).reshape(c.rows, GROUPS)
@@ -268,10 +268,13 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
         for batch in batches:
             keep = np.zeros(len(batch), bool)
             both = pa.array([t for pair in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()) for t in pair], pa.string())
+            sets: list[np.ndarray] = []
             for c in chunks(both):
                 h, bounds = shingle_sets(c)
-                for k in range(c.first % 2, c.rows - 1, 2):
-                    x, y = h[bounds[k]:bounds[k + 1]], h[bounds[k + 1]:bounds[k + 2]]
+                # A pair may begin in one chunk and end in the next.
+                sets = sets[len(sets) - c.first % 2:] + np.split(h, bounds[1:-1])
+                for k in range(0, len(sets) - 1, 2):
+                    x, y = sets[k], sets[k + 1]
                     keep[(c.first + k) // 2] = enough(len(np.intersect1d(x, y, True)), len(x), len(y))
             yield batch.select([0, 1]).filter(pa.array(keep))
 

@@ -94,6 +94,22 @@ def test_similar_texts_match_all_pairs(docs, none):
     assert similar_texts.similar_texts(none).count() == 0
 
 
+def test_long_similar_texts_are_all_linked(table):
+    # Texts that fill a third of a chunk, so that pairs begin in one chunk and end in the next.
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**8)) for _ in range(37_000)) for _ in range(7)]
+    docs = table([(k, f"{t} end {k}") for k, t in enumerate(texts * 2)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in similar_texts.similar_texts(docs).collect()}
+    assert got == {k: k % 7 for k in range(14)}
+
+
+def test_equal_sets_have_equal_digests(table):
+    rows = [(k, "other words stand before this text " * k) for k in range(9)] + [(10 + k, "the same seven words in every copy") for k in range(9)]
+    docs = table(rows, "id long, text string").coalesce(1)
+    got = similar_texts._sketches(docs, np.zeros(0, np.uint64)).filter("id >= 10")
+    assert got.select("n", "h1", "h2").distinct().count() == 1
+
+
 def test_tree_join_loses_no_pair():
     rng = np.random.default_rng(3)
     base = rng.poisson(2, (60, similar_texts.GROUPS))
