@@ -20,8 +20,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm.components import components
@@ -37,6 +38,7 @@ MAX_FREQUENT = 1_000_000  # shingles that every task gets as frequent ones, 8 by
 MAX_COUNT = 255         # stands for itself and all larger counts
 POSTINGS_PER_PART = 4_000_000
 SHINGLES_AT_ONCE = 5_000_000
+SLOTS = 1 << 26         # bits that tell documents in pairs from most others, 8 MB
 
 
 def shingle_hashes(c: Chunk, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -254,16 +256,47 @@ def _join_runs(table: pa.Table, token: np.ndarray) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` that are similar enough, first by their points, then by their texts."""
-    def side(name: str, source: DataFrame, *columns: str) -> DataFrame:
-        return source.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+def _side(name: str, source: DataFrame, *columns: str) -> DataFrame:
+    return source.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
+
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose points allow enough overlap."""
     def may(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, GROUPS) for k in (3, 5))
             yield batch.select([0, 1]).filter(pa.array(may_be_similar(x, y, batch.column(2).to_numpy(), batch.column(4).to_numpy())))
 
+    points = pairs.join(_side("a", sketches, "n", "counts"), "a").join(_side("b", sketches, "n", "counts"), "b")
+    return points.select("a", "b", "n_a", "counts_a", "n_b", "counts_b").mapInArrow(may, "a bigint, b bigint")
+
+
+def _taking_part(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``docs`` without most of those that are in none of the pairs ``a``, ``b``.
+
+    Marks the slots of the paired ids in a bitmap of fixed size, so that few other texts
+    are shuffled.  A slot may stand for several ids: the more pairs there are,
+    the more other documents stay, but never does a paired one go.
+    """
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(SLOTS))
+
+    ids = pairs.select(slot("a").alias("s")).unionByName(pairs.select(slot("b").alias("s")))
+    marked_words = ids.groupBy(F.shiftright("s", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(s % 64 as int))")).alias("bits")).toArrow()
+    marks = np.zeros(SLOTS // 64, np.int64)
+    marks[marked_words["at"].to_numpy()] = marked_words["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def marked(s: pd.Series) -> pd.Series:
+        at = s.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return docs.filter("id is not null").filter(marked(slot("id")))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the stored pairs ``a``, ``b`` whose texts are similar enough."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
@@ -278,10 +311,8 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
                     keep[(c.first + k) // 2] = enough(len(np.intersect1d(x, y, True)), len(x), len(y))
             yield batch.select([0, 1]).filter(pa.array(keep))
 
-    points = pairs.join(side("a", sketches, "n", "counts"), "a").join(side("b", sketches, "n", "counts"), "b")
-    likely = points.select("a", "b", "n_a", "counts_a", "n_b", "counts_b").mapInArrow(may, "a bigint, b bigint")
-    likely = stored(likely, "text-pairs")
-    texts = likely.join(side("a", docs, "text"), "a").join(side("b", docs, "text"), "b").select("a", "b", "text_a", "text_b")
+    docs = _taking_part(docs, pairs)
+    texts = pairs.join(_side("a", docs, "text"), "a").join(_side("b", docs, "text"), "b").select("a", "b", "text_a", "text_b")
     return stored(texts.mapInArrow(similar, "a bigint, b bigint"), "text-links")
 
 
@@ -301,13 +332,17 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     met = stored(_meetings(firsts), "meetings")
     stars = met.select(F.col("least").alias("a"), F.col("id").alias("b")).filter("a < b").distinct()
-    links = _verified(stars, firsts, docs)
+    links = _verified(stored(_likely(stars, firsts), "text-pairs"), docs)
     united = components(links)
     met = met.join(united, "id", "left").select("token", "id", F.coalesce("component_id", "id").alias("label"))
     met = stored(met, "labelled-meetings")
-    apart = met.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y").select("token")
+    # A shared passage brings the same documents together once per shingle: one of these meetings is enough.
+    # Sums of 47-bit hashes tell the sets of documents apart.
+    who = [F.sum(F.shiftright(F.xxhash64("id", F.lit(k)), 16)).alias(f"who{k}") for k in range(2)]
+    apart = met.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size"), *who)
+    apart = apart.filter("x < y").groupBy("size", "who0", "who1").agg(F.min("token").alias("token")).select("token")
     met = met.join(stored(apart, "open-tokens"), "token").join(firsts.select("id", "n", "counts"), "id")
-    links = links.unionByName(_verified(stored(_candidates(met), "text-candidates"), firsts, docs))
+    links = links.unionByName(_verified(stored(_candidates(met), "text-candidates"), docs))
 
     groups = stored(classes.join(components(links), F.col("first") == F.col("id"), "left").select(
         F.col("n").alias("m"), F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.coalesce("component_id", "first").alias("component_id")), "text-groups")
