@@ -134,8 +134,8 @@ def _sketches(docs: DataFrame, last: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, n bigint, h1 bigint, h2 bigint, counts binary, prefix binary")
 
 
-def _meetings(sketches: DataFrame) -> DataFrame:
-    """``token``, ``id`` and ``least`` (the smallest id) wherever documents share a prefix shingle.
+def _meetings(sketches: DataFrame, ids: DataFrame) -> DataFrame:
+    """``token``, ``id`` and ``least`` (the smallest id) wherever documents of ``ids`` share a prefix shingle.
 
     Postings travel as arrays, a row for each batch and range of tokens.
     """
@@ -169,7 +169,7 @@ def _meetings(sketches: DataFrame) -> DataFrame:
         met = np.repeat(size > 1, size)
         return pa.table({"token": tokens[met].astype(np.int64), "id": ids[met], "least": np.repeat(ids[starts], size)[met]})
 
-    dealt = sketches.select("id", "prefix").mapInArrow(deal, "part bigint, tokens binary, owners binary, ids binary")
+    dealt = sketches.select("id", "prefix").join(ids, "id", "left_semi").mapInArrow(deal, "part bigint, tokens binary, owners binary, ids binary")
     return dealt.groupBy("part").applyInArrow(meet, "token bigint, id bigint, least bigint")
 
 
@@ -328,11 +328,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sketches = stored(_sketches(docs, frequent_shingles(docs)), "sketches")
     full = sketches.filter("n > 0 and id is not null")
     classes = stored(full.groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "text-classes")
-    firsts = stored(full.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi"), "distinct-sketches")
 
-    met = stored(_meetings(firsts), "meetings")
+    met = stored(_meetings(full, classes.select(F.col("first").alias("id"))), "meetings")
     stars = met.select(F.col("least").alias("a"), F.col("id").alias("b")).filter("a < b").distinct()
-    links = _verified(stored(_likely(stars, firsts), "text-pairs"), docs)
+    links = _verified(stored(_likely(stars, full), "text-pairs"), docs)
     united = components(links)
     met = met.join(united, "id", "left").select("token", "id", F.coalesce("component_id", "id").alias("label"))
     met = stored(met, "labelled-meetings")
@@ -341,7 +340,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     who = [F.sum(F.shiftright(F.xxhash64("id", F.lit(k)), 16)).alias(f"who{k}") for k in range(2)]
     apart = met.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size"), *who)
     apart = apart.filter("x < y").groupBy("size", "who0", "who1").agg(F.min("token").alias("token")).select("token")
-    met = met.join(stored(apart, "open-tokens"), "token").join(firsts.select("id", "n", "counts"), "id")
+    met = met.join(stored(apart, "open-tokens"), "token").join(full.select("id", "n", "counts"), "id")
     links = links.unionByName(_verified(stored(_candidates(met), "text-candidates"), docs))
 
     groups = stored(classes.join(components(links), F.col("first") == F.col("id"), "left").select(
