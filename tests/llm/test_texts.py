@@ -11,10 +11,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from opsframe.llm import attention, chat, languages, lines, mixing, packing, pages, quality, scoring, similar_texts, subwords
+from opsframe.llm.text import chunks
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 DOC = "doc_id long, text string, source string, lang string, kept string, row int, size string"
@@ -164,6 +166,27 @@ def test_languages_of_held_out_texts(table, none):
     assert languages.language_model(none)[0] == [] and languages.predict_languages(none, *languages.language_model(none)).count() == 0
 
 
+def test_languages_without_spaces_or_latin_letters(table):
+    # Languages made up for the test: whole texts without a space, and Cyrillic words that differ only inside.
+    rng = random.Random(6)
+    speech = {"xx": ("", ["山川", "日月人", "水火"]), "yy": ("", ["山月", "日火川", "水人"]), "vv": (" ", ["домитак", "домисак"]), "ww": (" ", ["доматак", "домасак"])}
+    say = lambda lang, n: "山" * (lang in "xxyy") + speech[lang][0].join(rng.choice(speech[lang][1]) for _ in range(n)) + ("山" if lang in "xxyy" else " дом")
+    rows = [(i, say(lang, 30), lang) for i, lang in enumerate([*speech] * 20)]
+    langs, model = languages.language_model(table(rows, "doc_id long, text string, lang string"))
+    new = [(i, say(lang, 12), lang) for i, lang in enumerate([*speech] * 10)]
+    got = distinct(languages.predict_languages(table(new, "doc_id long, text string, lang string"), langs, model).collect(), "doc_id")
+    assert [got[i].lang_pred for i, _, _ in new] == [lang for _, _, lang in new]
+
+
+def test_ngrams_are_the_same_in_blocks(monkeypatch):
+    texts = pa.array(["Ab  ж山\n\t é", "", "x", "山ab" * 9])
+    read = lambda: [x.tolist() for c in chunks(texts) for x in languages.counted(c)]
+    whole = read()
+    assert np.bincount(whole[0], whole[2]).tolist() == [16, 0, 1, 78]
+    monkeypatch.setattr(languages, "BLOCK", 4)
+    assert read() == whole
+
+
 def test_attention_uses_the_past_only_and_scores_once():
     lengths = np.array([1, 5, 16, 17, 100])
     at, _, counts = attention.text_windows(lengths)
