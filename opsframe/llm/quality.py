@@ -3,6 +3,8 @@
 Each line of a text is judged by itself: does it read like a sentence, a menu, a
 string of symbols, a stutter or a standard notice?  Failing lines are removed, and
 a document that loses too much of its text that way is rejected as a whole.
+A line without a sentence mark may be part of a wrapped paragraph, or of a script that
+has no such marks, so it fails only if it also looks like a menu or a list.
 Two rules look at the whole document first: it must have enough words, and
 not too many of them in repeated five-word passages.
 
@@ -26,6 +28,8 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 SENTENCE_MARKS = np.isin(np.arange(256), list(b".!?:;"))
 # Marks of other scripts: ellipsis, ideographic and full-width stops, danda, Arabic question mark.
 OTHER_SENTENCE_MARKS = tuple(c.encode() for c in "…。！？।؟")
+# What stands between the items of a menu.
+SEPARATORS = tuple(f" {c} ".encode() for c in "|/•·›")
 # Standard notices of web pages, lower case.
 BOILERPLATE = (
     b"accept cookies", b"we use cookies", b"cookie policy", b"enable javascript", b"javascript is disabled",
@@ -43,6 +47,15 @@ class Rules:
     max_line_symbols: float = 0.1
     max_line_stutter: float = 0.2
     max_lost_share: float = 0.3
+    # A line without sentence mark is taken for a menu if it has at most so many words and characters,
+    label_words: int = 3
+    label_chars: int = 20
+    # or stands among so many lines in a row that are little longer,
+    item_words: int = 5
+    item_chars: int = 30
+    items: int = 3
+    # or has so many separators.
+    separators: int = 2
 
 
 @dataclass
@@ -67,6 +80,14 @@ def _holds(data: np.ndarray, phrases: tuple[bytes, ...]) -> np.ndarray:
     return np.sort(np.array(found, np.int64))
 
 
+def _in_long_runs(marked: np.ndarray, text: np.ndarray, least: int) -> np.ndarray:
+    """Which marked lines have at least ``least`` in a row in their text."""
+    new = np.ones(len(marked), bool)
+    new[1:] = (marked[1:] != marked[:-1]) | (text[1:] != text[:-1])
+    run = np.cumsum(new) - 1
+    return marked & (np.bincount(run)[run] >= least)
+
+
 def judge(c: Chunk, rules: Rules) -> Judged:
     """Measure and judge all texts of a chunk and all their lines."""
     data = c.data
@@ -120,8 +141,13 @@ def judge(c: Chunk, rules: Rules) -> Judged:
     sentence = per_line(np.flatnonzero(SENTENCE_MARKS[data])) > 0
     if data.size and data.max() >= 0x80:
         sentence |= per_line(_holds(data, OTHER_SENTENCE_MARKS)) > 0
+    line_chars = letters[line_end] - letters[line_start]
+    menu = (line_words <= rules.label_words) & (line_chars <= rules.label_chars)
+    menu |= per_line(_holds(data, SEPARATORS)) >= rules.separators
+    items = ~sentence & (line_words <= rules.item_words) & (line_chars <= rules.item_chars)
+    menu[full] |= _in_long_runs(items[full], line_text[full], rules.items)
     good = (line_words == 0) | (
-        sentence
+        (sentence | ~menu)
         & (per_line(symbols) <= rules.max_line_symbols * line_words)
         & (stutter <= rules.max_line_stutter * line_words)
         & (per_line(_holds(folded, BOILERPLATE)) == 0)

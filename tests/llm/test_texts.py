@@ -65,6 +65,18 @@ def test_quality_measures(docs, none):
     assert {5, 6} <= {r.doc_id for r in cleaned.collect()} and not {0, 13, 14} & {r.doc_id for r in cleaned.collect()}
 
 
+def test_wrapped_prose_and_thai_are_kept_but_menus_go(table):
+    prose = ("The keeper of the old mill walked down to the river every\nmorning, because the wheel had to be freed from branches\n"
+             "that the night had carried there, and because nobody else\nin the valley remembered how the gate was to be opened\nwithout breaking it.")
+    thai = "\n".join(["เมื่อวานนี้ฝนตกหนักตลอดทั้งคืน แม่น้ำจึงสูงขึ้นมาก ชาวบ้านช่วยกันขนของขึ้นที่สูง", "พอรุ่งเช้าน้ำก็ค่อยๆ ลดลง ถนนยังเปียกและลื่น รถจึงต้องวิ่งช้าๆ", "เด็กๆ นั่งดูเรือที่ลอยผ่านหน้าบ้าน และนับจำนวนเรือด้วยกัน",
+                      "ตอนเย็นท้องฟ้าเริ่มแจ่มใส ทุกคนจึงกลับบ้าน แล้วทำอาหารกินด้วยกันอย่างมีความสุข"])
+    menus = ["Home", "Our story so far\n\nGifts for the whole family\nShipping and returns abroad", "Home page · All our products · Help and contact · Your own account"]
+    rows = [(0, prose), (1, thai), *((2 + i, f"{m}\n{prose}\n{prose.upper()}") for i, m in enumerate(menus))]
+    got = {r.doc_id: r.text for r in quality.clean_documents(table(rows, "doc_id long, text string")).collect()}
+    assert got[0] == prose and got[1] == thai
+    assert all(got[2 + i].strip() == f"{prose}\n{prose.upper()}" for i in range(len(menus)))
+
+
 def test_lines_shared_by_documents(docs, none):
     texts = odd_texts()
     key = lambda x: x.strip(" \t\n\x0b\f\r").translate(FOLD)
