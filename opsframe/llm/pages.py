@@ -32,6 +32,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 CONTENT = {"article", "main"}
+# Their names describe the layout of the page, not what they hold.
+NEVER_NAMED = CONTENT | {"html", "body"}
 NO_CONTENT = set("aside button datalist dialog footer form head header menu nav object select".split())
 NO_CONTENT_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -45,10 +47,15 @@ ROLES = {"banner", "complementary", "contentinfo", "dialog", "navigation", "sear
 def _declared_no_content(tag: str, attributes: str, inside_content: bool) -> bool:
     if tag in NO_CONTENT:
         return not (tag == "header" and inside_content)  # an article's own heading
-    if not attributes:
+    return bool(attributes and HIDDEN.search(attributes))
+
+
+def _named_no_content(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role consists of listed words only: ``cookie-notice``, but not ``no-sidebar``."""
+    if tag in NEVER_NAMED or not attributes:
         return False
-    names = {n for m in NAMED.finditer(attributes) for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(names & NO_CONTENT_NAMES or names & ROLES or HIDDEN.search(attributes))
+    names = {n for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+    return any(n in ROLES or NO_CONTENT_NAMES.issuperset(re.split("[_-]+", n)) for n in names)
 
 
 def subtree_hash(source: str) -> int:
@@ -60,16 +67,22 @@ def read_page(html: str, template: frozenset[int] | None) -> tuple[list[str], li
     """Text blocks of a page, hashes of its block elements with text, hash of its article.
 
     Elements whose hash is in ``template`` are deleted.  Without a template (None) all are
-    hashed; with an empty one none is.
+    hashed; with an empty one none is.  An element named as no content is deleted too, unless
+    it holds the first ``article`` or ``main`` of the page.
     """
     pieces: list[tuple[bool, str | None]] = []  # (inside the article, text or None for a new block)
     hashes: list[int] = []
     articles: list[int] = []
     opened: list[tuple[str, int, int, bool, bool]] = []  # tag, source start, pieces before, no content, inside article
+    doubtful: list[tuple[int, int]] = []  # elements named as no content, before any article: depth, hashes before
+    found = False  # an article
     end = 0
 
     def close(at: int) -> None:
         tag, start, before, dropped, inside = opened.pop()
+        if doubtful and doubtful[-1][0] == len(opened):
+            del pieces[before:], hashes[doubtful.pop()[1]:]
+            dropped = True
         if tag in INLINE:
             return
         outer = opened[-1][4] if opened else False
@@ -112,6 +125,13 @@ def read_page(html: str, template: frozenset[int] | None) -> tuple[list[str], li
             top = opened[-1] if opened else (None, 0, 0, False, False)
             inside = top[4] or tag in CONTENT
             dropped = top[3] or _declared_no_content(tag, m[4], top[4])
+            if tag in CONTENT and not dropped:
+                doubtful, found = [], True
+            elif not dropped and _named_no_content(tag, m[4]):
+                if found:
+                    dropped = True
+                else:
+                    doubtful.append((len(opened), len(hashes)))
             if tag not in INLINE:
                 pieces.append((inside, None))
             opened.append((tag, m.start(), len(pieces), dropped, inside and not dropped))

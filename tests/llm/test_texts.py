@@ -244,3 +244,13 @@ def test_page_text_without_site_template(table):
     assert got[3] == "Story & 3\nMore text 3" and got[20] == "Join our club today\nStory & 20\nMore text 20"
     assert got[21] == got[22] == "" and len(got) == len(rows)
     assert pages.extract_text(table([], "page_id long, url string, html string")).count() == 0
+
+
+def test_names_of_the_layout_delete_no_article():
+    read = lambda html: pages.read_page(html, frozenset())[0]
+    story = "<article class='post related'><p>Story</p></article>"
+    for around in ("<body class='single no-sidebar'>%s</body>", "<div class='content with-sidebar'>%s</div>", "<div id='widget'>%s</div>", "<main role='banner'>%s</main>"):
+        assert read(around % story) == ["Story"]
+    assert read("<div class='content with-sidebar'><p>Story</p><div class='cookie-notice'>Yes</div></div>") == ["Story"]
+    assert read(f"<div class='sidebar'>Old</div>{story}<div class='comments'><article>Me too</article></div>") == ["Story"]
+    assert read("<span class='ad'>Buy</span><p>Story</p><div class='share'>Send</div>") == ["Story"]
