@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 
 from opsframe.sources.tables import OPERATIONAL_TABLES
 
+# The folder that holds sf0.001, sf0.01 and odd.
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
 SHARED_TABLES = ("customer", "part", "orders", "lineitem", "supplier", "nation", "region",
                  "embeddings", "events", "documents", "labels", "conversations")
 

@@ -15,7 +15,7 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 if HERE not in sys.path:
     sys.path.insert(0, HERE)
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
+from compare import DATA_DIR
 
 
 @pytest.fixture(scope="session")

@@ -7,8 +7,7 @@ import os
 
 import pytest
 
-from compare import assert_same, duck_for
-from conftest import DATA_DIR
+from compare import DATA_DIR, assert_same, duck_for
 from opsframe.plans import applications as A
 from opsframe.plans import applications_sql as AQ
 from opsframe.plans import cleaning as C
