@@ -84,9 +84,12 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
         row = end
 
 
-def words(c: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word begins and ends (exclusive) in the chunk's bytes."""
-    solid = ~SPACE[c.data]
+def words(c: Chunk, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends (exclusive) in the chunk's bytes.
+
+    ``gaps`` tells for each byte value whether it separates words.
+    """
+    solid = ~gaps[c.data]
     edge = np.zeros(len(c.data) + 1, bool)
     edge[c.bounds] = True
     before = np.ones(len(c.data), bool)
