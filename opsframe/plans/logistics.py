@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.operators import emails as E
+from opsframe.operators import enquiries as EN
 from opsframe.operators import inventory as I
 from opsframe.operators import reporting as R
+from opsframe.operators import reservations as RS
 from opsframe.operators import returns as RT
 from opsframe.operators import shipping as S
 from opsframe.operators import support as SU
@@ -146,6 +148,11 @@ def ticket_metrics(spark: SparkSession, root: str) -> DataFrame:
     return SU.ticket_metrics(_t(spark, root, "tickets"))
 
 
+def ticket_parcel_answers(spark: SparkSession, root: str) -> DataFrame:
+    """For each ticket its parcel's status and latest return, as known when it was opened."""
+    return EN.ticket_parcel_answers(*(_t(spark, root, t) for t in ("tickets", "shipments", "tracking_events", "returns", "accounts")))
+
+
 def frustration_flags(spark: SparkSession, root: str) -> DataFrame:
     return SU.frustration_flags(_t(spark, root, "tickets"))
 
@@ -209,6 +216,21 @@ def order_email_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     return summary.select("email_id", "n_lines", "units", "unknown_skus", "status")
 
 
+def order_stock_reservations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Serve each day's emailed order lines from the stock of both warehouses, in order of arrival.
+
+    Stores ``reserved_lines`` for picking and ``shortages`` per day and SKU for purchasing under
+    ``out_dir``; a rerun replaces both.
+    """
+    out_dir = out_dir or work_path(spark, "orders", "reservations", source=root)
+    order_email_ingest(spark, root, f"{out_dir}/ingest")
+    lines = spark.read.parquet(f"{out_dir}/ingest/order_lines")
+    reserved = write_processed(RS.reserve_stock(lines, _t(spark, root, "stock_moves"), _t(spark, root, "sku_catalog")),
+                               f"{out_dir}/reserved_lines")
+    RS.shortages(reserved).write.mode("overwrite").parquet(f"{out_dir}/shortages")
+    return reserved.select("email_id", "line_no", "sku", "quantity", "reserved", "missing")
+
+
 def email_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return E.near_duplicate_pairs(_t(spark, root, "order_emails"))
 

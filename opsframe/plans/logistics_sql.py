@@ -428,3 +428,37 @@ FROM e WHERE email_id NOT IN (SELECT email_id FROM hits)
 """
 
 SHIPMENT_UPSERT_SQL = "WITH" + _CURRENT_SHIPMENTS + "\nSELECT * FROM cur"
+
+TICKET_PARCEL_ANSWERS_SQL = "WITH" + _CURRENT_SHIPMENTS + """,
+t AS (SELECT DISTINCT ticket_id, shipment_id, opened_at FROM tickets),
+s AS (
+  SELECT t.ticket_id, lower(trim(e.status)) AS status, e.event_ts AS status_at
+  FROM t JOIN cur USING (shipment_id)
+  JOIN tracking_events e ON e.tracking_number = cur.tracking_number AND e.received_at <= t.opened_at AND e.status IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY t.ticket_id ORDER BY e.event_ts DESC, e.event_id DESC) = 1
+),
+r AS (
+  SELECT t.ticket_id, r.return_id
+  FROM t JOIN returns r ON r.shipment_id = t.shipment_id AND r.requested_at <= t.opened_at
+  QUALIFY row_number() OVER (PARTITION BY t.ticket_id ORDER BY r.requested_at DESC, r.return_id DESC) = 1
+),
+a AS (""" + APPROVE_RETURNS_SQL + """)
+SELECT t.ticket_id, s.status, s.status_at, r.return_id, a.decision AS return_decision
+FROM t LEFT JOIN s USING (ticket_id) LEFT JOIN r USING (ticket_id) LEFT JOIN a ON a.return_id = r.return_id
+"""
+
+STALLED_PARCELS_SQL = """
+WITH scan AS (
+  SELECT tracking_number, event_ts, arg_max(coalesce(lower(trim(status)), ''), event_id) AS status,
+         bool_or(coalesce(lower(trim(status)) IN ('delivered', 'returned_to_sender'), false)) AS final
+  FROM tracking_events GROUP BY ALL
+),
+s AS (
+  SELECT *, lead(event_ts) OVER w AS resumed_at, bool_or(final) OVER w AS ended
+  FROM scan WINDOW w AS (PARTITION BY tracking_number ORDER BY event_ts)
+)
+SELECT tracking_number, event_ts AS last_scan_at, nullif(status, '') AS last_status, resumed_at
+FROM s
+WHERE NOT ended AND (resumed_at IS NULL OR resumed_at > event_ts + INTERVAL 72 HOUR)
+  AND event_ts + INTERVAL 72 HOUR <= (SELECT max(event_ts) FROM tracking_events)
+"""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.numbers import ratio_pct
 from opsframe.functions.text import clean_label, normalize_code
-from opsframe.functions.time import utc_date
+from opsframe.functions.time import utc_date, utc_hour
 from opsframe.operators.rules import application_rules
+from opsframe.operators.stalls import SILENCE_HOURS, due_alerts, parcel_stalls, scan_periods
 from opsframe.operators.tracking import EXCEPTION_STATUSES
 from opsframe.operators.validate import code_for_edit, validate_table
 from opsframe.streaming.sinks import (
@@ -96,26 +97,53 @@ def latest_tracking_status_stream(spark: SparkSession, root: str, location: str
 
 
 def windowed_scan_rates_stream(spark: SparkSession, root: str, location: str | None = None,
-                               delay: str = "24 hours") -> DataFrame:
-    """Hourly scans and exception rate per carrier, each window emitted once when final.
+                               delay_hours: int = 24) -> DataFrame:
+    """Hourly scans and exception rate per carrier, each window appended once when final.
 
-    The event-time watermark trails the newest scan by ``delay``; scans
-    behind it are dropped and a window is written once the watermark
-    passes its end (append mode).
+    A window is final when the newest scan is ``delay_hours`` past its end.  Lateness follows
+    the window's end, not the scan's own time: every scan of a window that is still open
+    counts, however old it is.  The end runs at most an hour ahead of the newest scan, hence
+    the hour more in the watermark.
     """
     loc = location or stream_location(spark, "scan_rates", root)
-    src = stream_table(spark, root, "tracking_events")
-    scans = src.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["event_id"]) \
-        .filter(F.col("status").isNotNull()) \
-        .select(clean_label("carrier").alias("carrier"), clean_label("status").alias("status"), "event_ts")
-    agg = scans.groupBy(F.window("event_ts", "1 hour").alias("w"), "carrier").agg(
+    src = stream_table(spark, root, "tracking_events").filter(F.col("status").isNotNull())
+    scans = src.select(
+        "event_id", clean_label("carrier").alias("carrier"), clean_label("status").alias("status"),
+        (utc_hour("event_ts") + F.expr("interval 1 hour")).alias("window_end")) \
+        .withWatermark("window_end", f"{delay_hours + 1} hours").dropDuplicates(["event_id", "window_end"])
+    agg = scans.groupBy("window_end", "carrier").agg(
         F.count(F.lit(1)).alias("scans"),
         F.count_if(F.col("status").isin(*EXCEPTION_STATUSES)).alias("exceptions"))
-    out = agg.select("carrier", F.col("w.start").alias("window_start"), "scans", "exceptions",
+    out = agg.select("carrier", (F.col("window_end") - F.expr("interval 1 hour")).alias("window_start"), "scans", "exceptions",
                      ratio_pct("exceptions", "scans").alias("exception_pct"))
     writer = out.writeStream.format("parquet").outputMode("append").option("path", f"{loc}/out")
     run_until_caught_up(writer, f"{loc}/checkpoint")
-    return spark.read.parquet(f"{loc}/out")
+    return spark.read.schema(out.schema).parquet(f"{loc}/out")
+
+
+def stalled_parcels_stream(spark: SparkSession, root: str, location: str | None = None,
+                           silence_hours: int = SILENCE_HOURS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts on parcels without a scan for ``silence_hours``, kept up to date while scans arrive.
+
+    The state store holds a few values per parcel and period.  Each micro-batch works out the stalls of the
+    parcels it touches anew and replaces their row, so an alert that a late scan disproves is gone.  A stall
+    is stored with the time at which it is due; it shows as soon as the newest scan of any parcel is past that.
+    """
+    loc = location or stream_location(spark, "stalled_parcels", root)
+    periods = KeyedStateLog(f"{loc}/periods", ["tracking_number", "period"])
+    alerts = KeyedStateLog(f"{loc}/alerts", ["tracking_number"])
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        periods.write_batch(batch, batch_id)
+        touched = periods.batch(session, batch_id).select("tracking_number").distinct()
+        alerts.write_batch(parcel_stalls(periods.current(session, touched), silence_hours), batch_id)
+
+    state = scan_periods(stream_table(spark, root, "tracking_events", max_files_per_trigger), silence_hours)
+    last = run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(refresh), f"{loc}/checkpoint")
+    periods.compact_if_behind(spark, last)
+    alerts.compact_if_behind(spark, last)
+    return due_alerts(alerts.current(spark), periods.greatest(spark, "last.event_ts"))
 
 
 def scan_stream_dedup(spark: SparkSession, root: str, location: str | None = None,

@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 from typing import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,8 +102,20 @@ class KeyedStateLog:
             F.max_by(F.struct(*value), F.col("batch_id")).alias("__s")
         ).select(*self.keys, *[F.col("__s")[c].alias(c) for c in value])
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        return self._latest(self._rows(spark), keep_batch=False)
+    def current(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """Newest row per key; ``only`` limits it to keys that occur in these rows."""
+        rows = self._rows(spark)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        return self._latest(rows, keep_batch=False)
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one micro-batch, read back without computing them again."""
+        return spark.read.parquet(f"{self.path}/batch_id={batch_id}")
+
+    def greatest(self, spark: SparkSession, column: str):
+        """Greatest value of ``column`` in any stored row."""
+        return self._rows(spark).agg(F.max(column)).first()[0]
 
     def compact(self, spark: SparkSession) -> int:
         """Store the current state as a snapshot; returns the last batch it covers."""

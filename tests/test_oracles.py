@@ -66,6 +66,8 @@ JOBS = {
     "scan_stream_dedup": (S.scan_stream_dedup, LQ.SCAN_STREAM_DEDUP_SQL),
     "top_returns": (L.top_returns, LQ.TOP_RETURNS_SQL),
     "approve_returns": (L.approve_returns, LQ.APPROVE_RETURNS_SQL),
+    "ticket_parcel_answers": (L.ticket_parcel_answers, LQ.TICKET_PARCEL_ANSWERS_SQL),
+    "stalled_parcels": (S.stalled_parcels_stream, LQ.STALLED_PARCELS_SQL),
     "ticket_metrics": (L.ticket_metrics, LQ.TICKET_METRICS_SQL),
     "frustration_flags": (L.frustration_flags, LQ.FRUSTRATION_FLAGS_SQL),
     "client_monthly_report": (L.client_monthly_report, LQ.CLIENT_MONTHLY_REPORT_SQL),

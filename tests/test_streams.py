@@ -8,6 +8,7 @@ batch are both part of every feed below."""
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark
 from opsframe.operators import inventory as I
 from opsframe.operators import shipping as SH
+from opsframe.functions.time import utc_hour
 from opsframe.operators import tracking as TR
+from opsframe.operators.stalls import due_alerts, parcel_stalls, scan_periods
 from opsframe.operators.validate import latest_field_state
 from opsframe.streaming import jobs as S
 
@@ -125,3 +128,55 @@ def test_state_log_compaction_reads_snapshot_and_later_batches(spark, scratch):
     assert state() == {"a": 3, "b": 5, "c": 7}
     log.compact_if_behind(spark, 2, after=1)
     assert log._snapshot(spark)[1] == 2 and state() == {"a": 3, "b": 5, "c": 7}
+
+
+def _batches(ev, order):
+    """Three uneven parts of the scans, with copies of earlier rows in the last one."""
+    if order == "arrival":
+        key = F.unix_micros("received_at")
+    elif order == "newest first":
+        key = -F.unix_micros("received_at")
+    else:
+        key = F.xxhash64("event_id")
+    low, high = ev.agg(F.percentile_approx(key, [0.3, 0.8])).first()[0]
+    parts = [ev.filter(key <= low), ev.filter((key > low) & (key <= high)), ev.filter(key > high)]
+    return parts[:2] + [parts[2].unionByName(parts[0].filter(F.col("event_id") % 5 == 0))]
+
+
+@pytest.mark.parametrize("order", ["arrival", "newest first", "mixed"])
+def test_stall_alerts_follow_scans_in_any_order(spark, sf001, scratch, order):
+    ev = spark.read.parquet(f"{sf001}/tracking_events.parquet")
+    root, loc = os.path.join(scratch, "in"), os.path.join(scratch, "loc")
+    seen, withdrawn, before = None, 0, set()
+    for part in _batches(ev, order):
+        _feed(spark, None, "tracking_events", root, part)
+        alerts = S.stalled_parcels_stream(spark, root, loc)
+        seen = part if seen is None else seen.unionByName(part)
+        want = due_alerts(parcel_stalls(scan_periods(seen)), seen.agg(F.max("event_ts")).first()[0])
+        _same(alerts, want)
+        now = {(r.tracking_number, r.last_scan_at) for r in alerts.collect()}
+        withdrawn, before = withdrawn + len(before - now), now
+    assert withdrawn > 0 and before
+    _same(S.stalled_parcels_stream(spark, root, loc), want)  # a restart without new scans
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_live_windows_lie_between_the_exact_rates_and_all_scans(spark, sf001, scratch, parts):
+    ev = spark.read.parquet(f"{sf001}/tracking_events.parquet")
+    root, loc = os.path.join(scratch, "in"), os.path.join(scratch, "loc")
+    for part in _batches(ev, "arrival") if parts == 3 else [ev]:
+        _feed(spark, None, "tracking_events", root, part)
+        out = S.windowed_scan_rates_stream(spark, root, loc)
+    got = {(r.carrier, r.window_start): r for r in out.collect()}
+    assert len(got) == out.count() > 0
+    newest = ev.agg(F.max("event_ts")).first()[0]
+    everything = TR.clean_scans(ev).groupBy(F.lower(F.trim("carrier")).alias("carrier"), utc_hour("event_ts").alias("window_start")).agg(
+        F.count("*").alias("scans"), F.count_if(F.col("status").isin(*TR.EXCEPTION_STATUSES)).alias("exceptions"))
+    most = {(r.carrier, r.window_start): r for r in everything.collect()}
+    least = {(r.carrier, r.window_start): r for r in TR.windowed_scan_rates(ev).collect()}
+    final = {k for k in least if k[1] + timedelta(hours=25) <= newest}
+    assert final <= set(got) <= {k for k in most if k[1] + timedelta(hours=25) <= newest}
+    for k, r in got.items():
+        assert (least[k].scans if k in least else 0) <= r.scans <= most[k].scans
+        assert (least[k].exceptions if k in least else 0) <= r.exceptions <= most[k].exceptions
+        assert abs(r.exception_pct - 100 * r.exceptions / r.scans) < 1e-9
