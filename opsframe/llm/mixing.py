@@ -1,8 +1,9 @@
 """Mixing document sources to target shares by Pareto order sampling.
 
 Each source gets a target in words by its weight, at most ``MAX_COPIES`` times
-what it holds.  A document's expected number of copies is its source's ratio of
-target to size, scaled by a preference.  The whole part of it is certain.
+what it holds.  A document's expected number of copies is proportional to a preference, up to
+``MAX_COPIES``, with the factor at which the source's words add up to the target: what some
+documents can't take goes to the others.  The whole part of it is certain.
 For the rest, documents are ranked by random odds over inclusion odds
 
     (u / (1 - u)) / (p / (1 - p)),    u uniform, p the fractional part,
@@ -26,6 +27,8 @@ MAX_COPIES = 3
 WEIGHTS = (5, 2, 1)
 DIGIT_BITS, DIGITS = 10, 4
 RANK_BITS = DIGIT_BITS * DIGITS
+# Preferences are rounded to so many steps per doubling, which leaves few different ones in a source.
+STEPS = 16
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -60,11 +63,25 @@ def source_targets(sources: DataFrame) -> DataFrame:
     )
 
 
+def preference_factors(levels: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``factor`` to ``plan``: copies per unit of preference that meet each source's target.
+
+    ``levels`` has the words (``n``) of each ``source`` and ``preference``.  The most preferred are full
+    first; as with the targets, the factor is highest where the full ones end.
+    """
+    order = Window.partitionBy("source").orderBy(F.desc("preference"))
+    full = MAX_COPIES * F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("n") * F.col("preference")).over(order.rowsBetween(0, Window.unboundedFollowing))
+    steps = levels.filter("n > 0").withColumn("full", full).withColumn("rest", rest)
+    joined = plan.join(steps.withColumnRenamed("source", "of"), F.col("plan_source").eqNullSafe(F.col("of")), "left")
+    return joined.groupBy(*plan.columns).agg(F.coalesce(F.max((F.col("target") - F.col("full")) / F.col("rest")), F.lit(0.0)).alias("factor"))
+
+
 def _expected(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add what the draw needs to ``docs``: whole copies and the rank for one more."""
     joined = docs.join(plan, docs["source"].eqNullSafe(plan["plan_source"]), "left")
-    copies = F.least(F.col("target") / F.greatest("source_size", F.lit(1)) * F.col("preference") / F.col("mean_preference"),
-                     F.lit(float(MAX_COPIES)))
+    # A hair more, so that a document that is full to the last digit counts as full.
+    copies = F.least(F.col("factor") * F.col("preference") * (1 + 1e-12), F.lit(float(MAX_COPIES)))
     part = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.col("expected") - F.col("whole")))
     odds = F.col("u") / (1 - F.col("u")) / (part / (1 - part))
     return (
@@ -81,7 +98,7 @@ def draw(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, id_col: str = "d
     in words, ``source_size``, ``target`` and ``copies``.  ``preference`` is a positive
     column of ``size`` that favours some documents within their source; by default all
     are equal.  A source's taken words miss its target by less than one document,
-    usually by a few words, unless the preference is so uneven that too few may be repeated.
+    usually by a few words.
     Null texts and texts without words have size 0; null sources form one source.
     Rows equal in id, source and size share their random number.
     """
@@ -90,14 +107,14 @@ def draw(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, id_col: str = "d
     rows = rows.withColumn("size", word_count(F.col("row")[text_col])).withColumn("source", F.col("row")[source_col])
     noise = F.xxhash64(F.lit(seed), F.col("row")[id_col], "source", "size")
     rows = rows.withColumn("u", (F.pmod(noise, F.lit(1 << 48)) + 0.5) / float(1 << 48))
-    rows = rows.withColumn("preference", (preference if preference is not None else F.lit(1)).cast("double"))
+    wish = (preference if preference is not None else F.lit(1)).cast("double")
+    rows = rows.withColumn("preference", F.pow(F.lit(2.0), F.round(F.log2(wish) * STEPS) / STEPS))
 
     light = stored(rows.select("source", "size", "u", "preference"), "mix-sizes")
-    totals = light.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("preferred"))
-    plan = source_targets(cycled_weights(totals, weights)).select(
-        F.col("source").alias("plan_source"), "source_size", "target",
-        F.when(F.col("source_size") > 0, F.col("preferred") / F.col("source_size")).otherwise(1.0).alias("mean_preference"))
+    levels = stored(light.groupBy("source", "preference").agg(F.sum("size").alias("n")), "mix-levels")
+    totals = levels.groupBy("source").agg(F.sum("n").alias("source_size"))
+    plan = source_targets(cycled_weights(totals, weights)).select(F.col("source").alias("plan_source"), "source_size", "target")
+    plan = preference_factors(levels, plan)
     plan = stored(plan, "mix-plan")
     ranked = stored(_expected(light, plan).select("source", "size", "whole", "rank", "target"), "mix-ranks")
 
