@@ -157,6 +157,11 @@ def frustration_flags(spark: SparkSession, root: str) -> DataFrame:
     return SU.frustration_flags(_t(spark, root, "tickets"))
 
 
+def recurring_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets with nearly the same text, grouped and counted, for the knowledge base to answer."""
+    return SU.recurring_questions(_t(spark, root, "tickets"))
+
+
 # Reports -----------------------------------------------------------------
 
 def client_monthly_report(spark: SparkSession, root: str) -> DataFrame:
