@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.numbers import ratio_pct
 from opsframe.functions.text import clean_label
-from opsframe.functions.time import hours_between, utc_date, utc_hour
+from opsframe.functions.time import hours_between, utc_date, utc_hour, utc_week
 from opsframe.operators.dedup import distinct_by_key
+from opsframe.operators.percentiles import exact_percentile
+from opsframe.session import checkpoint_root
 
 EXCEPTION_STATUSES = ("exception", "returned_to_sender")
 
@@ -113,3 +115,22 @@ def windowed_scan_rates(events: DataFrame, delay_hours: int = 24) -> DataFrame:
         F.count(F.lit(1)).alias("scans"),
         F.count_if(F.col("status").isin(*EXCEPTION_STATUSES)).alias("exceptions"),
     ).withColumn("exception_pct", ratio_pct("exceptions", "scans"))
+
+
+def hub_dwell_times(events: DataFrame) -> DataFrame:
+    """Hours that parcels wait at each hub until their next scan, per hub and week: mean and 90th percentile.
+
+    A parcel stops once per hub and time, however often it is scanned then, and the next scan at a later time,
+    anywhere, ends all stops of that time.  Stops without a later scan are left out.
+    """
+    hub = F.upper(F.trim("location"))
+    stops = events.select("tracking_number", F.when(hub != "", hub).alias("hub"), "event_ts").distinct()
+    at = F.unix_micros("event_ts")
+    later = Window.partitionBy("tracking_number").orderBy(at).rangeBetween(1, Window.unboundedFollowing)
+    checkpoint_root(events.sparkSession)
+    waits = stops.withColumn("wait", F.min(at).over(later) - at).filter(F.isnotnull("hub") & F.isnotnull("wait")) \
+        .select("hub", utc_week("event_ts").alias("week"), "wait").checkpoint()
+    hour = 3_600_000_000
+    means = waits.groupBy("hub", "week").agg(F.count(F.lit(1)).alias("waits"), (F.avg("wait") / hour).alias("mean_hours"))
+    highest = exact_percentile(waits, ["hub", "week"], F.col("wait"), 90, "p90")
+    return means.join(highest, ["hub", "week"]).select("hub", "week", "waits", "mean_hours", (F.col("p90") / hour).alias("p90_hours"))

@@ -123,6 +123,10 @@ def parcel_journey_times(spark: SparkSession, root: str) -> DataFrame:
     return TR.parcel_journey_times(_t(spark, root, "tracking_events"))
 
 
+def hub_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    return TR.hub_dwell_times(_t(spark, root, "tracking_events"))
+
+
 def approx_daily_parcels(spark: SparkSession, root: str) -> DataFrame:
     return TR.approx_daily_parcels(_t(spark, root, "tracking_events"))
 

@@ -462,3 +462,19 @@ FROM s
 WHERE NOT ended AND (resumed_at IS NULL OR resumed_at > event_ts + INTERVAL 72 HOUR)
   AND event_ts + INTERVAL 72 HOUR <= (SELECT max(event_ts) FROM tracking_events)
 """
+
+HUB_DWELL_TIMES_SQL = """
+WITH next AS (
+  SELECT tracking_number, event_ts, lead(event_ts) OVER (PARTITION BY tracking_number ORDER BY event_ts) AS after
+  FROM (SELECT DISTINCT tracking_number, event_ts FROM tracking_events)
+),
+w AS (
+  SELECT hub, CAST(date_trunc('week', CAST(event_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week,
+         (epoch_us(after) - epoch_us(event_ts)) / 3600000000.0 AS hours
+  FROM (SELECT DISTINCT tracking_number, upper(trim(location)) AS hub, event_ts FROM tracking_events) JOIN next USING (tracking_number, event_ts)
+  WHERE hub <> '' AND after IS NOT NULL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY hub, week ORDER BY hours) AS i, count(*) OVER (PARTITION BY hub, week) AS n FROM w)
+SELECT hub, week, count(*) AS waits, avg(hours) AS mean_hours, min(hours) FILTER (WHERE i * 10 >= n * 9) AS p90_hours
+FROM r GROUP BY 1, 2
+"""

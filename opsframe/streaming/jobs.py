@@ -20,9 +20,8 @@ from opsframe.operators.stalls import SILENCE_HOURS, due_alerts, parcel_stalls,
 from opsframe.operators.tracking import EXCEPTION_STATUSES
 from opsframe.operators.validate import code_for_edit, validate_table
 from opsframe.streaming.sinks import (
-    BUCKET_COL,
     KeyedStateLog,
-    merge_latest,
+    VersionedTable,
     run_until_caught_up,
     stream_location,
     stream_table,
@@ -198,19 +197,14 @@ def live_inventory_stream(spark: SparkSession, root: str, location: str | None =
 
 def shipment_upsert_job(spark: SparkSession, root: str, location: str | None = None,
                         buckets: int = 64) -> DataFrame:
-    """Merge the shipment change feed into a current-shipments table.
+    """Merge the shipment change feed into a current-shipments table and return it.
 
-    Each micro-batch is upserted with ``merge_latest`` (latest
-    ``updated_at`` wins, only touched buckets rewritten); replaying a batch
-    after a restart changes nothing.  Returns the current table.
+    The latest ``updated_at`` wins.  Replaying a batch after a crash, at whatever point it
+    happened, gives the same table.
     """
     loc = location or stream_location(spark, "current_shipments", root)
-    target = f"{loc}/table"
+    table = VersionedTable(f"{loc}/table", "shipment_id", "updated_at", buckets)
     feed = stream_table(spark, root, "shipments")
-    columns = feed.columns
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, target, "shipment_id", "updated_at", buckets)
-
-    run_until_caught_up(feed.writeStream.foreachBatch(upsert), f"{loc}/checkpoint")
-    return spark.read.parquet(target).drop(BUCKET_COL).select(*columns)
+    run_until_caught_up(feed.writeStream.foreachBatch(table.merge), f"{loc}/checkpoint")
+    current = table.current(spark)
+    return spark.createDataFrame([], feed.schema) if current is None else current.select(*feed.columns)

@@ -5,8 +5,8 @@
   micro-batch writes its changed rows into its own folder, rewritten in
   full when a batch is replayed after a failure, and the current state is
   the newest row per key.  Replays therefore never double count.
-- ``merge_latest`` upserts a batch into a table bucketed by key, rewriting
-  only the buckets the batch touches.
+- ``VersionedTable`` upserts batches into a table bucketed by key, writing new copies
+  of only the buckets that a batch touches.
 """
 
 from __future__ import annotations
@@ -136,34 +136,60 @@ class KeyedStateLog:
             self.compact(spark)
 
 
-BUCKET_COL = "__bucket"
+class VersionedTable:
+    """A table of current rows per key that a crash at any moment leaves whole.
 
+    Rows are dealt to hash buckets of ``key``.  A micro-batch merges only the buckets it touches and
+    writes them to a folder of its own; a small map, written last, says which folder holds the
+    newest copy of each bucket.  Nothing is ever replaced in place: until the new map is there,
+    readers and a replay of the batch see the table as it was before.  Old folders stay.
+    """
 
-def merge_latest(batch: DataFrame, target: str, key: str, version: str, buckets: int = 64) -> None:
-    """Upsert ``batch`` into the table at ``target``; the greatest ``version`` wins.
+    def __init__(self, path: str, key: str, version: str, buckets: int = 64):
+        self.path, self.key, self.version, self.buckets = path.rstrip("/"), key, version, buckets
 
-    The table is partitioned into ``buckets`` hash buckets of ``key``; only
-    buckets present in the batch are read, merged and rewritten (dynamic
-    partition overwrite).  Equal versions are identical rows, so replaying
-    a batch leaves the table unchanged.
-    """
-    spark = batch.sparkSession
-    b = latest_version(batch, key, version).withColumn(
-        BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    try:
-        existing = spark.read.parquet(target)
-    except AnalysisException as e:
-        # Only a missing table is a new one; any other failure must not replace its rows.
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        existing = None
-    if existing is not None:
-        touched = b.select(BUCKET_COL).distinct()
-        old = existing.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*b.columns)
-        merged = latest_version(old.unionByName(b), key, version)
-    else:
-        merged = b
-    # Cut lineage to the target before its buckets are replaced.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(target))
+    def _maps(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{self.path}/maps")
+        except AnalysisException as e:
+            # Only a missing table is a new one; any other failure must not lose its rows.
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _is_complete(self, spark: SparkSession, batch_id: int) -> bool:
+        maps = self._maps(spark)
+        return maps is not None and not maps.filter(F.col("upto") == batch_id).isEmpty()
+
+    def _newest(self, spark: SparkSession) -> dict[int, int]:
+        """The batch whose folder holds each bucket, as of the last map."""
+        maps = self._maps(spark)
+        last = maps.agg(F.max("upto")).first()[0] if maps is not None else None
+        return {r.bucket: r.batch for r in maps.filter(F.col("upto") == last).collect()} if last is not None else {}
+
+    def _read(self, spark: SparkSession, newest: dict[int, int]) -> DataFrame:
+        folders = [f"{self.path}/rows/batch={batch}/bucket={bucket}" for bucket, batch in sorted(newest.items())]
+        return spark.read.parquet(*folders)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert ``batch``; per key the greatest version wins, and equal versions are copies."""
+        spark = batch.sparkSession
+        if self._is_complete(spark, batch_id):
+            return
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        new = latest_version(batch, self.key, self.version).checkpoint()
+        touched = [r[0] for r in new.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        newest = self._newest(spark)
+        if old := {b: newest[b] for b in touched if b in newest}:
+            new = latest_version(self._read(spark, old).select(*new.columns).unionByName(new), self.key, self.version)
+        new.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows/batch={batch_id}")
+        newest |= dict.fromkeys(touched, batch_id)
+        spark.createDataFrame(list(newest.items()), "bucket int, batch long").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}/maps/upto={batch_id}")
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """All current rows, or None before the first one."""
+        newest = self._newest(spark)
+        return self._read(spark, newest) if newest else None

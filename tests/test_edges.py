@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from opsframe.operators.emails import ORDER_LINE_LAYOUTS, _parse_line
 from opsframe.operators.metrics import turnover
 from opsframe.session import work_path
-from opsframe.streaming.sinks import merge_latest
+from opsframe.streaming.sinks import VersionedTable
 
 
 def test_turnover_counts_staff_without_department(spark):
@@ -30,12 +31,12 @@ def test_order_line_text_may_hold_any_character(spark):
 
 
 def test_upsert_keeps_its_rows_when_the_table_cannot_be_read(spark, scratch):
-    target = f"{scratch}/broken"
-    with open(target, "w") as f:
+    maps = f"{scratch}/maps"
+    with open(maps, "w") as f:
         f.write("not a table")  # made up: stands for a storage error
     with pytest.raises(Exception):
-        merge_latest(spark.createDataFrame([(1, 1)], "k int, v int"), target, "k", "v")
-    assert open(target).read() == "not a table"
+        VersionedTable(scratch, "k", "v").merge(spark.createDataFrame([(1, 1)], "k int, v int"), 0)
+    assert open(maps).read() == "not a table" and os.listdir(scratch) == ["maps"]
 
 
 def test_results_for_two_inputs_have_folders_of_their_own(spark):

@@ -61,6 +61,7 @@ JOBS = {
     "live_inventory": (S.live_inventory_stream, LQ.LIVE_INVENTORY_SQL),
     "latest_tracking_status": (S.latest_tracking_status_stream, LQ.LATEST_TRACKING_STATUS_SQL),
     "latest_tracking_status_batch": (L.latest_tracking_status, LQ.LATEST_TRACKING_STATUS_SQL),
+    "hub_dwell_times": (L.hub_dwell_times, LQ.HUB_DWELL_TIMES_SQL),
     "parcel_journey_times": (L.parcel_journey_times, LQ.PARCEL_JOURNEY_TIMES_SQL),
     "windowed_scan_rates": (L.windowed_scan_rates, LQ.WINDOWED_SCAN_RATES_SQL),
     "scan_stream_dedup": (S.scan_stream_dedup, LQ.SCAN_STREAM_DEDUP_SQL),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from opsframe.operators.enquiries import as_known_then
+from opsframe.operators.percentiles import exact_percentile
 from opsframe.operators.reservations import reserve_stock
 from opsframe.operators.running import running
 from opsframe.plans import logistics as L
@@ -97,3 +98,17 @@ def test_reservation_job_stores_lines_and_shortages_once(spark, sf001, scratch,
     assert rows_of_spark(stored, got.columns) == rows_of_spark(got, got.columns)
     short = spark.read.parquet(f"{scratch}/shortages").agg(F.sum("missing")).first()[0]
     assert short == got.agg(F.sum("missing")).first()[0]
+
+
+def test_percentile_of_very_uneven_groups(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice(["hot"] * 9 + ["b"]), rng.choice([7, 7, rng.randrange(2**40), rng.randrange(5000)])) for _ in range(20_000)]
+    rows += [("one", 2**48 - 1), ("none", None), (None, 3), *[("ten", i) for i in range(10)]]
+    df = spark.createDataFrame(rows, "g string, v long")
+    for percent in (1, 50, 90, 100):
+        got = {r.g: r.p for r in exact_percentile(df, ["g"], F.col("v"), percent, "p").collect()}
+        by_group = defaultdict(list)
+        for g, v in rows:
+            if None not in (g, v):
+                by_group[g].append(v)
+        assert got == {g: sorted(v)[-(-len(v) * percent // 100) - 1] for g, v in by_group.items()}

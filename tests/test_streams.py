@@ -12,6 +12,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from compare import rows_of_spark
 from opsframe.operators import inventory as I
@@ -21,6 +22,7 @@ from opsframe.operators import tracking as TR
 from opsframe.operators.stalls import due_alerts, parcel_stalls, scan_periods
 from opsframe.operators.validate import latest_field_state
 from opsframe.streaming import jobs as S
+from opsframe.streaming.sinks import VersionedTable
 
 
 def _same(a, b):
@@ -180,3 +182,33 @@ def test_live_windows_lie_between_the_exact_rates_and_all_scans(spark, sf001, sc
         assert (least[k].scans if k in least else 0) <= r.scans <= most[k].scans
         assert (least[k].exceptions if k in least else 0) <= r.exceptions <= most[k].exceptions
         assert abs(r.exception_pct - 100 * r.exceptions / r.scans) < 1e-9
+
+
+@pytest.mark.parametrize("stop", ["rows", "maps"])
+def test_upsert_survives_a_crash_at_any_write(spark, scratch, monkeypatch, stop):
+    table = VersionedTable(f"{scratch}/t", "k", "v", buckets=4)
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v int, x string")
+    now = lambda: {r.k: r.x for r in table.current(spark).collect()}
+    table.merge(rows(*((k, 1, "old") for k in range(100))), 0)
+    change = rows((1, 2, "new"), (2, 0, "late"), (500, 1, "first"))
+    whole = DataFrameWriter.parquet
+
+    def crash(writer, path, *args, **kwargs):
+        if f"/{stop}/" in path:
+            if stop == "maps":
+                raise RuntimeError("killed")
+            whole(writer, path, *args, **kwargs)  # the rows are there, but nothing says so yet
+            raise RuntimeError("killed")
+        whole(writer, path, *args, **kwargs)
+
+    before = now()
+    monkeypatch.setattr(DataFrameWriter, "parquet", crash)
+    with pytest.raises(RuntimeError, match="killed"):
+        table.merge(change, 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", whole)
+    assert now() == before == dict.fromkeys(range(100), "old")
+    for _ in range(2):  # the replay, and one more of a batch that was complete
+        table.merge(change, 1)
+        assert now() == before | {1: "new", 500: "first"}
+    table.merge(change.limit(0), 2)
+    assert now() == before | {1: "new", 500: "first"}
