@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -205,10 +206,18 @@ def test_attention_uses_the_past_only_and_scores_once():
     assert np.bincount(at[counts], minlength=lengths.sum()).tolist() == [1] * lengths.sum()
     rng = np.random.default_rng(0)
     texts = [np.append(rng.integers(1, 5, 30) + 5 * (k % 2), 0) for k in range(60)]
-    model = attention.train(texts[:50], np.full(11, 1 / 11), steps=150)
+    known, sizes = np.concatenate(texts[:50]), np.full(50, 31)
+    pairs = np.zeros((11, 11))
+    np.add.at(pairs, (attention.shifted(known, sizes), known), 1)
+    start = attention.untrained(pairs, attention.near_pairs(known, sizes, 11))
+    trainer = attention.Trainer(start)
+    for _ in range(150):
+        trainer.learn(known, sizes, 1.0, rng)
+    model = start.with_trained(trainer.total / trainer.steps)
     x, n = np.concatenate(texts[50:]), np.full(10, 31)
     scores = attention.next_log10(model, x, n)
     assert scores.mean() < 0 and scores.mean() > np.log10(1 / 9) + 0.15
+    assert scores.mean() > attention.next_log10(start, x, n).mean()
     changed = x.copy()
     changed[20] = 10
     assert np.allclose(attention.next_log10(model, changed, n)[:20], scores[:20], atol=1e-5)
@@ -225,6 +234,14 @@ def test_unigram_scores(docs, none):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(w in count for w in own), total)
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9) and got[i].score < 0
     assert scoring.score_texts(none, F.lit(True)).count() == 0
+    assert all(math.isfinite(r.score) for r in scoring.score_texts(docs, F.lit(False)).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_held_out_texts_are_likelier_than_under_unigrams(spark, folder):
+    scores = scoring.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)).filter("held_out")
+    base, score, n = scores.agg(F.sum("base_score"), F.sum("score"), F.sum("n_tokens")).first()
+    assert score / n > base / n + 0.05
 
 
 def test_conversations_read_back(table):
