@@ -5,6 +5,7 @@ string of symbols, a stutter or a standard notice?  Failing lines are removed, a
 a document that loses too much of its text that way is rejected as a whole.
 A line without a sentence mark may be part of a wrapped paragraph, or of a script that
 has no such marks, so it fails only if it also looks like a menu or a list.
+A standard notice fails only if there is little else in its line, since articles may be about one.
 Two rules look at the whole document first: it must have enough words, and
 not too many of them in repeated five-word passages.
 
@@ -28,6 +29,10 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 SENTENCE_MARKS = np.isin(np.arange(256), list(b".!?:;"))
 # Marks of other scripts: ellipsis, ideographic and full-width stops, danda, Arabic question mark.
 OTHER_SENTENCE_MARKS = tuple(c.encode() for c in "…。！？।؟")
+# First bytes of the characters from kana to the last common ideograph, and the first two of Thai and Lao ones:
+# scripts that leave no space between words.
+IDEOGRAPHS = (np.arange(256) >= 0xE3) & (np.arange(256) <= 0xE9)
+THAI_LAO = 0xE0, (0xB8, 0xB9, 0xBA, 0xBB)
 # What stands between the items of a menu.
 SEPARATORS = tuple(f" {c} ".encode() for c in "|/•·›")
 # Standard notices of web pages, lower case.
@@ -43,9 +48,13 @@ class Rules:
     """Limits of the rules; shares are of a line's or a document's words or characters."""
 
     min_words: int = 10
+    # In scripts without spaces, so many characters count as a word when documents are cleaned.
+    word_chars: int = 2
     max_repeat_share: float = 0.2
     max_line_symbols: float = 0.1
     max_line_stutter: float = 0.2
+    # A line with standard notices fails if it has at most so many words for each.
+    notice_words: int = 12
     max_lost_share: float = 0.3
     # A line without sentence mark is taken for a menu if it has at most so many words and characters,
     label_words: int = 3
@@ -63,6 +72,7 @@ class Judged:
     measures: dict[str, np.ndarray]
     base_failed: np.ndarray
     kept: np.ndarray
+    clean: np.ndarray  # as ``kept``, but scripts without spaces are measured by characters
     line_text: np.ndarray
     line_start: np.ndarray
     line_end: np.ndarray
@@ -80,6 +90,14 @@ def _holds(data: np.ndarray, phrases: tuple[bytes, ...]) -> np.ndarray:
     return np.sort(np.array(found, np.int64))
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Positions of characters of scripts that leave no space between words."""
+    found = IDEOGRAPHS[data]
+    if len(data) > 1:
+        found[:-1] |= (data[:-1] == THAI_LAO[0]) & np.isin(data[1:], THAI_LAO[1])
+    return np.flatnonzero(found)
+
+
 def _in_long_runs(marked: np.ndarray, text: np.ndarray, least: int) -> np.ndarray:
     """Which marked lines have at least ``least`` in a row in their text."""
     new = np.ones(len(marked), bool)
@@ -146,16 +164,19 @@ def judge(c: Chunk, rules: Rules) -> Judged:
     menu |= per_line(_holds(data, SEPARATORS)) >= rules.separators
     items = ~sentence & (line_words <= rules.item_words) & (line_chars <= rules.item_chars)
     menu[full] |= _in_long_runs(items[full], line_text[full], rules.items)
+    notices = per_line(_holds(folded, BOILERPLATE))
     good = (line_words == 0) | (
         (sentence | ~menu)
         & (per_line(symbols) <= rules.max_line_symbols * line_words)
         & (stutter <= rules.max_line_stutter * line_words)
-        & (per_line(_holds(folded, BOILERPLATE)) == 0)
+        & ((notices == 0) | (line_words > rules.notice_words * notices))
     )
     left = per_text(size * good[line_of_word], text)
-    failed = (n_words < rules.min_words) | (measures["n_repeat_words"] > rules.max_repeat_share * n_words)
-    kept = ~failed & (left >= (1 - rules.max_lost_share) * measures["word_chars"])
-    return Judged(measures, failed, kept, line_text, line_start, line_end, good)
+    repetitive = measures["n_repeat_words"] > rules.max_repeat_share * n_words
+    failed = (n_words < rules.min_words) | repetitive
+    whole = left >= (1 - rules.max_lost_share) * measures["word_chars"]
+    enough = n_words + c.per_text(_unspaced(data)) // rules.word_chars >= rules.min_words
+    return Judged(measures, failed, whole & ~failed, whole & enough & ~repetitive & (n_words > 0), line_text, line_start, line_end, good)
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Rules = Rules()) -> DataFrame:
@@ -183,7 +204,8 @@ def clean_documents(docs: DataFrame, text_col: str = "text", rules: Rules = Rule
     """The documents worth keeping, without the lines that fail.
 
     Columns and their types stay as they are, whatever their names; only
-    ``text_col`` changes.
+    ``text_col`` changes.  Null and empty texts are not kept.  Unlike in the report, a text without
+    spaces between its words has enough of them if it has enough characters.
     """
     place = docs.columns.index(text_col)
 
@@ -194,7 +216,7 @@ def clean_documents(docs: DataFrame, text_col: str = "text", rules: Rules = Rule
                 part = batch.slice(c.first, c.rows)
                 columns = part.columns
                 columns[place] = _good_lines(c, j, columns[place])
-                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(j.kept))
+                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(j.clean))
 
     return docs.mapInArrow(run, docs.schema)
 
@@ -205,7 +227,7 @@ def _good_lines(c: Chunk, j: Judged, texts: pa.Array) -> pa.Array:
     if not len(touched):
         return texts
     out, raw = texts.to_pylist(), c.data.tobytes()
-    for t in touched[j.kept[touched]]:
+    for t in touched[j.clean[touched]]:
         lines = range(*np.searchsorted(j.line_text, [t, t + 1]))
         out[t] = b"\n".join(raw[j.line_start[i]:j.line_end[i]] for i in lines if j.line_good[i]).decode()
     return pa.array(out, texts.type)

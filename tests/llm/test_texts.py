@@ -78,6 +78,19 @@ def test_wrapped_prose_and_thai_are_kept_but_menus_go(table):
     assert all(got[2 + i].strip() == f"{prose}\n{prose.upper()}" for i in range(len(menus)))
 
 
+def test_news_about_a_notice_and_texts_without_spaces_are_kept(table):
+    news = ("The ministry published its new privacy policy on Monday, and within a day the first towns had asked for more time to follow it.\n"
+            "Officials said that the privacy policy would not be changed again before the summer, whatever the towns might think about it.\n"
+            "A lawyer for the towns called the terms of use unclear and promised to read them once more with the council on Friday.")
+    japanese = "昨日の夜は強い雨が降りました。朝になると川の水はとても高くなっていました。村の人たちは荷物を高い場所に運びました。"
+    notice = "We use cookies to make this site work for you."
+    rows = [(0, news), (1, japanese), (2, f"{notice}\n{news}"), (3, "雨です。"), (4, None), (5, "")]
+    got = {r.doc_id: r.text for r in quality.clean_documents(table(rows, "doc_id long, text string")).collect()}
+    assert got == {0: news, 1: japanese, 2: news}
+    report = distinct(quality.quality_report(table(rows, "doc_id long, text string")).collect(), "doc_id")
+    assert report[0].kept and report[1].base_failed
+
+
 def test_lines_shared_by_documents(docs, none):
     texts = odd_texts()
     key = lambda x: x.strip(" \t\n\x0b\f\r").translate(FOLD)
