@@ -23,21 +23,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions.text import clean_country, clean_label
-from opsframe.functions.time import utc_date
+from opsframe.functions.time import hours_between, utc_date
 from opsframe.operators.dedup import distinct_by_key
 from opsframe.operators.shipping import late_flags
-from opsframe.operators.support import frustration_flags
 from opsframe.session import checkpoint_root
 from opsframe.sources.tables import read_table
 
 LATE_CATEGORICAL = ("carrier", "service_level", "origin_warehouse", "dest_country", "weekday")
-LATE_NUMERIC = ("weight", "weight_missing", "lead_days")
+LATE_NUMERIC = ("weight", "weight_missing", "lead_days", "hours_to_pick", "hours_to_label", "unlogged", "days_left")
 
 
-def shipment_features(shipments: DataFrame) -> DataFrame:
-    """Current shipments with model features and the ``late`` label where known."""
-    s = late_flags(shipments)
+def shipment_features(shipments: DataFrame, handling: DataFrame) -> DataFrame:
+    """Current shipments with model features and the ``late`` label where known.
+
+    Everything is known when the parcel is ready to leave: what was ordered, how long the warehouse
+    took to pick and label it, and how many days are then left.  Nothing from later on is used.
+    """
+    ready = handling.groupBy("shipment_id").agg(F.min("picked_at").alias("picked_at"), F.min("label_printed_at").alias("label_at"))
+    s = late_flags(shipments).join(ready, "shipment_id", "left")
     created = utc_date("created_at")
+    done = F.coalesce("label_at", "picked_at")
     return s.select(
         "shipment_id", "created_at",
         F.coalesce(clean_label("carrier"), F.lit("unassigned")).alias("carrier"),
@@ -47,12 +52,16 @@ def shipment_features(shipments: DataFrame) -> DataFrame:
         F.coalesce("weight_kg", F.lit(0.0)).alias("weight"),
         F.when(F.col("weight_kg").isNull(), 1.0).otherwise(0.0).alias("weight_missing"),
         F.coalesce(F.datediff("promised_date", created), F.lit(0)).cast("double").alias("lead_days"),
+        F.coalesce(hours_between("picked_at", "created_at"), F.lit(0.0)).alias("hours_to_pick"),
+        F.coalesce(hours_between("label_at", "created_at"), hours_between("picked_at", "created_at"), F.lit(0.0)).alias("hours_to_label"),
+        F.when(done.isNull(), 1.0).otherwise(0.0).alias("unlogged"),
+        F.coalesce(F.datediff("promised_date", utc_date(F.coalesce(done, "created_at"))), F.lit(0)).cast("double").alias("days_left"),
         F.col("late").cast("double").alias("label"),
     )
 
 
 def late_delivery_model(spark: SparkSession, root: str, holdout_share: float = 0.2) -> DataFrame:
-    """Probability that a shipment arrives after its promised day.
+    """Probability that a shipment arrives after its promised day, as of when it is ready to leave.
 
     Trains on the earlier deliveries and holds out the latest
     ``holdout_share`` by creation time, as a forecast for new shipments
@@ -60,7 +69,7 @@ def late_delivery_model(spark: SparkSession, root: str, holdout_share: float = 0
     split is ``train``, ``test`` or ``open`` (outcome not known yet).
     """
     checkpoint_root(spark)
-    feats = shipment_features(read_table(spark, root, "shipments")).checkpoint()
+    feats = shipment_features(read_table(spark, root, "shipments"), read_table(spark, root, "shipment_handling")).checkpoint()
     known = feats.filter(F.col("label").isNotNull())
     cutoff = known.agg(F.percentile_approx(F.unix_micros("created_at"), 1.0 - holdout_share, 10_000)
                        .alias("c")).first()["c"]
@@ -84,22 +93,23 @@ def late_delivery_model(spark: SparkSession, root: str, holdout_share: float = 0
 def ticket_sentiment_model(spark: SparkSession, root: str, holdout_share: float = 0.2) -> DataFrame:
     """Text classifier of frustrated support messages.
 
-    Labels come from the weighted word list (weak supervision); the model
-    learns from TF-IDF word features of subject and body, so it
-    generalises to wording the list does not name.  Tickets are split by a
-    hash of their id into train and test.  Returns ``ticket_id, split,
-    label, p_frustrated, predicted``.
+    Learns from people's verdicts: a ticket counts as frustrated if most of its reviewers said so; where they
+    are divided or could not tell, it has no label.  Features are the TF-IDF weights of the words in
+    subject and body.  Labelled tickets are split by a hash of their id into ``train`` and ``test``;
+    the others are ``open``.  Returns ``ticket_id, split, label, p_frustrated, predicted``.
     """
     checkpoint_root(spark)
     tickets = distinct_by_key(read_table(spark, root, "tickets"), "ticket_id", keep=["subject", "body"])
-    labels = frustration_flags(tickets).select("ticket_id", F.col("flagged").cast("double").alias("label"))
+    verdicts = distinct_by_key(read_table(spark, root, "ticket_reviews"), "review_id", keep=["ticket_id", "frustrated"])
+    share = F.avg(F.col("frustrated").cast("double"))
+    labels = verdicts.groupBy("ticket_id").agg(F.when(share != 0.5, F.round(share)).alias("label"))
     text = tickets.select("ticket_id", F.concat_ws(" ", "subject", "body").alias("text"))
-    data = text.join(labels, "ticket_id")
+    data = text.join(labels, "ticket_id", "left")
     bucket = F.pmod(F.xxhash64("ticket_id"), F.lit(1000)) / F.lit(1000.0)
+    split = F.when(F.isnull("label"), "open").when(bucket < holdout_share, "test").otherwise("train")
     # Stored once in the shared checkpoint folder: fitting IDF, fitting the
-    # regression and scoring each read it, instead of re-running the
-    # deduplication and word-list scoring three times.
-    data = data.withColumn("split", F.when(bucket < holdout_share, "test").otherwise("train")).checkpoint()
+    # regression and scoring each read it, instead of joining the tables three times.
+    data = data.withColumn("split", split).checkpoint()
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),

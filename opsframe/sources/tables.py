@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 OPERATIONAL_TABLES = (
     "accounts", "sku_catalog", "carrier_rates", "shipments", "tracking_events",
     "stock_moves", "stock_counts", "returns", "tickets", "order_emails",
-    "applications", "field_edits",
+    "applications", "field_edits", "shipment_handling", "ticket_reviews",
 )
 
 

@@ -14,7 +14,7 @@ def test_late_delivery_model_ranks_held_out_shipments(spark, sf001):
     assert splits["train"] > splits["test"] > 0
     test = scored.filter("split = 'test'").withColumn("label", F.col("label").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_late", labelCol="label").evaluate(test)
-    assert auc > 0.55
+    assert auc > 0.68
     assert scored.filter((F.col("p_late") < 0) | (F.col("p_late") > 1)).count() == 0
 
 
