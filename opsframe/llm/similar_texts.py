@@ -18,6 +18,7 @@ what met but is not united yet.  Equal sets are compared once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -227,7 +228,7 @@ def _candidates(met: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of different ``label`` that the tree finds among documents with a common token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             table = pa.Table.from_batches([batch]) if batch is not None else None
             if rest is not None:
                 table = pa.concat_tables([rest, table]) if table is not None else rest
