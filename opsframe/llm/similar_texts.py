@@ -12,7 +12,9 @@ boxes of an R-tree over such points at most the sum of the smaller upper corners
 Pairs that pass are verified on their texts.  This runs twice: first every document is
 compared with the smallest one it meets, which unites groups of copies in a number of
 pairs that grows with their size and not its square; then the tree joins
-what met but is not united yet.  Equal sets are compared once.
+what met but is not united yet.  Of these pairs, each group under way tries a few at a
+time, so a large group of copies needs about as many comparisons as it has texts.  Equal
+sets are compared once.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ MAX_FREQUENT = 1_000_000  # shingles that every task gets as frequent ones, 8 by
 MAX_COUNT = 255         # stands for itself and all larger counts
 POSTINGS_PER_PART = 4_000_000
 SHINGLES_AT_ONCE = 5_000_000
+PICKS = 4               # pairs that each group tries first, then this many times as many
 SLOTS = 1 << 26         # bits that tell documents in pairs from most others, 8 MB
 
 
@@ -317,6 +320,38 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(similar, "a bigint, b bigint"), "text-links")
 
 
+def _labelled(pairs: DataFrame, labels: DataFrame, x: str, y: str) -> DataFrame:
+    """Pairs ``a``, ``b`` with the labels of ``x`` and ``y`` as ``x`` < ``y``; without those that share one."""
+    for column, side in (("_x", x), ("_y", y)):
+        near = labels.select(F.col("id").alias(f"{column}id"), F.col("component_id").alias(column))
+        pairs = pairs.join(near, F.col(side) == F.col(f"{column}id"), "left").withColumn(column, F.coalesce(column, side))
+    return pairs.filter("_x != _y").select("a", "b", F.least("_x", "_y").alias("x"), F.greatest("_x", "_y").alias("y"))
+
+
+def _missing_links(pairs: DataFrame, united: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links among the pairs ``a``, ``b`` that complete the components ``united``.
+
+    In each round, every component tries some of its pairs and grows by those that hold.
+    Pairs within a component need no trial any more.  The number of trials
+    rises from round to round, so components whose pairs all fail end soon, too.
+    """
+    open_ = stored(_labelled(pairs, united, "a", "b"), "open-pairs")
+    links, picks = united.select(F.col("id").alias("a"), F.col("component_id").alias("b")), PICKS
+    while not open_.isEmpty():
+        # The smallest pair of each component and slot; partial sums keep large components small.
+        slot = F.pmod(F.xxhash64("a", "b"), F.lit(picks))
+        sides = open_.select("a", "b", "x", "y", slot.alias("slot"), F.explode(F.array("x", "y")).alias("side"))
+        tried = sides.groupBy("side", "slot").agg(F.min(F.struct("a", "b", "x", "y")).alias("p")).select("p.*").distinct()
+        tried = stored(tried, "tried-pairs")
+        found = stored(tried.join(_verified(tried.select("a", "b"), docs), ["a", "b"]), "found-pairs")
+        links = links.unionByName(found.select("a", "b"))
+        grown = components(found.select(F.col("x").alias("a"), F.col("y").alias("b")))
+        rest = open_.join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        open_ = stored(_labelled(rest, grown, "x", "y"), "open-pairs")
+        picks *= PICKS
+    return links
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
@@ -342,7 +377,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     apart = met.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size"), *who)
     apart = apart.filter("x < y").groupBy("size", "who0", "who1").agg(F.min("token").alias("token")).select("token")
     met = met.join(stored(apart, "open-tokens"), "token").join(full.select("id", "n", "counts"), "id")
-    links = links.unionByName(_verified(stored(_candidates(met), "text-candidates"), docs))
+    links = _missing_links(_candidates(met), united, docs)
 
     groups = stored(classes.join(components(links), F.col("first") == F.col("id"), "left").select(
         F.col("n").alias("m"), F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.coalesce("component_id", "first").alias("component_id")), "text-groups")

@@ -122,6 +122,28 @@ def test_similar_texts_match_all_pairs(docs, none):
     assert similar_texts.similar_texts(none).count() == 0
 
 
+def test_large_group_of_edits_is_linked_as_by_all_pairs(table):
+    # A third of the texts are edits of one text, many of them barely similar to each other.
+    rng = random.Random(8)
+    base = [str(rng.randrange(10**6)) for _ in range(120)]
+    texts = []
+    for k in range(240):
+        words = list(base) if k % 3 == 1 else [str(rng.randrange(10**6)) for _ in base]
+        for _ in range(rng.randrange(1, 5) if k % 3 == 1 else 0):
+            words[rng.randrange(120)] = f"edit{k}"
+        texts.append(" ".join(words))
+    sets = [{t[k:k + 5] for k in range(116)} for t in (tuple(x.split()) for x in texts)]
+    root = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(x & sets[b]) >= 75 * len(x | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    got = similar_texts.similar_texts(table(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
+    assert len(set(root)) < 200
+
+
 def test_long_similar_texts_are_all_linked(table):
     # Texts that fill a third of a chunk, so that pairs begin in one chunk and end in the next.
     rng = random.Random(5)
