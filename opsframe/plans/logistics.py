@@ -16,6 +16,7 @@ from opsframe.operators import returns as RT
 from opsframe.operators import shipping as S
 from opsframe.operators import support as SU
 from opsframe.operators import tracking as TR
+from opsframe.operators import vector_index as V
 from opsframe.operators.search import cosine_top_k
 from opsframe.session import checkpoint_root, work_path
 from opsframe.sources.files import write_processed
@@ -252,3 +253,7 @@ def knowledge_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     queries = emb.filter(F.col("vec_id") % 100 == 0)
     return cosine_top_k(queries, emb, k=k)
 
+
+def related_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Five most similar other passages of each, by a stored index of all passages."""
+    return V.related_passages(spark, _t(spark, root, "embeddings"))
