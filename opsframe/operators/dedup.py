@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsframe.operators.running import as_known_then, running
+from opsframe.session import checkpoint_root
+
 
 def latest_version(df: DataFrame, key: Sequence[str] | str, version: Sequence[str] | str) -> DataFrame:
     """Row with the greatest ``version`` per ``key``.
@@ -49,50 +52,55 @@ def collapse_resends(df: DataFrame, same: Sequence[str], ts_col: str, id_col: st
     """Keep the first of rows equal in ``same`` sent within a window of it.
 
     Rows equal in ``same`` (NULL equal to NULL) are ordered by ``ts_col``
-    then ``id_col``.  A row at most ``window_seconds`` after its group's
+    then ``id_col``, a unique integer.  A row at most ``window_seconds`` after its group's
     first row is folded into it; the first row past that starts a new
     group.  Adds ``duplicates`` = rows folded into each kept row.
 
-    A gap longer than the window always starts a new group, so runs split
-    at such gaps are resolved with window functions; only runs longer than
-    the window need a sequential anchor pass, done per run with
-    ``applyInPandas`` on just the run id, row id and time (runs are bursts
-    of re-sends; the pass is linear in the run's length).
+    One aggregate settles all rows whose copies fit in one window.  What is re-sent for longer
+    goes through ``_window_starts``, which spreads a group of any size over tasks.
     """
-    key_cols = list(same)
     limit = window_seconds * 1_000_000
-    w = Window.partitionBy(*key_cols).orderBy(ts_col, id_col)
-    t = df.withColumn("__t", F.unix_micros(F.col(ts_col)))
-    t = t.withColumn("__gap", F.col("__t") - F.lag("__t").over(w))
-    t = t.withColumn("__new", F.when(F.col("__gap").isNull() | (F.col("__gap") > limit), 1)
-                     .otherwise(0))
-    t = t.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    run_w = Window.partitionBy(*key_cols, "__run")
-    t = t.withColumn("__span", F.max("__t").over(run_w) - F.min("__t").over(run_w)) \
-        .withColumn("__rank", F.row_number().over(run_w.orderBy(ts_col, id_col))) \
-        .withColumn("__size", F.count(F.lit(1)).over(run_w)) \
-        .withColumn("__run_id", F.min_by(F.col(id_col), F.struct(ts_col, id_col)).over(run_w))
-    short_kept = t.filter((F.col("__span") <= limit) & (F.col("__rank") == 1)) \
-        .withColumn("duplicates", (F.col("__size") - 1).cast("int"))
-    long = t.filter(F.col("__span") > limit)
-
-    def chain(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values(["__t", id_col], kind="mergesort")
-        kept, folded = [], []
-        anchor = None
-        for t_, i_ in zip(pdf["__t"].tolist(), pdf[id_col].tolist()):
-            if anchor is None or t_ - anchor > limit:
-                anchor = t_
-                kept.append(i_)
-                folded.append(0)
-            else:
-                folded[-1] += 1
-        return pd.DataFrame({id_col: kept, "duplicates": pd.Series(folded, dtype="int32")})
-
-    # A run is named by its first row's id, so only (run, id, time) reach Python.
-    long_ids = long.select("__run_id", id_col, "__t") \
-        .groupBy("__run_id").applyInPandas(chain, f"{id_col} long, duplicates int")
-    long_kept = long.join(long_ids, id_col)
-    cols = df.columns + ["duplicates"]
-    return short_kept.select(*cols).unionByName(long_kept.select(*cols))
+    others = [c for c in df.columns if c not in same]
+    order = F.struct(ts_col, id_col)
+    t = F.unix_micros(ts_col)
+    groups = df.groupBy(F.struct(*same).alias("__same")).agg(
+        F.min_by(F.struct(*others), order).alias("__first"),
+        F.count(F.lit(1)).alias("__size"), (F.max(t) - F.min(t)).alias("__span"))
+    checkpoint_root(df.sparkSession)
+    groups = groups.checkpoint()
+    once = groups.filter(F.coalesce("__span", F.lit(0)) <= limit).select(
+        *(F.col("__same" if c in same else "__first")[c].alias(c) for c in df.columns),
+        (F.col("__size") - 1).cast("int").alias("duplicates"))
+    long = groups.filter(F.col("__span") > limit).select("__same", F.col("__first")[id_col].alias("run"), "__size")
+    if long.isEmpty():
+        return once
+    rows = df.select(F.struct(*same).alias("__same"), t.alias("t"), F.col(id_col).alias("id")).join(long, "__same") \
+        .select("run", "t", "id", "__size")
+    starts = _window_starts(rows, limit).withColumnRenamed("id", "__id")
+    return once.unionByName(df.join(starts, F.col(id_col) == F.col("__id")).drop("__id"))
+
+
+def _window_starts(rows: DataFrame, limit: int) -> DataFrame:
+    """``id`` and ``duplicates`` of the rows that open a window in each ``run``.
+
+    Every row points to the first one more than ``limit`` after it.  The rows to keep are those on
+    the path from the run's first row; steps of doubling length find them all in a number of
+    rounds that grows with the logarithm of the path.
+    """
+    placed = running(rows, ["run"], ["t", "id"], F.lit(1), "at") \
+        .withColumn("known", -F.col("t")).withColumn("past", -F.col("t") - limit - 1)
+    later = F.struct(-F.col("t"), -F.col("id"), F.col("at"))
+    found = as_known_then(placed, placed, "run", "past", "known", later, "next")
+    found = found.select("run", "id", "at", "__size", (-F.col("next")["col2"]).alias("to"), F.col("next")["at"].alias("end")).checkpoint()
+
+    # Only a run's first row and rows that others point to can open a window.
+    first = found.filter("id = run").select("id")
+    targets = found.filter("to is not null").select(F.col("to").alias("id")).distinct()
+    steps = found.join(targets.unionByName(first).distinct(), "id", "left_semi").filter("to is not null").select("id", "to").checkpoint()
+    kept = first
+    while not steps.isEmpty():
+        kept = kept.unionByName(kept.join(steps, "id").select(F.col("to").alias("id"))).checkpoint()
+        ahead = steps.select(F.col("id").alias("to"), F.col("to").alias("beyond"))
+        steps = steps.join(ahead, "to").select("id", F.col("beyond").alias("to")).checkpoint()
+    end = F.coalesce("end", F.col("__size") + 1)
+    return found.join(kept, "id", "left_semi").select("id", (end - F.col("at") - 1).cast("int").alias("duplicates"))

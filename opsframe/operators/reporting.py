@@ -96,40 +96,45 @@ def _country_of(origin: Column) -> Column:
     return expr
 
 
-def executive_kpis(shipments: DataFrame, returns: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Weekly volume, cost, on-time rate, returns and satisfaction per country and overall.
+# What a week and country add up: shipments, cost, deliveries with a promise, those on time, returns,
+# and the sum and number of satisfaction ratings.
+KPI_SUMS = ("n", "cost", "dl", "ot", "ret", "ss", "sn")
 
-    Countries are the operating country of the origin warehouse.  Facts are
-    pre-aggregated per week and country; ``rollup`` adds the ``ALL`` rows in
-    the same aggregate.
-    """
-    s = current_shipments(shipments, "origin_warehouse", "created_at", "cost_cents", "delivered_at",
-                          "promised_date").withColumn("country", _country_of(F.col("origin_warehouse")))
+
+def _kpi_row(at: str, **sums: Column) -> list[Column]:
+    return [utc_week(at).alias("week"), *(sums.get(c, F.lit(0)).cast("long").alias(c) for c in KPI_SUMS)]
+
+
+def shipment_sums() -> list[Column]:
+    """What one current shipment adds to its week."""
     d = utc_date("delivered_at")
     delivered = d.isNotNull() & F.col("promised_date").isNotNull()
-    s_rows = s.select(utc_week("created_at").alias("week"), "country",
-                      F.lit(1).alias("n"), F.coalesce("cost_cents", F.lit(0)).alias("cost"),
-                      F.when(delivered, 1).otherwise(0).alias("dl"),
-                      F.when(delivered & (d <= F.col("promised_date")), 1).otherwise(0).alias("ot"),
-                      F.lit(0).alias("ret"), F.lit(0).alias("ss"), F.lit(0).alias("sn"))
-    ship_country = s.select("shipment_id", "country")
-    r = distinct_by_key(returns, "return_id", keep=["shipment_id", "requested_at"]) \
-        .join(ship_country, "shipment_id")
-    r_rows = r.select(utc_week("requested_at").alias("week"), "country", F.lit(0).alias("n"),
-                      F.lit(0).alias("cost"), F.lit(0).alias("dl"), F.lit(0).alias("ot"),
-                      F.lit(1).alias("ret"), F.lit(0).alias("ss"), F.lit(0).alias("sn"))
-    t = distinct_by_key(tickets, "ticket_id", keep=["shipment_id", "opened_at", "satisfaction"]) \
-        .filter(F.col("shipment_id").isNotNull()) \
-        .join(ship_country, "shipment_id")
+    return _kpi_row("created_at", n=F.lit(1), cost=F.coalesce("cost_cents", F.lit(0)), dl=F.when(delivered, 1).otherwise(0),
+                    ot=F.when(delivered & (d <= F.col("promised_date")), 1).otherwise(0))
+
+
+def return_sums() -> list[Column]:
+    """What one return adds to its week."""
+    return _kpi_row("requested_at", ret=F.lit(1))
+
+
+def ticket_sums() -> list[Column]:
+    """What one support ticket adds to its week."""
     sat = valid_satisfaction(F.col("satisfaction"))
-    t_rows = t.select(utc_week("opened_at").alias("week"), "country", F.lit(0).alias("n"),
-                      F.lit(0).alias("cost"), F.lit(0).alias("dl"), F.lit(0).alias("ot"),
-                      F.lit(0).alias("ret"), F.coalesce(sat, F.lit(0)).alias("ss"),
-                      F.when(sat.isNotNull(), 1).otherwise(0).alias("sn"))
-    rows = s_rows.unionByName(r_rows).unionByName(t_rows)
-    agg = rows.rollup("week", "country").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("n", "cost", "dl", "ot", "ret", "ss", "sn")],
-        F.grouping_id().alias("__level"))
+    return _kpi_row("opened_at", ss=F.coalesce(sat, F.lit(0)), sn=F.when(sat.isNotNull(), 1).otherwise(0))
+
+
+def operating_country() -> Column:
+    """Country of the warehouse that a shipment left from."""
+    return _country_of(F.col("origin_warehouse")).alias("country")
+
+
+def kpi_table(rows: DataFrame) -> DataFrame:
+    """Weekly KPIs per country and overall from rows of ``week``, ``country`` and the sums.
+
+    ``rollup`` adds the ``ALL`` rows in the same aggregate.
+    """
+    agg = rows.rollup("week", "country").agg(*[F.sum(c).cast("long").alias(c) for c in KPI_SUMS], F.grouping_id().alias("__level"))
     agg = agg.filter((F.col("__level") < 3) & F.col("week").isNotNull())
     return agg.filter(F.col("n") > 0).select(
         "week",
@@ -139,6 +144,40 @@ def executive_kpis(shipments: DataFrame, returns: DataFrame, tickets: DataFrame)
         F.try_divide(F.col("ss").cast("double"), F.col("sn").cast("double")).alias("avg_satisfaction"))
 
 
+def executive_kpis(shipments: DataFrame, returns: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Weekly volume, cost, on-time rate, returns and satisfaction per country and overall.
+
+    Countries are the operating country of the origin warehouse.
+    """
+    s = current_shipments(shipments, "origin_warehouse", "created_at", "cost_cents", "delivered_at", "promised_date")
+    country = s.select("shipment_id", operating_country())
+    r = distinct_by_key(returns, "return_id", keep=["shipment_id", "requested_at"]).join(country, "shipment_id")
+    t = distinct_by_key(tickets, "ticket_id", keep=["shipment_id", "opened_at", "satisfaction"]).join(country, "shipment_id")
+    return kpi_table(s.select(operating_country(), *shipment_sums())
+                     .unionByName(r.select("country", *return_sums())).unionByName(t.select("country", *ticket_sums())))
+
+
+def contributions(facts: DataFrame) -> DataFrame:
+    """What shipments add to each week and country, from ``live_facts`` of them."""
+    register = facts.filter("week is null and register is not null").select("shipment_id", "register.*")
+    later = facts.filter("week is not null").select("shipment_id", "week", *KPI_SUMS)
+    return register.select(operating_country(), *shipment_sums()).unionByName(
+        later.join(register.select("shipment_id", operating_country()), "shipment_id").drop("shipment_id"))
+
+
+def live_facts(shipments: DataFrame, returns: DataFrame, tickets: DataFrame) -> DataFrame:
+    """One row per shipment with its newest ``register`` entry, and one per week of its returns and ratings.
+
+    Works on streams as well; returns and tickets must be free of copies.
+    """
+    entry = F.struct("updated_at", "origin_warehouse", "created_at", "cost_cents", "delivered_at", "promised_date")
+    rows = shipments.select("shipment_id", entry.alias("register"))
+    for part, sums in ((returns, return_sums()), (tickets, ticket_sums())):
+        rows = rows.unionByName(part.filter("shipment_id is not null").select("shipment_id", *sums), allowMissingColumns=True)
+    return rows.groupBy("shipment_id", "week").agg(
+        F.max_by("register", "register.updated_at").alias("register"), *(F.sum(c).alias(c) for c in KPI_SUMS))
+
+
 # Bounds per weekly metric (metric: lo, hi); None leaves that side open.
 KPI_LIMITS = {
     "on_time_pct": (90.0, None),

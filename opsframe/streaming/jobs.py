@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from opsframe.functions.numbers import ratio_pct
 from opsframe.functions.text import clean_label, normalize_code
 from opsframe.functions.time import utc_date, utc_hour
+from opsframe.operators.reporting import KPI_SUMS, contributions, kpi_table, live_facts
 from opsframe.operators.rules import application_rules
 from opsframe.operators.stalls import SILENCE_HOURS, due_alerts, parcel_stalls, scan_periods
 from opsframe.operators.tracking import EXCEPTION_STATUSES
@@ -208,3 +209,39 @@ def shipment_upsert_job(spark: SparkSession, root: str, location: str | None = N
     run_until_caught_up(feed.writeStream.foreachBatch(table.merge), f"{loc}/checkpoint")
     current = table.current(spark)
     return spark.createDataFrame([], feed.schema) if current is None else current.select(*feed.columns)
+
+
+# Reports -----------------------------------------------------------------
+
+def live_executive_kpis_stream(spark: SparkSession, root: str, location: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Weekly KPIs per country, kept current while shipments, corrections, returns and tickets arrive.
+
+    The state store holds each shipment's newest register entry and its returns and ratings per week.
+    A micro-batch takes back what the shipments it touches had added to the totals and adds what they
+    add now, so a correction also moves returns and ratings to another country, and only the weeks
+    concerned are written.  A replayed batch starts from the totals that it found the first time.
+    """
+    loc = location or stream_location(spark, "executive_kpis", root)
+    facts = KeyedStateLog(f"{loc}/facts", ["shipment_id", "week"])
+    totals = KeyedStateLog(f"{loc}/totals", ["week", "country"])
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        facts.write_batch(batch, batch_id)
+        touched = facts.batch(session, batch_id).select("shipment_id").distinct()
+        old = contributions(facts.current(session, touched, before=batch_id))
+        new = contributions(facts.current(session, touched))
+        change = new.unionByName(old.select("week", "country", *((-F.col(c)).alias(c) for c in KPI_SUMS))) \
+            .groupBy("week", "country").agg(*(F.sum(c).alias(c) for c in KPI_SUMS))
+        change = change.filter(" or ".join(f"{c} != 0" for c in KPI_SUMS)).checkpoint()
+        if batch_id:  # the first one finds no totals
+            change = change.unionByName(totals.current(session, change.select("week").distinct(), before=batch_id))
+        totals.write_batch(change.groupBy("week", "country").agg(*(F.sum(c).alias(c) for c in KPI_SUMS)), batch_id)
+
+    shipments, returns, tickets = (stream_table(spark, root, t, max_files_per_trigger) for t in ("shipments", "returns", "tickets"))
+    state = live_facts(shipments, returns.dropDuplicates(["return_id"]), tickets.dropDuplicates(["ticket_id"]))
+    last = run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(refresh), f"{loc}/checkpoint")
+    facts.compact_if_behind(spark, last)
+    totals.compact_if_behind(spark, last)
+    return kpi_table(totals.current(spark))

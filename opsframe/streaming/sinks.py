@@ -102,9 +102,14 @@ class KeyedStateLog:
             F.max_by(F.struct(*value), F.col("batch_id")).alias("__s")
         ).select(*self.keys, *[F.col("__s")[c].alias(c) for c in value])
 
-    def current(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
-        """Newest row per key; ``only`` limits it to keys that occur in these rows."""
+    def current(self, spark: SparkSession, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """Newest row per key; ``only`` limits it to keys that occur in these rows.
+
+        ``before`` gives the state that the micro-batch of this id found, also when it is replayed.
+        """
         rows = self._rows(spark)
+        if before is not None:
+            rows = rows.filter(F.col("batch_id") < before)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         return self._latest(rows, keep_batch=False)

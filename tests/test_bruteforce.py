@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -156,6 +157,30 @@ def test_collapse_resends_against_sequential_scan(spark):
     assert got == [(1, 1), (3, 1), (5, 1), (99, 0)]
 
 
+def test_collapse_resends_of_one_message_sent_all_day(spark):
+    # Made-up feed: one message holds most rows, with bursts, ties in time and a missing sender.
+    rng = random.Random(3)
+    rows = [(i, None if i % 2 else "a", "again", rng.choice([rng.randrange(90_000), 500 * rng.randrange(180)])) for i in range(3000)]
+    rows += [(3000 + i, "a", f"once {i}", i) for i in range(50)]
+    df = spark.createDataFrame(rows, "id long, sender string, body string, s long").withColumn("ts", F.timestamp_seconds("s"))
+    want, groups = {}, defaultdict(list)
+    for i, sender, body, s in rows:
+        groups[sender, body].append((s, i))
+    for group in groups.values():
+        start = None
+        for s, i in sorted(group):
+            if start is None or s - start[0] > 600:
+                start = (s, i)
+                want[i] = 0
+            else:
+                want[start[1]] += 1
+    out = collapse_resends(df, ["sender", "body"], "ts", "id", 600)
+    assert out.columns == [*df.columns, "duplicates"]
+    got = out.collect()
+    assert len(got) == len(want) and {r.id: r.duplicates for r in got} == want
+    assert all((r.sender, r.body, r.s) == rows[r.id][1:] for r in got)
+
+
 def test_intake_keeps_one_row_per_kept_submission(spark, sf001):
     out = A.application_intake_job(spark, sf001)
     n_in = spark.read.parquet(f"{sf001}/applications.parquet").count()

@@ -75,6 +75,7 @@ JOBS = {
     "renewal_risk": (L.renewal_risk, LQ.RENEWAL_RISK_SQL),
     "contract_expiry_alerts": (L.contract_expiry_alerts, LQ.CONTRACT_EXPIRY_ALERTS_SQL),
     "executive_kpis": (L.executive_kpis, LQ.EXECUTIVE_KPIS_SQL),
+    "live_executive_kpis": (S.live_executive_kpis_stream, LQ.EXECUTIVE_KPIS_SQL),
     "threshold_alerts": (L.threshold_alerts, LQ.THRESHOLD_ALERTS_SQL),
     "extract_order_lines": (L.extract_order_lines, LQ.EXTRACT_ORDER_LINES_SQL),
     "shipment_upsert": (S.shipment_upsert_job, LQ.SHIPMENT_UPSERT_SQL),

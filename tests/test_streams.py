@@ -16,6 +16,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from compare import rows_of_spark
 from opsframe.operators import inventory as I
+from opsframe.operators import reporting as R
 from opsframe.operators import shipping as SH
 from opsframe.functions.time import utc_hour
 from opsframe.operators import tracking as TR
@@ -82,6 +83,25 @@ def test_shipment_upsert_in_any_order_and_replayed(spark, sf001, scratch):
     _same(out, SH.current_shipments(sh))
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_live_kpis_equal_the_report_after_corrections_in_any_order(spark, sf001, scratch, newest_first):
+    root, loc = os.path.join(scratch, "in"), os.path.join(scratch, "loc")
+    sh, re, ti = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("shipments", "returns", "tickets"))
+    # Made-up corrections: another warehouse, week and cost for some shipments.
+    later = sh.filter("shipment_id % 11 = 0").withColumn("updated_at", F.expr("updated_at + interval 400 days")) \
+        .withColumn("origin_warehouse", F.when(F.col("origin_warehouse") == "LAX", "ZAZ").otherwise("LAX")) \
+        .withColumn("created_at", F.expr("created_at - interval 9 days")).withColumn("cost_cents", F.lit(7).cast("long"))
+    parts = [(sh.filter("shipment_id % 3 > 0"), re.filter("return_id % 2 = 0"), ti.filter("ticket_id % 2 = 0")),
+             (sh.filter("shipment_id % 3 = 0").unionByName(later), re, ti)]
+    for shipments, returns, tickets in parts[::-1] if newest_first else parts:
+        _feed(spark, None, "shipments", root, shipments)
+        _feed(spark, None, "returns", root, returns)
+        _feed(spark, None, "tickets", root, tickets)
+        S.live_executive_kpis_stream(spark, root, loc, max_files_per_trigger=3)
+    want = R.executive_kpis(sh.unionByName(later), re, ti)
+    _same(S.live_executive_kpis_stream(spark, root, loc), want)
+
+
 def test_validation_stream_restart_emits_each_row_once(spark, sf001, scratch):
     loc = os.path.join(scratch, "loc")
     S.validate_application_stream(spark, sf001, loc)
