@@ -42,6 +42,7 @@ MAX_COUNT = 255         # stands for itself and all larger counts
 POSTINGS_PER_PART = 4_000_000
 SHINGLES_AT_ONCE = 5_000_000
 PICKS = 4               # pairs that each group tries first, then this many times as many
+MEETING = 16_384        # points that a tree holds at most, 8 MB, or somewhat more by chance
 SLOTS = 1 << 26         # bits that tell documents in pairs from most others, 8 MB
 
 
@@ -227,6 +228,21 @@ def tree_join(points: np.ndarray, n: np.ndarray, group: np.ndarray) -> tuple[np.
     return tuple(order[np.concatenate(side)] for side in zip(*found))
 
 
+def _in_small_meetings(met: DataFrame) -> DataFrame:
+    """``met`` with large meetings dealt to several smaller ones, each under a ``token`` of its own.
+
+    Documents of a large meeting fall into cells by their id, and every two cells meet.  So all its
+    pairs still come together, but no task holds more than two cells of it at a time.
+    """
+    cells = F.ceil(F.col("size") * 2 / MEETING)
+    own = F.pmod(F.xxhash64("id"), F.col("cells"))
+    small = met.filter(F.col("size") <= MEETING).drop("size")
+    large = met.filter(F.col("size") > MEETING).withColumn("cells", cells).withColumn("own", own)
+    large = large.withColumn("other", F.explode(F.expr("sequence(0L, cells - 1)"))).filter("own != other")
+    return small.unionByName(large.withColumn("token", F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")))
+                             .select(small.columns))
+
+
 def _candidates(met: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of different ``label`` that the tree finds among documents with a common token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -375,8 +391,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Sums of 47-bit hashes tell the sets of documents apart.
     who = [F.sum(F.shiftright(F.xxhash64("id", F.lit(k)), 16)).alias(f"who{k}") for k in range(2)]
     apart = met.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size"), *who)
-    apart = apart.filter("x < y").groupBy("size", "who0", "who1").agg(F.min("token").alias("token")).select("token")
-    met = met.join(stored(apart, "open-tokens"), "token").join(full.select("id", "n", "counts"), "id")
+    apart = apart.filter("x < y").groupBy("size", "who0", "who1").agg(F.min("token").alias("token")).select("token", "size")
+    # Dealt out before the points join, which are the wide part.
+    met = _in_small_meetings(met.join(stored(apart, "open-tokens"), "token")).join(full.select("id", "n", "counts"), "id")
     links = _missing_links(_candidates(met), united, docs)
 
     groups = stored(classes.join(components(links), F.col("first") == F.col("id"), "left").select(

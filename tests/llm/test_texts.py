@@ -122,7 +122,9 @@ def test_similar_texts_match_all_pairs(docs, none):
     assert similar_texts.similar_texts(none).count() == 0
 
 
-def test_large_group_of_edits_is_linked_as_by_all_pairs(table):
+@pytest.mark.parametrize("meeting", [similar_texts.MEETING, 8])
+def test_large_group_of_edits_is_linked_as_by_all_pairs(table, monkeypatch, meeting):
+    monkeypatch.setattr(similar_texts, "MEETING", meeting)
     # A third of the texts are edits of one text, many of them barely similar to each other.
     rng = random.Random(8)
     base = [str(rng.randrange(10**6)) for _ in range(120)]
@@ -160,6 +162,16 @@ def test_equal_sets_have_equal_digests(table):
     assert got.select("n", "h1", "h2").distinct().count() == 1
 
 
+def test_large_meetings_are_dealt_out_without_losing_a_pair(table, monkeypatch):
+    monkeypatch.setattr(similar_texts, "MEETING", 20)
+    met = table([(5, i, 90) for i in range(90)] + [(6, i, 12) for i in range(12)], "token long, id long, size long")
+    meetings: dict[int, list[int]] = {}
+    for token, i in similar_texts._in_small_meetings(met).collect():
+        meetings.setdefault(token, []).append(i)
+    assert {(a, b) for ids in meetings.values() for a in ids for b in ids if a < b} == {(a, b) for b in range(90) for a in range(b)}
+    assert max(map(len, meetings.values())) < 45 and sorted(meetings[6]) == list(range(12))
+
+
 def test_tree_join_loses_no_pair():
     rng = np.random.default_rng(3)
     base = rng.poisson(2, (60, similar_texts.GROUPS))
