@@ -9,14 +9,14 @@ aggregation folds it inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsframe.functions.numbers import ratio_pct
 from opsframe.functions.text import clean_country, clean_label
 from opsframe.functions.time import hours_between, utc_date, utc_month
 from opsframe.operators import metrics as K
-from opsframe.operators.dedup import latest_version
+from opsframe.operators.dedup import distinct_by_key, latest_version
 from opsframe.operators.joins import bounded_broadcast
 
 
@@ -218,3 +218,57 @@ def late_flags(shipments: DataFrame) -> DataFrame:
     return cur.withColumn(
         "late", F.when(F.col("delivered_at").isNotNull() & F.col("promised_date").isNotNull(),
                        _delivered_day() > F.col("promised_date")))
+
+
+def delivery_conflicts(shipments: DataFrame, scans: DataFrame) -> DataFrame:
+    """Shipments whose delivery in the register contradicts the carriers' scans.
+
+    ``not_registered``: scanned as delivered only; ``not_scanned``: registered only; ``other_day``:
+    both, on different UTC days.  The first delivery scan of the tracking number counts.
+    """
+    cur = current_shipments(shipments, "tracking_number", "delivered_at").filter("tracking_number is not null")
+    delivered = scans.filter(clean_label("status") == "delivered").groupBy("tracking_number").agg(F.min("event_ts").alias("scanned_at"))
+    conflict = F.when(F.isnull("delivered_at") & F.isnotnull("scanned_at"), "not_registered") \
+        .when(F.isnotnull("delivered_at") & F.isnull("scanned_at"), "not_scanned") \
+        .when(utc_date("delivered_at") != utc_date("scanned_at"), "other_day")
+    return cur.join(delivered, "tracking_number", "left").withColumn("conflict", conflict).filter("conflict is not null").select(
+        "shipment_id", "tracking_number", "conflict", F.col("delivered_at").alias("registered_at"), "scanned_at")
+
+
+def warehouse_backlog(shipments: DataFrame, handling: DataFrame) -> DataFrame:
+    """Orders received, dispatched and still waiting at the end of each UTC day, per warehouse.
+
+    Each shipment adds to the counts on the day it arrives and is taken back on the day it is picked or
+    leaves, so only a row per warehouse and day is left before running totals are made.  The oldest
+    waiting order of a day is the oldest of all that leave later, unless that one arrives later, too.
+    """
+    picks = distinct_by_key(handling, ["shipment_id", "updated_at"], keep=["picked_at"])
+    cur = current_shipments(shipments, "origin_warehouse", "created_at", "shipped_at").join(picks, ["shipment_id", "updated_at"], "left")
+    never = F.lit("9999-12-31").cast("date")
+    come, leave = utc_date("created_at"), F.coalesce(utc_date("shipped_at"), never)
+    picked = F.least(leave, F.coalesce(utc_date("picked_at"), never))
+    counts = ("received", "dispatched", "open", "to_pick")
+
+    def change(day, **values):
+        return F.struct(day.alias("day"), *(values.get(c, F.lit(0)).cast("long").alias(c) for c in counts),
+                        values.get("oldest", F.lit(None)).cast("timestamp").alias("oldest"))
+
+    changes = F.array(
+        change(come, received=F.lit(1), open=F.when(leave > come, 1).otherwise(0), to_pick=F.when(picked > come, 1).otherwise(0)),
+        change(leave, dispatched=F.lit(1), open=F.when(leave > come, -1).otherwise(0), oldest=F.col("created_at")),
+        change(picked, to_pick=F.when(picked > come, -1).otherwise(0)))
+    daily = cur.select("origin_warehouse", F.inline(changes)).groupBy("origin_warehouse", "day").agg(
+        *(F.sum(c).alias(c) for c in counts), F.min("oldest").alias("oldest"))
+    span = cur.groupBy("origin_warehouse").agg(
+        F.min(come).alias("first"), F.greatest(F.max(come), F.max(utc_date("shipped_at"))).alias("last"))
+    grid = span.select("origin_warehouse", F.explode(F.sequence("first", "last")).alias("day"), F.lit(True).alias("shown"))
+    days = grid.unionByName(daily, allowMissingColumns=True).groupBy("origin_warehouse", "day").agg(
+        F.max("shown").alias("shown"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts), F.min("oldest").alias("oldest"))
+    by_day = Window.partitionBy("origin_warehouse").orderBy("day")
+    upto, after = by_day.rowsBetween(Window.unboundedPreceding, 0), by_day.rowsBetween(1, Window.unboundedFollowing)
+    days = days.select("origin_warehouse", "day", "shown", "received", "dispatched", F.sum("open").over(upto).alias("open"),
+                       F.sum("to_pick").over(upto).alias("to_pick"), F.min("oldest").over(after).alias("oldest"))
+    end = F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86_400)
+    return days.filter("shown").select(
+        "origin_warehouse", "day", "received", "dispatched", "to_pick", (F.col("open") - F.col("to_pick")).alias("to_dispatch"),
+        F.when(F.col("open") > 0, hours_between(end, "oldest")).alias("oldest_hours"))

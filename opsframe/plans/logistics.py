@@ -55,6 +55,11 @@ def stock_days_of_cover(spark: SparkSession, root: str) -> DataFrame:
     return I.days_of_cover(_t(spark, root, "stock_moves"))
 
 
+def stock_age(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries that the stock on hand consists of, with their age, to find goods that no longer sell."""
+    return I.stock_age(_t(spark, root, "stock_moves"))
+
+
 def inventory_discrepancies(spark: SparkSession, root: str) -> DataFrame:
     return I.inventory_discrepancies(_t(spark, root, "stock_counts"), _t(spark, root, "stock_moves"))
 
@@ -128,6 +133,16 @@ def hub_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     return TR.hub_dwell_times(_t(spark, root, "tracking_events"))
 
 
+def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries on which the register and the scans disagree, to correct before on-time figures go out."""
+    return S.delivery_conflicts(_t(spark, root, "shipments"), _t(spark, root, "tracking_events"))
+
+
+def warehouse_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that came in, left and still waited in each warehouse, day by day."""
+    return S.warehouse_backlog(_t(spark, root, "shipments"), _t(spark, root, "shipment_handling"))
+
+
 def approx_daily_parcels(spark: SparkSession, root: str) -> DataFrame:
     return TR.approx_daily_parcels(_t(spark, root, "tracking_events"))
 

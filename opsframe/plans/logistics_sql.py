@@ -478,3 +478,53 @@ r AS (SELECT *, row_number() OVER (PARTITION BY hub, week ORDER BY hours) AS i,
 SELECT hub, week, count(*) AS waits, avg(hours) AS mean_hours, min(hours) FILTER (WHERE i * 10 >= n * 9) AS p90_hours
 FROM r GROUP BY 1, 2
 """
+
+STOCK_AGE_SQL = """
+WITH m AS (
+  SELECT DISTINCT warehouse, move_id, replace(upper(trim(sku_code)), '-', '/') AS sku_code, quantity, moved_at
+  FROM stock_moves WHERE quantity IS NOT NULL
+),
+h AS (SELECT warehouse, sku_code, sum(quantity) AS on_hand FROM m GROUP BY 1, 2),
+i AS (
+  SELECT *, sum(quantity) OVER (PARTITION BY warehouse, sku_code ORDER BY moved_at DESC, move_id DESC ROWS UNBOUNDED PRECEDING) - quantity AS newer
+  FROM m WHERE quantity > 0
+)
+SELECT warehouse, move_id, sku_code, moved_at AS received_at, CAST(least(quantity, on_hand - newer) AS BIGINT) AS units_left,
+       CAST((SELECT CAST(max(moved_at) AT TIME ZONE 'UTC' AS DATE) FROM stock_moves) - CAST(moved_at AT TIME ZONE 'UTC' AS DATE) AS INT) AS age_days
+FROM i JOIN h USING (warehouse, sku_code) WHERE on_hand > newer
+"""
+
+DELIVERY_RECONCILIATION_SQL = """
+WITH s AS (
+  SELECT shipment_id, tracking_number, delivered_at AS registered_at
+  FROM (SELECT DISTINCT shipment_id, updated_at, tracking_number, delivered_at FROM shipments)
+  QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY updated_at DESC) = 1
+),
+d AS (SELECT tracking_number, min(event_ts) AS scanned_at FROM tracking_events WHERE lower(trim(status)) = 'delivered' GROUP BY 1)
+SELECT shipment_id, tracking_number,
+       CASE WHEN registered_at IS NULL THEN 'not_registered' WHEN scanned_at IS NULL THEN 'not_scanned' ELSE 'other_day' END AS conflict,
+       registered_at, scanned_at
+FROM s LEFT JOIN d USING (tracking_number)
+WHERE tracking_number IS NOT NULL
+  AND CAST(registered_at AT TIME ZONE 'UTC' AS DATE) IS DISTINCT FROM CAST(scanned_at AT TIME ZONE 'UTC' AS DATE)
+"""
+
+# Every order against every day's end.
+WAREHOUSE_BACKLOG_SQL = """
+WITH s AS (
+  SELECT DISTINCT s.shipment_id, origin_warehouse, epoch_us(created_at) AS c, epoch_us(shipped_at) AS s, epoch_us(picked_at) AS p
+  FROM shipments s LEFT JOIN shipment_handling h ON s.shipment_id = h.shipment_id AND s.updated_at = h.updated_at
+  WHERE (s.shipment_id, s.updated_at) IN (SELECT (shipment_id, max(updated_at)) FROM shipments GROUP BY shipment_id)
+),
+g AS (
+  SELECT origin_warehouse, unnest(range(min(c) // 86400000000, greatest(max(c), max(s)) // 86400000000 + 1)) AS n FROM s GROUP BY 1
+),
+d AS (SELECT *, n * 86400000000 AS b, (n + 1) * 86400000000 AS e FROM g)
+SELECT origin_warehouse, DATE '1970-01-01' + CAST(n AS INT) AS day,
+       count(*) FILTER (WHERE c >= b AND c < e) AS received,
+       count(*) FILTER (WHERE s >= b AND s < e) AS dispatched,
+       count(*) FILTER (WHERE c < e AND (s IS NULL OR s >= e) AND (p IS NULL OR p >= e)) AS to_pick,
+       count(*) FILTER (WHERE c < e AND (s IS NULL OR s >= e) AND p < e) AS to_dispatch,
+       (e - min(c) FILTER (WHERE c < e AND (s IS NULL OR s >= e))) / 3600000000.0 AS oldest_hours
+FROM d JOIN s USING (origin_warehouse) GROUP BY origin_warehouse, n, e
+"""

@@ -65,6 +65,9 @@ JOBS = {
     "parcel_journey_times": (L.parcel_journey_times, LQ.PARCEL_JOURNEY_TIMES_SQL),
     "windowed_scan_rates": (L.windowed_scan_rates, LQ.WINDOWED_SCAN_RATES_SQL),
     "scan_stream_dedup": (S.scan_stream_dedup, LQ.SCAN_STREAM_DEDUP_SQL),
+    "stock_age": (L.stock_age, LQ.STOCK_AGE_SQL),
+    "delivery_reconciliation": (L.delivery_reconciliation, LQ.DELIVERY_RECONCILIATION_SQL),
+    "warehouse_backlog": (L.warehouse_backlog, LQ.WAREHOUSE_BACKLOG_SQL),
     "top_returns": (L.top_returns, LQ.TOP_RETURNS_SQL),
     "approve_returns": (L.approve_returns, LQ.APPROVE_RETURNS_SQL),
     "ticket_parcel_answers": (L.ticket_parcel_answers, LQ.TICKET_PARCEL_ANSWERS_SQL),
