@@ -41,7 +41,8 @@ MAX_FREQUENT = 1_000_000  # shingles that every task gets as frequent ones, 8 by
 MAX_COUNT = 255         # stands for itself and all larger counts
 POSTINGS_PER_PART = 4_000_000
 SHINGLES_AT_ONCE = 5_000_000
-PICKS = 4               # pairs that each group tries first, then this many times as many
+PICKS = 4               # pairs that each group tries first: enough to unite most of a large one
+MORE_PICKS = 16         # times as many in each further round
 MEETING = 16_384        # points that a tree holds at most, 8 MB, or somewhat more by chance
 SLOTS = 1 << 26         # bits that tell documents in pairs from most others, 8 MB
 
@@ -364,7 +365,7 @@ def _missing_links(pairs: DataFrame, united: DataFrame, docs: DataFrame) -> Data
         grown = components(found.select(F.col("x").alias("a"), F.col("y").alias("b")))
         rest = open_.join(tried.select("a", "b"), ["a", "b"], "left_anti")
         open_ = stored(_labelled(rest, grown, "x", "y"), "open-pairs")
-        picks *= PICKS
+        picks *= MORE_PICKS
     return links
 
 
