@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from opsframe.operators.emails import ORDER_LINE_LAYOUTS, _parse_line
+from opsframe.operators.emails import ORDER_LINE_LAYOUTS, _parse_line, near_duplicate_pairs
 from opsframe.operators.metrics import turnover
 from opsframe.session import work_path
 from opsframe.streaming.sinks import VersionedTable
@@ -30,6 +31,16 @@ def test_order_line_text_may_hold_any_character(spark):
     assert [tuple(r) for r in lines.select(sku, quantity).collect()] == [(12, 3)] * 2
 
 
+def test_email_sketches_are_not_broadcast(spark, capsys):
+    emails = spark.createDataFrame([(1, 7, "two boxes, please"), (2, 7, "two boxes,  please"), (3, 7, "two boxes, please!"), (4, 8, "two boxes, please")],
+                                   "email_id long, client_id long, body string")
+    pairs = near_duplicate_pairs(emails)
+    assert {(r.email_a, r.email_b) for r in pairs.collect()} == {(1, 2), (1, 3), (2, 3)}
+    pairs.explain("formatted")
+    sent = re.findall(r"\) BroadcastExchange\n(?:Input|Output).*", capsys.readouterr().out)
+    assert sent and not [line for line in sent if re.search(r"\b(sh|mh|sa|sb)#", line)]
+
+
 def test_upsert_keeps_its_rows_when_the_table_cannot_be_read(spark, scratch):
     maps = f"{scratch}/maps"
     with open(maps, "w") as f:
