@@ -12,6 +12,7 @@ Parts of a corpus can be trained on apart, from one start, and their models aver
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -19,7 +20,7 @@ WINDOW, STRIDE = 12, 10  # each window scores its last STRIDE symbols, a text's
 SIZE = 8
 END = 0
 TRAINED = ("query", "key", "distance", "alone")
-BATCH = 256
+BATCH = 1024
 RATE = 0.02
 
 
@@ -33,6 +34,11 @@ class Attention:
     near: np.ndarray       # symbols x symbols, share of each symbol within the window after
     usual: np.ndarray      # symbols, share in the corpus
 
+    @cached_property
+    def pull(self) -> np.ndarray:
+        """How much each symbol (row) looks at another, distance apart."""
+        return np.exp(np.clip(self.query @ self.key.T, -60, 60))
+
     def trained(self) -> np.ndarray:
         return np.concatenate([getattr(self, n).ravel() for n in TRAINED])
 
@@ -81,14 +87,13 @@ def shifted(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return before
 
 
-def near_pairs(symbols: np.ndarray, lengths: np.ndarray, n: int, share: float = 1.0, seed: int = 0) -> np.ndarray:
-    """How often each symbol (column) comes 2 to WINDOW places after another (row), in a share of the windows."""
-    at, inside, _ = text_windows(lengths)
-    some = np.random.default_rng(seed).random(len(at)) < share
-    x, y, real = shifted(symbols, lengths)[at[some]], symbols[at[some]], inside[some]
-    later, earlier = np.tril_indices(WINDOW, -1)
-    cells = x[:, earlier].astype(np.int64) * n + y[:, later]
-    return np.bincount(cells[real[:, later]], minlength=n * n).reshape(n, n)
+def near_pairs(symbols: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
+    """How often each symbol (column) comes 2 to WINDOW places after another (row) in the same text."""
+    before, text = shifted(symbols, lengths).astype(np.int64) * n, np.repeat(np.arange(len(lengths)), lengths)
+    cells = np.full((WINDOW - 1, len(symbols)), n * n)  # the last cell is for pairs across the end of a text
+    for lag in range(1, min(WINDOW, len(symbols))):
+        cells[lag - 1, lag:] = np.where(text[lag:] == text[:-lag], before[:-lag] + symbols[lag:], n * n)
+    return np.bincount(cells.ravel(), minlength=n * n + 1)[:-1].reshape(n, n)
 
 
 _LAG = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
@@ -117,14 +122,26 @@ def _forward(m: Attention, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np
     return a, offers, np.einsum("bij,bij->bi", a, offers)
 
 
-def next_log10(m: Attention, symbols: np.ndarray, lengths: np.ndarray, batch: int = BATCH) -> np.ndarray:
-    """log10 probability of each symbol given those before it in its text."""
-    before = shifted(symbols, lengths)
-    out = np.zeros(len(symbols), np.float32)
-    at, _, counts = text_windows(lengths)
-    for k in range(0, len(at), batch):
-        some, scored = at[k:k + batch], counts[k:k + batch]
-        out[some[scored]] = np.log10(_forward(m, before[some], symbols[some])[2][scored])
+def next_log10(m: Attention, symbols: np.ndarray, lengths: np.ndarray, batch: int = 1 << 14) -> np.ndarray:
+    """log10 probability of each symbol given those before it in its window."""
+    before, n = shifted(symbols, lengths).astype(np.int64), len(m.usual)
+    place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    # How many symbols each one's window offers: as many as lie before it there.
+    offers = np.where(place < WINDOW, place, (place - WINDOW) % STRIDE + WINDOW - STRIDE) + 1
+    by_distance, alone = np.exp(m.distance), np.exp(m.alone[0])
+    out = np.empty(len(symbols), np.float32)
+    for k in range(0, len(symbols), batch):
+        part = slice(k, k + batch)
+        last, next_, known = before[part] * n, symbols[part], offers[part]
+        total, p = np.full(len(next_), alone, np.float32), alone * m.usual[next_]
+        at = np.arange(len(next_))
+        for lag in range(WINDOW):
+            at = at[known[at] > lag]
+            earlier = before[at + (k - lag)]
+            weight = m.pull.take(last[at] + earlier) * by_distance[lag]
+            total[at] += weight
+            p[at] += weight * (m.near if lag else m.follows).take(earlier * n + next_[at])
+        out[part] = np.log10(p / total)
     return out
 
 

@@ -4,7 +4,7 @@ Half of each word's probability comes from its count, as in the plain unigram sc
 from its subwords, each of them predicted by causal self-attention over those before it.
 
 Everything is learnt from all training texts, in Spark.  Tasks count words and pairs of subwords, and
-Spark sums these.  Then each task trains the attention on a share of the windows of every text it holds,
+Spark sums these.  Then each task trains the attention on every window of every text it holds,
 all from one start, and the model is the mean of what they find.  No text leaves its task.
 
 Tasks get the words that are frequent enough to be worth it as a table of bounded size.  They send the others,
@@ -31,8 +31,6 @@ from opsframe.llm.text import Chunk, chunks, span_hashes, words
 
 # Words of at least this share of all training words are looked up in the tasks: at most a million are.
 FREQUENT_SHARE = 1e-6
-# Of the windows of every training text so many are trained on.
-TRAINED_SHARE = 1 / 8
 SYMBOLS = 2048  # 0: end of a text; then the most frequent subwords; last: any other
 OTHER = SYMBOLS - 1
 MAX_IDS = 1 << 16
@@ -93,15 +91,14 @@ class Symbols:
 
 
 def pair_counts(texts: DataFrame, symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
-    """How often each symbol follows another at once, and (in a share of the windows) a little later."""
+    """How often each symbol follows another at once, and a little later."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
         at_once, later = np.zeros((2, SYMBOLS, SYMBOLS), np.int64)
         for batch in batches:
-            for k, c in enumerate(chunks(batch.column(0))):
+            for c in chunks(batch.column(0)):
                 x, lengths = symbols.read(c)
                 at_once += np.bincount(attention.shifted(x, lengths).astype(np.int64) * SYMBOLS + x, minlength=SYMBOLS**2).reshape(SYMBOLS, -1)
-                later += attention.near_pairs(x, lengths, SYMBOLS, TRAINED_SHARE, part + k)
+                later += attention.near_pairs(x, lengths, SYMBOLS)
         cells = np.flatnonzero(at_once.ravel() + later.ravel())
         for k in range(0, len(cells), 1 << 16):
             some = cells[k:k + (1 << 16)]
@@ -115,14 +112,14 @@ def pair_counts(texts: DataFrame, symbols: Symbols) -> tuple[np.ndarray, np.ndar
 
 
 def train(texts: DataFrame, symbols: Symbols, start: attention.Attention) -> attention.Attention:
-    """Train on a share of the windows of every text, in the tasks that hold them, and average."""
+    """Train on every window of every text, in the tasks that hold them, and average."""
     sent = texts.sparkSession.sparkContext.broadcast(start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, rng = attention.Trainer(sent.value), np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             for c in chunks(batch.column(0)):
-                trainer.learn(*symbols.read(c), TRAINED_SHARE, rng)
+                trainer.learn(*symbols.read(c), 1.0, rng)
         yield pa.RecordBatch.from_arrays([pa.array([trainer.steps]), pa.array([trainer.total.tobytes()], pa.binary())], ["steps", "total"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -270,6 +270,20 @@ def test_attention_uses_the_past_only_and_scores_once():
     assert np.allclose(attention.next_log10(model, changed, n)[:20], scores[:20], atol=1e-5)
 
 
+def test_near_pairs_of_symbols_are_all_counted():
+    rng = np.random.default_rng(3)
+    lengths = np.array([1, 2, 40, 13])
+    x = rng.integers(1, 6, lengths.sum())
+    expected, start = np.zeros((6, 6), int), 0
+    for n in lengths:
+        text = [attention.END, *x[start:start + n]]
+        for later in range(len(text)):
+            for earlier in range(max(0, later - attention.WINDOW), later - 1):
+                expected[text[earlier], text[later]] += 1
+        start += n
+    assert (attention.near_pairs(x, lengths, 6) == expected).all()
+
+
 def test_unigram_scores(docs, none):
     docs = docs.dropDuplicates(["doc_id"])
     got = distinct(scoring.score_texts(docs, F.col("doc_id") % 4 != 2).collect(), "doc_id")
