@@ -6,14 +6,18 @@ ones.  The sequence is cut into blocks, and a pair of blocks is joined unless th
 boxes around them lie further apart than the limit.  A join goes on halving both
 intervals, skipping distant halves, down to small squares, where one matrix product
 gives all cosines.  Only counts and a spanning set of links leave a task.
+
+Blocks travel to their partners by sections of the sequence: a task joins all blocks of two sections,
+so a block is sent once for each section that holds a partner of it, however many blocks that has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,9 @@ MIN_COSINE = 0.9
 BLOCK = 2048   # vectors in a block
 LEAF = 512     # vectors on a side of a matrix product
 GRID_AXES = 6
+SECTIONS = 6                # at least, so that their pairs keep many tasks busy
+SECTION_NUMBERS = 1 << 23   # at most this many components are in a section: 64 MB
+OPEN_LINKS = 1 << 20        # a task reduces its links to a spanning set whenever it holds so many
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -58,6 +65,8 @@ def join_intervals(a: np.ndarray, b: np.ndarray, same: bool, min_cosine: float)
     Rows are unit vectors in grid order; with ``same``, ``b`` is ``a`` and each pair is given once.
     """
     reach = 2 - 2 * min_cosine + 1e-9
+    # Single precision is faster and tells where no pair comes close.
+    rough_a, rough_b, rough = a.astype(np.float32), b.astype(np.float32), min_cosine - 1e-6 * max(10, a.shape[1])
     found: list[tuple[np.ndarray, np.ndarray]] = []
 
     def join(i: int, j: int, k: int, m: int) -> None:
@@ -68,6 +77,8 @@ def join_intervals(a: np.ndarray, b: np.ndarray, same: bool, min_cosine: float)
         if gap @ gap > reach:
             return
         if max(j - i, m - k) <= LEAF:
+            if (rough_a[i:j] @ rough_b[k:m].T).max() < rough:
+                return
             p, q = np.nonzero(x @ y.T >= min_cosine)
             p, q = p + i, q + k
             keep = p < q if same else slice(None)
@@ -86,36 +97,84 @@ def join_intervals(a: np.ndarray, b: np.ndarray, same: bool, min_cosine: float)
 
 
 def _blocks(distinct: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
-    """Blocks of vectors in grid order: ``block``, ``ids``, ``copies``, ``data``, ``low``, ``high``."""
-    size = len(axes)
-
-    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of vectors in grid order: ``block``, ``ids``, ``copies``, ``data`` (as given), ``low``, ``high``."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = unit(_matrix(batch.column(2))) @ axes
-            cells = np.floor(x[:, :GRID_AXES] / width).astype(np.int32)
-            order = pa.array(cells.tolist(), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), order, pa.array([row.tobytes() for row in x])], ["id", "copies", "cells", "data"])
-
-    placed = stored(distinct.select("id", "copies", "vector").mapInArrow(
-        turn, "id bigint, copies bigint, cells array<int>, data binary"), "vectors-turned")
-    placed = stored(placed.repartitionByRange("cells", "id").sortWithinPartitions("cells", "id").withColumn(
-        "at", F.monotonically_increasing_id()), "vectors-sorted")
-    part = F.shiftright("at", 33)
-    counts = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
-    before = counts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))  # a row per partition
-    numbered = placed.withColumn("part", part).join(before, "part").withColumn(
-        "block", F.floor((F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)) / BLOCK))
+            cells = np.floor(unit(_matrix(batch.column(2))) @ axes[:, :GRID_AXES] / width).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells.tolist(), pa.list_(pa.int32()))], ["id", "copies", "vector", "cells"])
 
-    def gather(table: pa.Table) -> pa.Table:
-        table = table.sort_by("at")
-        x = np.frombuffer(b"".join(table["data"].to_pylist()), np.float64).reshape(-1, size)
-        return pa.table({
-            "block": table["block"][:1], "ids": [table["id"].to_pylist()], "copies": [table["copies"].to_pylist()],
-            "data": [x.tobytes()], "low": [x.min(0).tolist()], "high": [x.max(0).tolist()]})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = TaskContext.get().partitionId() << 32, []
 
-    return numbered.select("block", "at", "id", "copies", "data").groupBy("block").applyInArrow(
-        gather, "block bigint, ids array<bigint>, copies array<bigint>, data binary, low array<double>, high array<double>")
+        def packed(rows: pa.Table) -> pa.RecordBatch:
+            vectors = rows["vector"].combine_chunks()
+            x = unit(_matrix(vectors)) @ axes
+            values = [block, rows["id"].to_pylist(), rows["copies"].to_pylist(), vectors.flatten().to_numpy().tobytes(), x.min(0).tolist(), x.max(0).tolist()]
+            return pa.RecordBatch.from_arrays([pa.array([v]) for v in values], ["block", "ids", "copies", "data", "low", "high"])
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= BLOCK:
+                rows = pa.Table.from_batches(held)
+                while len(rows) >= BLOCK:
+                    yield packed(rows[:BLOCK])
+                    block, rows = block + 1, rows[BLOCK:]
+                held = rows.to_batches()
+        if sum(map(len, held)):
+            yield packed(pa.Table.from_batches(held))
+
+    vector = dict(distinct.dtypes)["vector"]
+    placed = distinct.select("id", "copies", "vector").mapInArrow(place, f"id bigint, copies bigint, vector {vector}, cells array<int>")
+    return placed.repartitionByRange("cells", "id").sortWithinPartitions("cells", "id").select("id", "copies", "vector").mapInArrow(
+        pack, "block bigint, ids array<bigint>, copies array<bigint>, data binary, low array<double>, high array<double>")
+
+
+def _meetings(blocks: DataFrame, width: float) -> DataFrame:
+    """Pairs ``i``, ``j`` of sections to join, with each ``block`` of theirs that may be near one of the other's.
+
+    ``blocks`` has the columns ``block``, ``section``, ``low`` and ``high``.
+    """
+    # Blocks whose boxes share or touch a cell of the first axis may be near.
+    cell = [F.floor(F.col(c)[0] / width).cast("int") for c in ("low", "high")]
+    boxes = blocks.select("block", "section", "low", "high", F.explode(F.sequence(cell[0] - 1, cell[1] + 1)).alias("cell"))
+    x, y = boxes.alias("x"), boxes.alias("y")
+    gap = F.zip_with(F.zip_with("x.low", "y.high", lambda p, q: p - q), F.zip_with("y.low", "x.high", lambda p, q: p - q),
+                     lambda p, q: F.greatest(p, q, F.lit(0.0)))
+    near = F.aggregate(gap, F.lit(0.0), lambda s, g: s + g * g) <= width * width + 1e-9
+    pairs = x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.block") <= F.col("y.block"))).filter(near)
+    sides = F.explode(F.array(*[F.struct(F.col(f"{t}.section").alias("section"), F.col(f"{t}.block").alias("block")) for t in "xy"]))
+    return pairs.select(F.col("x.section").alias("i"), F.col("y.section").alias("j"), sides.alias("side")).select("i", "j", "side.*").distinct()
+
+
+def _join_sections(axes: np.ndarray, number: type, min_cosine: float) -> Callable[[pa.Table], pa.Table]:
+    """Joins the blocks of two sections, or of one: ``id``, ``root`` (a linked id, or its own) and ``links``."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        ids, copies = (table[c].combine_chunks().flatten().to_numpy() for c in ("ids", "copies"))
+        blocks = [unit(np.frombuffer(d.as_buffer(), number).reshape(-1, len(axes)).astype(np.float64)) @ axes for d in table["data"]]
+        start = np.cumsum([0, *map(len, blocks)])
+        section, alone = table["section"].to_numpy(), table["i"][0].as_py() == table["j"][0].as_py()
+        links, root, ends = np.zeros(len(ids)), np.arange(len(ids)), []
+        for x, a in enumerate(blocks):
+            for y in range(x, len(blocks)):
+                if alone or section[x] != section[y]:
+                    p, q = join_intervals(a, blocks[y], x == y, min_cosine)
+                    if len(p):
+                        p, q = p + start[x], q + start[y]
+                        links += np.bincount(p, copies[q], len(ids)) + np.bincount(q, copies[p], len(ids))
+                        ends.append((p, q))
+                        if sum(len(e) for e, _ in ends) > OPEN_LINKS:
+                            root, ends = _united(root, ends), []
+        root, some = _united(root, ends), np.flatnonzero(links)
+        # Roots are the first items of their groups here, whichever ids these have.
+        return pa.table({"id": ids[some], "root": ids[root[some]], "links": links[some].astype(np.int64)})
+    return run
+
+
+def _united(root: np.ndarray, ends: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest index reachable from each item by these links and those to its ``root``."""
+    p, q = (np.concatenate(x) for x in zip((np.arange(len(root)), root), *ends))
+    return local_roots(p, q, len(root))
 
 
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -129,50 +188,33 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     """
     v = F.transform(F.col(vector_col), lambda x: x.cast("double"))
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = vectors.select(F.col(id_col).alias("id"), F.when(F.col(id_col).isNotNull() & sound, v).alias("vector"))
-    rows = stored(rows.withColumn("h1", F.xxhash64("vector")).withColumn("h2", F.xxhash64(F.lit(1), "vector")), "vectors")
-    good = rows.filter("vector is not null")
+    single = dict(vectors.dtypes)[vector_col] == "array<float>"
+    given = vectors.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).isNotNull() & sound, F.lit(False)).alias("valid"),
+                           F.xxhash64(v).alias("h1"), F.xxhash64(F.lit(1), v).alias("h2"), (F.col(vector_col) if single else v).alias("vector"))
+    # Only ids and digests are stored here; the vectors themselves are read again where they are needed.
+    rows, good = stored(given.drop("vector"), "vector-digests"), given.filter("valid")
     first = good.select(F.size("vector")).first()
     if first is None:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
-    classes = stored(good.groupBy("h1", "h2").agg(F.min("id").alias("least"), F.count("*").alias("copies")), "vector-classes")
-    distinct = good.dropDuplicates(["h1", "h2"]).join(classes, ["h1", "h2"]).select(F.col("least").alias("id"), "copies", "vector")
+    least = [F.min("id").alias("least"), F.count("*").alias("copies")]
+    classes = stored(rows.filter("valid").groupBy("h1", "h2").agg(*least), "vector-classes")
+    distinct = good.groupBy("h1", "h2").agg(*least, F.first("vector").alias("vector")).withColumnRenamed("least", "id")
 
     axes, size = principal_axes(good, first[0]), first[0]
     width = float(np.sqrt(2 - 2 * min_cosine))
     blocks = stored(_blocks(distinct, axes, width), "vector-blocks")
+    total = blocks.count()
+    length = max(1, min(-(-total // SECTIONS), SECTION_NUMBERS // (BLOCK * size)))
+    part = F.shiftright("block", 32)
+    counts = blocks.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
+    before = counts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))  # a row per partition
+    numbered = blocks.select("block", "low", "high", part.alias("part")).join(before, "part").withColumn(
+        "section", F.floor((F.col("before") + F.col("block").bitwiseAND((1 << 32) - 1)) / length))
 
-    # Blocks whose boxes share or touch a cell of the first axis may be near.
-    cell = [F.floor(F.col(c)[0] / width).cast("int") for c in ("low", "high")]
-    boxes = blocks.select("block", "low", "high", F.explode(F.sequence(cell[0] - 1, cell[1] + 1)).alias("cell"))
-    x, y = boxes.alias("x"), boxes.alias("y")
-    gap = F.zip_with(F.zip_with("x.low", "y.high", lambda p, q: p - q), F.zip_with("y.low", "x.high", lambda p, q: p - q),
-                     lambda p, q: F.greatest(p, q, F.lit(0.0)))
-    near = F.aggregate(gap, F.lit(0.0), lambda s, g: s + g * g) <= width * width + 1e-9
-    pairs = x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.block") <= F.col("y.block"))).filter(near).select(
-        F.col("x.block").alias("i"), F.col("y.block").alias("j")).distinct()
-    left = blocks.select(F.col("block").alias("i"), F.col("ids").alias("ids_i"), F.col("copies").alias("copies_i"), F.col("data").alias("data_i"))
-    right = blocks.select(F.col("block").alias("j"), F.col("ids").alias("ids_j"), F.col("copies").alias("copies_j"), F.col("data").alias("data_j"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                i, j, ids_i, copies_i, data_i, ids_j, copies_j, data_j = (c[row] for c in batch.columns)
-                same = i.as_py() == j.as_py()
-                a, b = (np.frombuffer(d.as_buffer(), np.float64).reshape(-1, size) for d in (data_i, data_j))
-                p, q = join_intervals(a, b, same, min_cosine)
-                ids = np.concatenate([x.values.to_numpy() for x in ((ids_i,) if same else (ids_i, ids_j))])
-                n = np.concatenate([x.values.to_numpy() for x in ((copies_i,) if same else (copies_i, copies_j))])
-                q = q if same else q + len(a)
-                links = np.bincount(p, n[q], len(ids)) + np.bincount(q, n[p], len(ids))
-                some = np.flatnonzero(links)
-                # Roots are the first items of their groups here, whichever ids these have.
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[some]), pa.array(ids[local_roots(p, q, len(ids))[some]]), pa.array(links[some].astype(np.int64))],
-                    ["id", "root", "links"])
-
-    compared = pairs.join(left, "i").join(right, "j").select("i", "j", "ids_i", "copies_i", "data_i", "ids_j", "copies_j", "data_j")
-    found = stored(compared.mapInArrow(compare, "id bigint, root bigint, links bigint"), "vector-links")
+    sent = _meetings(numbered, width)
+    met = sent.join(blocks.select("block", "ids", "copies", "data"), "block").groupBy("i", "j")
+    found = stored(met.applyInArrow(_join_sections(axes, np.float32 if single else np.float64, min_cosine),
+                                    "id bigint, root bigint, links bigint"), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     known = stored(classes.join(links, classes["least"] == links["id"], "left").drop("id").join(
@@ -180,7 +222,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         "h1", "h2", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component_id", "least").alias("component_id")), "vector-groups")
     known = known.withColumn("valid", F.lit(True))
-    return rows.withColumn("valid", F.isnotnull("vector")).join(known, ["h1", "h2", "valid"], "left").select(
+    return rows.join(known, ["h1", "h2", "valid"], "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"))
 
