@@ -6,8 +6,9 @@ vector is indexed.  How many cells a question visits follows from a measurement:
 exact answers to about ``MEASURED`` of the indexed vectors show how far down the list of
 cells their neighbours lie.
 
-Within a cell, vectors and questions travel in packed blocks, so a cell that
-holds much of the corpus spreads over many tasks.  Of equal vectors only as many take part
+Cells that lie close together form sections, and a question is sent once to each section that
+it visits a cell of, however many these are.  A cell that holds much of the corpus
+spreads over several sections.  Of equal vectors only as many take part
 in a search as one answer can name, and equal questions are answered once.
 
 Vectors that are NULL, empty, of zero norm or not finite throughout are left out, and
@@ -21,6 +22,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +33,11 @@ from opsframe.session import work_path
 SAMPLE = 100_000      # vectors that the centres are fitted to
 MEASURED = 256        # vectors whose exact neighbours set the number of visited cells
 RECALL = 0.97         # share of these neighbours that lie in visited cells
-BLOCK = 1024          # vectors of one cell that travel together
+SECTIONS = 6          # at least, and as many parts of the questions, so that their pairs keep many tasks busy
+SECTION_NUMBERS = 1 << 22  # components in a section or part, about: 32 MB
+BLOCK = 512           # vectors of a section that are compared at once
+ROWS = 1024           # with so many questions
+PAIRS = 1 << 16       # of which so many are computed exactly at once
 FITTING_STEPS = 10
 
 Centres = dict[int, np.ndarray]
@@ -70,21 +77,27 @@ def _nearest_cells(centres: Centres, vector: np.ndarray) -> np.ndarray:
     return np.argsort(-(centres[len(vector)] @ _unit(vector[None])[0]), kind="stable")
 
 
-def _with_cells(vectors: DataFrame, centres: Centres, visits: int, sizes: dict[int, np.ndarray] | None = None, k: int = 0) -> DataFrame:
-    """One row for each of the ``visits`` nearest cells of each vector.
+def _by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length in a list column, the rows that have it, and their unit vectors."""
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    for dim in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == dim)
+        yield dim, rows, _unit(vectors.take(pa.array(rows)).flatten().to_numpy().reshape(-1, dim))
 
-    With the ``sizes`` of the cells, as many more as it takes to meet ``k`` vectors.
-    """
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, sizes or {}))
 
-    @F.udf("array<int>", useArrow=True)
-    def cells(vec):
-        centres, sizes = shared.value
-        near = _nearest_cells(centres, np.asarray(vec, np.float64))
-        enough = np.searchsorted(np.cumsum(sizes[len(vec)][near]), k) + 1 if len(vec) in sizes else 1
-        return near[:max(visits, enough)].tolist()
+def _with_cell(vectors: DataFrame, centres: Centres) -> DataFrame:
+    """Adds the nearest ``cell`` of each vector in ``vec``, the last column."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell = np.zeros(len(batch), np.int32)
+            for dim, rows, unit in _by_length(batch.column(batch.num_columns - 1)):
+                if dim in shared.value:
+                    cell[rows] = (unit @ shared.value[dim].T).argmax(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell)], [*batch.schema.names, "cell"])
 
-    return vectors.withColumn("cell", F.explode(cells("vec")))
+    return vectors.mapInArrow(run, ", ".join(f"{c} {t}" for c, t in vectors.dtypes) + ", cell int")
 
 
 def _usable(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -105,18 +118,18 @@ def build_index(corpus: DataFrame, path: str, id_col: str = "vec_id", vec_col: s
         share = min(1.0, rows / max(total, 1))
         return df.filter(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(2 * rows)
 
-    sample: dict[int, list] = {}
-    for vec in some(usable, SAMPLE, 1).select("vec").toArrow()["vec"].to_pylist():
-        sample.setdefault(len(vec), []).append(vec)
+    sample: dict[int, np.ndarray] = {}
+    for dim, _, vectors in _by_length(some(usable, SAMPLE, 1).select("vec").toArrow()["vec"].combine_chunks()):
+        sample[dim] = vectors
     centres = {}
     for dim, vectors in sample.items():
         share = len(vectors) / sum(map(len, sample.values()))
         cells = int(min(np.sqrt(total * share), len(vectors) / 8))
         if cells > 1:
-            centres[dim] = _fit_centres(_unit(np.asarray(vectors, np.float64)), cells)
+            centres[dim] = _fit_centres(vectors, cells)
     rows = [(dim, cell, centre.tolist()) for dim, all_ in centres.items() for cell, centre in enumerate(all_)]
     spark.createDataFrame(rows, "dim int, cell int, centre array<double>").write.parquet(f"{path}/centres")
-    _with_cells(usable, centres, 1).repartition("dim", "cell", F.pmod("id", F.lit(16))).sortWithinPartitions("dim", "cell") \
+    _with_cell(usable, centres).repartition("dim", "cell", F.pmod("id", F.lit(16))).sortWithinPartitions("dim", "cell") \
         .write.parquet(f"{path}/passages")
     passages = spark.read.parquet(f"{path}/passages")
 
@@ -140,39 +153,89 @@ def open_index(spark: SparkSession, path: str) -> VectorIndex:
     return VectorIndex(spark.read.parquet(f"{path}/passages"), {d: np.asarray(c) for d, c in centres.items()}, visits)
 
 
-def _blocks(vectors: DataFrame, name: str) -> DataFrame:
-    """Vectors of a cell packed into rows of at most ``BLOCK``."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dim, cell, ids = (batch.column(c).to_numpy() for c in range(3))
-            new = np.flatnonzero((dim[1:] != dim[:-1]) | (cell[1:] != cell[:-1])) + 1
-            for a, b in zip([0, *new], [*new, len(dim)]):
-                for lo in range(a, b, BLOCK):
-                    part = slice(lo, min(lo + BLOCK, b))
-                    values = batch.column(3).slice(lo, part.stop - lo).flatten().to_numpy()
-                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (int(dim[a]), int(cell[a]), ids[part].tobytes(), values.tobytes())],
-                                                     ["dim", "cell", f"{name}_ids", f"{name}_vecs"])
+def _sections(centres: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last section of each cell; sections are about equally large, and made of cells that lie close together."""
+    count = max(SECTIONS, -(-int(sizes.sum()) * centres.shape[1] // SECTION_NUMBERS))
+    around = _fit_centres(centres, min(count, len(centres)))
+    order = np.argsort((centres @ around.T).argmax(1), kind="stable")
+    end = np.cumsum(sizes[order])
+    first, last = np.zeros((2, len(sizes)), np.int64)
+    first[order] = (end - sizes[order]) * count // max(end[-1], 1)
+    last[order] = np.maximum(end - 1, 0) * count // max(end[-1], 1)
+    return np.minimum(first, count - 1), np.maximum(last, np.minimum(first, count - 1))
+
+
+def _best_of_section(k: int, shared: Broadcast) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The ``k`` most similar vectors of a section for each question that visits it."""
+    def run(asked: pa.Table, held: pa.Table) -> pa.Table:
+        out = [pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "similarity": pa.array([], pa.float64())})]
+        if not len(asked) or not len(held):
+            return out[0]
+        held = held.sort_by("cell")
+        q_ids, reach, c_ids, cell = (t[c].to_numpy() for t, c in ((asked, "id"), (asked, "reach"), (held, "id"), (held, "cell")))
+        (dim, _, q), (_, _, c) = (next(_by_length(t["vec"].combine_chunks())) for t in (asked, held))
+        rough_q, rough_c = q.astype(np.float32), c.astype(np.float32)
+        slack = 3e-7 * (dim + 4)  # more than single precision can be wrong by
+        around = shared.value[0].get(dim)
+        for a in range(0, len(q), ROWS):
+            x, least = q[a:a + ROWS], np.full(len(q[a:a + ROWS]), -2.0)
+            i, j, exact = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+            found, waiting = [], 0
+            for lo in range(0, len(c), BLOCK):
+                who = np.arange(len(x))
+                if around is not None:
+                    who = np.flatnonzero((x @ around[np.unique(cell[lo:lo + BLOCK])].T).max(1) >= reach[a:a + ROWS] - 1e-9)
+                near = rough_q[a + who] @ rough_c[lo:lo + BLOCK].T
+                floor = least[who]
+                new = np.flatnonzero(floor == -2)
+                if len(new) and near.shape[1] > k:
+                    floor[new] = np.partition(near[new], -k, axis=1)[:, -k]
+                p, r = np.divmod(np.flatnonzero(near >= (floor - slack).astype(np.float32)[:, None]), near.shape[1])
+                found.append((who[p], r + lo))
+                least[who], waiting = floor, waiting + len(p)
+                if waiting < 8 * len(x) and lo + BLOCK < len(c):
+                    continue
+                p, r = (np.concatenate(e) for e in zip(*found))
+                found, waiting = [], 0
+                cosines = [np.einsum("ij,ij->i", x[p[n:n + PAIRS]], c[r[n:n + PAIRS]]) for n in range(0, len(p), PAIRS)]
+                i, j, exact = np.concatenate([i, p]), np.concatenate([j, r]), np.concatenate([exact, *cosines])
+                order = np.lexsort([c_ids[j], -exact, i])
+                i, j, exact = i[order], j[order], exact[order]
+                place = np.arange(len(i)) - np.searchsorted(i, i)
+                least[i[place == k - 1]] = exact[place == k - 1]
+                i, j, exact = i[place < k], j[place < k], exact[place < k]
+            out.append(pa.table({"query_id": q_ids[a + i], "vec_id": c_ids[j], "similarity": exact}))
+        return pa.concat_tables(out)
+    return run
 
-    cells = vectors.repartition("dim", "cell", F.pmod("id", F.lit(16))).sortWithinPartitions("dim", "cell")
-    return cells.select("dim", "cell", "id", "vec").mapInArrow(pack, f"dim long, cell long, {name}_ids binary, {name}_vecs binary")
 
+def _asked(questions: DataFrame, visits: int, k: int, shared: Broadcast) -> DataFrame:
+    """A row for each section that a question visits; ``reach`` is the cosine of the farthest centre visited.
 
-def _best_of_blocks(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``shared`` holds the centres of the index, the sizes of its cells and their sections.
+    """
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, sizes, sections = shared.value
         for batch in batches:
-            for row in batch.to_pylist():
-                q_ids, c_ids = (np.frombuffer(row[x], np.int64) for x in ("q_ids", "c_ids"))
-                q, c = (_unit(np.frombuffer(row[x], np.float64).reshape(-1, row["dim"])) for x in ("q_vecs", "c_vecs"))
-                near = q @ c.T
-                least = np.partition(near, -k, axis=1)[:, -k] if len(c) > k else np.full(len(q), -2.0)
-                # Products of matrices may round equal pairs differently: ties stay in, and each pair is computed by itself.
-                i, j = np.nonzero(near >= least[:, None] - 1e-9)
-                exact = np.einsum("ij,ij->i", q[i], c[j])
-                order = np.lexsort([c_ids[j], -exact, i])
-                i, j, exact = i[order], j[order], exact[order]
-                keep = np.arange(len(i)) - np.searchsorted(i, i) < k
-                yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (q_ids[i], c_ids[j], exact)], ["query_id", "vec_id", "similarity"])
-    return run
+            for dim, rows, unit in _by_length(batch.column(1)):
+                who, section, reach = np.arange(len(rows)), np.zeros(len(rows), np.int64), np.zeros(len(rows))
+                if dim in centres:
+                    cosines = unit @ centres[dim].T
+                    order = np.argsort(-cosines, axis=1, kind="stable")
+                    # As many more cells as it takes to meet k vectors.
+                    enough = (np.cumsum(sizes[dim][order], axis=1) < k).sum(1) + 1
+                    last = np.minimum(np.maximum(visits, enough), len(centres[dim])) - 1
+                    reach = cosines[who, order[who, last]]
+                    first, end = sections[dim]
+                    seen = cosines >= reach[:, None]
+                    visited = np.stack([(seen & (first <= s) & (s <= end)).any(1) for s in range(end.max() + 1)], axis=1)
+                    who, section = np.nonzero(visited)
+                    reach = reach[who]
+                some = batch.take(pa.array(rows[who]))
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(np.full(len(who), dim, np.int32)), pa.array(section), pa.array(reach), some.column(1)],
+                                                 ["id", "dim", "section", "reach", "vec"])
+
+    return questions.select("id", "vec").mapInArrow(visit, "id bigint, dim int, section bigint, reach double, vec array<double>")
 
 
 def nearest(index: VectorIndex, questions: DataFrame, k: int = 5) -> DataFrame:
@@ -180,15 +243,26 @@ def nearest(index: VectorIndex, questions: DataFrame, k: int = 5) -> DataFrame:
 
     ``found`` is an array of (similarity, vec_id), best first, ties by smaller id.
     """
+    spark = questions.sparkSession
     copies = Window.partitionBy("k1", "k2").orderBy("id")
     corpus = index.passages.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k)
     sizes = {dim: np.zeros(len(c), np.int64) for dim, c in index.centres.items()}
     for row in corpus.groupBy("dim", "cell").count().collect():  # no more rows than centres and vector lengths
         if row.dim in sizes:
             sizes[row.dim][row.cell] = row["count"]
-    asked = _with_cells(questions.select("id", F.size("vec").alias("dim"), "vec"), index.centres, index.visits, sizes, k)
-    met = _blocks(asked, "q").join(_blocks(corpus, "c"), ["dim", "cell"])
-    best = met.mapInArrow(_best_of_blocks(k), "query_id long, vec_id long, similarity double")
+    sections = {dim: _sections(c, sizes[dim]) for dim, c in index.centres.items()}
+    shared = spark.sparkContext.broadcast((index.centres, sizes, sections))
+    numbers = questions.agg(F.sum(F.size("vec"))).first()[0] or 0
+    parts = max(SECTIONS, -(-numbers // SECTION_NUMBERS))
+    asked = _asked(questions, index.visits, k, shared).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    spans = [(dim, cell, int(a), int(b)) for dim, (first, last) in sections.items() for cell, (a, b) in enumerate(zip(first, last))]
+    spans = spark.createDataFrame(spans, "dim int, cell int, first bigint, last bigint")
+    section = F.coalesce(F.col("first") + F.pmod(F.xxhash64("id"), F.col("last") - F.col("first") + 1), F.lit(0))
+    held = corpus.join(F.broadcast(spans), ["dim", "cell"], "left").select(
+        "id", "dim", section.alias("section"), "cell", "vec", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"))
+    keys = ["dim", "section", "part"]
+    best = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(
+        _best_of_section(k, shared), "query_id bigint, vec_id bigint, similarity double")
     order = Window.partitionBy("query_id").orderBy(F.desc("similarity"), "vec_id")
     best = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     found = F.array_sort(F.collect_list(F.struct("rank", "similarity", "vec_id")))

@@ -64,6 +64,18 @@ def test_copies_lengths_and_unusable_vectors(spark, scratch):
     _check(V.related_vectors(replace(index, visits=1)).collect(), rows, 0)
 
 
+def test_a_question_is_sent_once_to_a_section_however_many_cells_it_visits(spark, scratch, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=16).tolist()) for i in range(900)]
+    index = V.build_index(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), f"{scratch}/index")
+    cells = len(index.centres[16])
+    assert cells > 2 * V.SECTIONS
+    sent, asked = [], V._asked
+    monkeypatch.setattr(V, "_asked", lambda *a: sent.append(asked(*a)) or sent[-1])
+    _check(V.related_vectors(replace(index, visits=cells)).collect(), rows, 1)
+    assert sent[0].count() == V.SECTIONS * len(rows)
+
+
 def test_empty_table(spark, scratch):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert V.related_passages(spark, none, f"{scratch}/index").count() == 0
