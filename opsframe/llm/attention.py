@@ -11,8 +11,8 @@ Parts of a corpus can be trained on apart, from one start, and their models aver
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
@@ -22,6 +22,7 @@ END = 0
 TRAINED = ("query", "key", "distance", "alone")
 BATCH = 1024
 RATE = 0.02
+TINY = 1e-30  # keeps what fades away from becoming so small that computing with it is slow
 
 
 @dataclass
@@ -34,18 +35,14 @@ class Attention:
     near: np.ndarray       # symbols x symbols, share of each symbol within the window after
     usual: np.ndarray      # symbols, share in the corpus
 
-    @cached_property
-    def pull(self) -> np.ndarray:
-        """How much each symbol (row) looks at another, distance apart."""
-        return np.exp(np.clip(self.query @ self.key.T, -60, 60))
-
     def trained(self) -> np.ndarray:
         return np.concatenate([getattr(self, n).ravel() for n in TRAINED])
 
     def with_trained(self, values: np.ndarray) -> Attention:
+        """This model with other trained tables; they are views of ``values`` if these are float32."""
         parts, at = {n: getattr(self, n) for n in TRAINED}, 0
         for n, old in parts.items():
-            parts[n] = values[at:at + old.size].reshape(old.shape).astype(np.float32)
+            parts[n] = values[at:at + old.size].reshape(old.shape).astype(np.float32, copy=False)
             at += old.size
         return Attention(**parts, follows=self.follows, near=self.near, usual=self.usual)
 
@@ -87,94 +84,101 @@ def shifted(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return before
 
 
-def near_pairs(symbols: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
-    """How often each symbol (column) comes 2 to WINDOW places after another (row) in the same text."""
+def near_pairs(symbols: np.ndarray, lengths: np.ndarray, n: int, out: np.ndarray | None = None) -> np.ndarray:
+    """How often each symbol (column) comes 2 to WINDOW places after another (row) in the same text.
+
+    The counts are added to ``out``, if given.
+    """
+    out = np.zeros((n, n), np.int64) if out is None else out
     before, text = shifted(symbols, lengths).astype(np.int64) * n, np.repeat(np.arange(len(lengths)), lengths)
-    cells = np.full((WINDOW - 1, len(symbols)), n * n)  # the last cell is for pairs across the end of a text
     for lag in range(1, min(WINDOW, len(symbols))):
-        cells[lag - 1, lag:] = np.where(text[lag:] == text[:-lag], before[:-lag] + symbols[lag:], n * n)
-    return np.bincount(cells.ravel(), minlength=n * n + 1)[:-1].reshape(n, n)
+        np.add.at(out.reshape(-1), before[:-lag] + symbols[lag:], (text[lag:] == text[:-lag]).astype(np.int64))
+    return out
 
 
-_LAG = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
-_PAST = np.where(_LAG >= 0, 0, -1e9).astype(np.float32)
-_PLACE = np.arange(WINDOW)
+def _columns(table: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The rows of ``table`` for symbols ``x``, with their numbers along the first axis."""
+    return np.stack([column.take(x, mode="clip") for column in np.ascontiguousarray(table.T)])
 
 
-def _forward(m: Attention, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weight of each offer, and its probability for what came; the probability of what came.
+def _offers(m: Attention, query: np.ndarray, key: np.ndarray, x: np.ndarray, y: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each place of the windows in turn, the weight of every offer and its probability for what came.
 
-    ``x`` holds windows of symbols and ``y`` the next ones.  Places after a text's end need no mask:
-    no earlier place looks at them.
+    ``x`` holds symbols and ``y`` the next ones, a column for each window.  A place has an offer from itself and
+    each one before it, in their order, and last that of the whole corpus.  Places after a text's end need
+    no mask: no earlier place looks at them.
     """
-    a = np.empty((*x.shape, WINDOW + 1), np.float32)
-    np.matmul(m.query[x], m.key[x].transpose(0, 2, 1), out=a[..., :-1])
-    a[..., :-1] += m.distance[np.abs(_LAG)] + _PAST
-    a[..., -1] = m.alone
-    a -= a.max(2, keepdims=True)
-    np.exp(a, out=a)
-    a /= a.sum(2, keepdims=True)
-    n = len(m.usual)
-    offers = np.empty_like(a)
-    np.take(m.near, x[:, None, :] * n + y[:, :, None], out=offers[..., :-1], mode="clip")
-    offers[:, _PLACE, _PLACE] = m.follows.take(x * n + y)
-    offers[..., -1] = m.usual[y]
-    return a, offers, np.einsum("bij,bij->bi", a, offers)
-
-
-def next_log10(m: Attention, symbols: np.ndarray, lengths: np.ndarray, batch: int = 1 << 14) -> np.ndarray:
+    rows = x * len(m.usual)
+    for i in range(len(x)):
+        weight, offer = np.empty((2, i + 2, x.shape[1]), np.float32)
+        np.einsum("dw,djw->jw", query[:, i], key[:, :i + 1], out=weight[:-1])
+        weight[:-1] += m.distance[i::-1, None]
+        weight[-1] = m.alone
+        weight -= weight.max(0)
+        np.exp(weight, out=weight)
+        cells = rows[:i + 1] + y[i]
+        np.take(m.near, cells[:i], out=offer[:i], mode="clip")
+        np.take(m.follows, cells[i], out=offer[i], mode="clip")
+        np.take(m.usual, y[i], out=offer[-1], mode="clip")
+        yield weight, offer
+
+
+def next_log10(m: Attention, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """log10 probability of each symbol given those before it in its window."""
-    before, n = shifted(symbols, lengths).astype(np.int64), len(m.usual)
-    place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    # How many symbols each one's window offers: as many as lie before it there.
-    offers = np.where(place < WINDOW, place, (place - WINDOW) % STRIDE + WINDOW - STRIDE) + 1
-    by_distance, alone = np.exp(m.distance), np.exp(m.alone[0])
-    out = np.empty(len(symbols), np.float32)
-    for k in range(0, len(symbols), batch):
-        part = slice(k, k + batch)
-        last, next_, known = before[part] * n, symbols[part], offers[part]
-        total, p = np.full(len(next_), alone, np.float32), alone * m.usual[next_]
-        at = np.arange(len(next_))
-        for lag in range(WINDOW):
-            at = at[known[at] > lag]
-            earlier = before[at + (k - lag)]
-            weight = m.pull.take(last[at] + earlier) * by_distance[lag]
-            total[at] += weight
-            p[at] += weight * (m.near if lag else m.follows).take(earlier * n + next_[at])
-        out[part] = np.log10(p / total)
-    return out
+    at, _, counts = text_windows(lengths)
+    symbols = symbols.astype(np.int64)
+    before, out = shifted(symbols, lengths), np.empty(len(symbols), np.float32)
+    for k in range(0, len(at), 2 * BATCH):
+        places, scored = np.ascontiguousarray(at[k:k + 2 * BATCH].T), counts[k:k + 2 * BATCH].T
+        x, y = before[places], symbols[places]
+        for i, (weight, offer) in enumerate(_offers(m, _columns(m.query, x), _columns(m.key, x), x, y)):
+            p = np.einsum("jw,jw->w", weight, offer) / weight.sum(0)
+            out[places[i][scored[i]]] = p[scored[i]]
+    return np.log(out) / np.float32(np.log(10))
 
 
 class Trainer:
     """Fits a model by Adam to batches of windows, and keeps the mean of all its steps."""
 
     def __init__(self, start: Attention):
-        self.model = start.with_trained(start.trained())
-        self.steps, self.total = 0, np.zeros(len(start.trained()))
-        self.mean, self.spread = ({n: np.zeros_like(getattr(start, n)) for n in TRAINED} for _ in range(2))
+        self.values, self.slope = start.trained(), np.zeros_like(start.trained())
+        self.model, self.slopes = start.with_trained(self.values), start.with_trained(self.slope)
+        self.steps, self.total = 0, np.zeros(len(self.values))
+        self.mean, self.spread = np.zeros((2, len(self.values)), np.float32)
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray, share: float, rng: np.random.Generator) -> None:
         """One pass over a share of the windows of some texts, each ending in ``END``."""
         at, inside, _ = text_windows(lengths)
+        symbols = symbols.astype(np.int64)
         before = shifted(symbols, lengths)
         chosen = rng.permutation(np.flatnonzero(rng.random(len(at)) < share))
         for k in range(0, len(chosen), BATCH):
             some = chosen[k:k + BATCH]
-            self._step(before[at[some]], symbols[at[some]], inside[some])
+            places = np.ascontiguousarray(at[some].T)
+            self._step(before[places], symbols[places], inside[some].T)
 
     def _step(self, x: np.ndarray, y: np.ndarray, real: np.ndarray) -> None:
         m = self.model
-        a, offers, p = _forward(m, x, y)
-        d = a * (1 - offers / p[..., None]) * (real[..., None] / np.float32(real.sum()))
-        by_place = d[..., :-1]
-        slopes = {"alone": d[..., -1].sum(keepdims=True).ravel(),
-                  "distance": np.bincount(np.abs(_LAG).ravel(), by_place.sum(0).ravel(), WINDOW)}
-        for name, slope in (("query", by_place @ m.key[x]), ("key", by_place.transpose(0, 2, 1) @ m.query[x])):
-            slopes[name] = np.stack([np.bincount(x.ravel(), s, len(m.usual)) for s in slope.reshape(-1, SIZE).T], axis=1)
+        query, key = _columns(m.query, x), _columns(m.key, x)
+        by_query, by_key = np.empty_like(query), np.empty_like(key)
+        slope = np.zeros((WINDOW, *x.shape), np.float32)
+        distance, alone, share = np.zeros(WINDOW), np.zeros(1), real / np.float32(real.sum())
+        for i, (weight, offer) in enumerate(_offers(m, query, key, x, y)):
+            found = np.einsum("jw,jw->w", weight, offer)
+            weight *= (found / weight.sum(0) - offer) * (share[i] / found)
+            slope[i, :i + 1] = weight[:-1]
+            sums = weight.sum(1)
+            distance[:i + 1] += sums[-2::-1]
+            alone += sums[-1]
+            np.einsum("jw,djw->dw", weight[:-1], key[:, :i + 1], out=by_query[:, i])
+        for j in range(WINDOW):
+            np.einsum("iw,diw->dw", slope[j:, j], query[:, j:], out=by_key[:, j])
+        self.slopes.alone[:], self.slopes.distance[:] = alone, distance
+        for table, by_place in ((self.slopes.query, by_query), (self.slopes.key, by_key)):
+            for column, part in zip(table.T, by_place):
+                column[:] = np.bincount(x.ravel(), part.ravel(), len(table))
         self.steps += 1
-        for name, slope in slopes.items():
-            self.mean[name] += 0.1 * (slope - self.mean[name])
-            self.spread[name] += 0.01 * (slope * slope - self.spread[name])
-            change = self.mean[name] / (1 - 0.9**self.steps) / (np.sqrt(self.spread[name] / (1 - 0.99**self.steps)) + 1e-6)
-            getattr(m, name)[...] -= RATE * change
-        self.total += m.trained()
+        self.mean += 0.1 * (self.slope + TINY - self.mean)
+        self.spread += 0.01 * (self.slope * self.slope + TINY - self.spread)
+        self.values -= RATE / (1 - 0.9**self.steps) * self.mean / (np.sqrt(self.spread / (1 - 0.99**self.steps)) + 1e-6)
+        self.total += self.values

@@ -27,7 +27,7 @@ from opsframe.llm import attention
 from opsframe.llm.languages import held_out
 from opsframe.llm.storage import stored
 from opsframe.llm.subwords import encoder, vocabulary_path
-from opsframe.llm.text import Chunk, chunks, span_hashes, words
+from opsframe.llm.text import Chunk, chunks, find, repeats, span_hashes, words
 
 # Words of at least this share of all training words are looked up in the tasks: at most a million are.
 FREQUENT_SHARE = 1e-6
@@ -42,7 +42,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for c in chunks(batch.column(0), 8 << 20):
                 start, end = words(c)
-                _, first, n = np.unique(span_hashes(c.data, start, end, True), return_index=True, return_counts=True)
+                first, n = repeats(span_hashes(c.data, start, end, True))
                 raw = c.data.tobytes().lower()
                 found = [raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()).cast(pa.string()), pa.array(n)], ["word", "n"])
@@ -97,9 +97,9 @@ def pair_counts(texts: DataFrame, symbols: Symbols) -> tuple[np.ndarray, np.ndar
         for batch in batches:
             for c in chunks(batch.column(0)):
                 x, lengths = symbols.read(c)
-                at_once += np.bincount(attention.shifted(x, lengths).astype(np.int64) * SYMBOLS + x, minlength=SYMBOLS**2).reshape(SYMBOLS, -1)
-                later += attention.near_pairs(x, lengths, SYMBOLS)
-        cells = np.flatnonzero(at_once.ravel() + later.ravel())
+                np.add.at(at_once.reshape(-1), attention.shifted(x, lengths).astype(np.int64) * SYMBOLS + x, 1)
+                attention.near_pairs(x, lengths, SYMBOLS, later)
+        cells = np.flatnonzero(np.logical_or(at_once, later))
         for k in range(0, len(cells), 1 << 16):
             some = cells[k:k + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(at_once.ravel()[some]), pa.array(later.ravel()[some])], ["cell", "a", "b"])
@@ -150,12 +150,12 @@ class WordModel:
         """Counts of the frequent words among ``hashes``, 0 for others."""
         if not len(self.hashes):
             return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        at = np.minimum(find(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.counts[at], 0)
 
     def mixed(self, counts: np.ndarray, spelt: np.ndarray) -> np.ndarray:
         """log10 probability of words by half their share and half their subwords (``spelt``, log10)."""
-        return (np.logaddexp(np.log((counts + 1) / self.whole), spelt * np.log(10)) - np.log(2)) / np.log(10)
+        return np.log(((counts + 1) / self.whole + np.exp(spelt * np.log(10))) / 2) / np.log(10)
 
     def score(self, c: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Text, hash, frequent count and log10 probability by its subwords of each word; that of each text's end."""
@@ -230,14 +230,15 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         """Sums over each document's rare words, whose counts are complete here."""
         hashes, text, train, spelt = (np.concatenate([np.frombuffer(x, t) for x in table[c].to_pylist()])
                                       for c, t in (("a", np.uint64), ("b", np.uint32), ("c", bool), ("d", np.float32)))
-        _, which = np.unique(hashes, return_inverse=True)
+        kinds = np.sort(hashes)
+        which = find(kinds[np.diff(kinds, prepend=~kinds[:1]) != 0], hashes)
         seen = np.bincount(which, train)[which]
         score = shared.value.mixed(seen, spelt.astype(np.float64))
-        out, at = [], 0
+        sums, out, at = np.stack([seen > 0, np.log10(seen + 1), score]), [], 0
         for x in table["b"].to_pylist():
             own = slice(at, at := at + len(x) // 4)
-            who, place = np.unique(text[own], return_inverse=True)
-            out.append((who.tobytes(), np.stack([np.bincount(place, w[own]) for w in (seen > 0, np.log10(seen + 1), score)]).tobytes()))
+            first = np.flatnonzero(np.diff(text[own], prepend=~text[own][:1]))  # words lie in the order of their texts
+            out.append((text[own][first].tobytes(), np.add.reduceat(sums[:, own], first, axis=1).tobytes()))
         return pa.table({"block": table["block"], "part": table["part"], "a": pa.array([x for _, x in out], pa.binary()),
                          "b": pa.array([x for x, _ in out], pa.binary())})
 

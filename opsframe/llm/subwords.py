@@ -16,8 +16,8 @@ import numpy as np
 from opsframe.llm.text import Chunk, span_hashes, words
 
 VOCABULARY = "word_bpe_49k.json"
-# Words that a worker keeps; they are found by hash in a table of SLOTS places,
-# in which a later word replaces an earlier one.
+# Words that a worker keeps; they are found by hash in a table of SLOTS places.  Each
+# word has two of them, and if both are taken it replaces the one in its second.
 SLOTS = 1 << 22
 MAX_KNOWN_WORDS = 2_000_000
 _SIZE_BITS = np.uint64(28)
@@ -60,11 +60,16 @@ class SubwordEncoder:
         slots = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
         spans = self.spans[slots]
         new = np.flatnonzero(self.hashes[slots] != hashes)
+        slots[new] = (hashes[new] >> np.uint64(32)) & np.uint64(SLOTS - 1)
+        spans[new] = self.spans[slots[new]]
+        new = new[self.hashes[slots[new]] != hashes[new]]
         if len(new):
             _, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
             first, raw = new[first], c.data.tobytes().lower()
             learnt = self._learn([raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())])
-            self.hashes[slots[first]], self.spans[slots[first]] = hashes[first], learnt
+            free = (hashes[first] & np.uint64(SLOTS - 1)).astype(np.int64)
+            kept = np.where(self.hashes[free] == 0, free, slots[first])
+            self.hashes[kept], self.spans[kept] = hashes[first], learnt
             # Of two new words with one slot the last is kept, with its own ids.
             spans[new] = learnt[which]
         sizes = (spans & ((np.uint64(1) << _SIZE_BITS) - np.uint64(1))).astype(np.int64)

@@ -121,6 +121,33 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bo
     return mix(out)
 
 
+def by_hash(hashes: np.ndarray) -> np.ndarray:
+    """An order that sorts hashes by all but their lowest bits.
+
+    Much faster than ``np.argsort``, since plain numbers are sorted: places in the low bits, hashes above.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    return (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).astype(np.int64)
+
+
+def find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """``np.searchsorted`` for many hashes in any order, which are looked up nearly in order."""
+    at, out = by_hash(hashes), np.empty(len(hashes), np.int64)
+    out[at] = np.searchsorted(known, hashes[at])
+    return out
+
+
+def repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one occurrence of each hash, and how often it occurs.
+
+    Hashes that differ in the lowest bits only may come in several parts.
+    """
+    at = by_hash(hashes)
+    found = hashes[at]
+    first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+    return at[first], np.diff(first, append=len(at))
+
+
 def windows(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``size`` consecutive words that lies in one text.
 

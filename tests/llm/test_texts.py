@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsframe.llm import attention, chat, languages, lines, mixing, packing, pages, quality, scoring, similar_texts, subwords
-from opsframe.llm.text import chunks
+from opsframe.llm.text import chunks, find, repeats, span_hashes
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 DOC = "doc_id long, text string, source string, lang string, kept string, row int, size string"
@@ -284,6 +285,44 @@ def test_near_pairs_of_symbols_are_all_counted():
     assert (attention.near_pairs(x, lengths, 6) == expected).all()
 
 
+def test_attention_needs_little_memory_beside_its_tables():
+    n, rng = 2048, np.random.default_rng(2)
+    counts, lengths = np.zeros((n, n), np.int64), np.full(20, 500)
+    x = rng.integers(1, n, lengths.sum())
+    model = attention.untrained(counts, counts)
+    tracemalloc.start()
+    attention.near_pairs(x, lengths, n, counts)
+    attention.Trainer(model).learn(x, lengths, 1.0, rng)
+    attention.next_log10(model, x, lengths)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.sum() == 20 * sum(min(k, attention.WINDOW - 1) for k in range(500))
+    assert peak < 12 << 20  # a table of all pairs of symbols has 16 MB or more
+
+
+def test_hashes_that_differ_in_their_lowest_bits_are_told_apart():
+    hashes = np.array([9, 8, 9, 1 << 60, 8, 9, 10], np.uint64)
+    first, n = repeats(hashes)
+    found = Counter()
+    for h, k in zip(hashes[first].tolist(), n.tolist()):
+        found[h] += k
+    assert found == Counter(hashes.tolist())
+    assert find(np.unique(hashes), hashes).tolist() == np.unique(hashes, return_inverse=True)[1].tolist()
+    assert [len(x) for x in (*repeats(hashes[:0]), find(hashes, hashes[:0]))] == [0, 0, 0]
+
+
+def test_words_with_one_slot_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(subwords, "SLOTS", 16)
+    names = [f"w{chr(97 + k)}" for k in range(26)]
+    hashes = [int(span_hashes(c.data, c.bounds[:-1], c.bounds[1:], True)[0]) for w in names for c in chunks(pa.array([w]))]
+    one, other = next((a, b) for a in range(26) for b in range(a) if hashes[a] % 16 == hashes[b] % 16 != (hashes[a] >> 32) % 16)
+    encode = subwords.SubwordEncoder(subwords.vocabulary_path())
+    for w in [names[one], names[other]] * 3:
+        ids = [encode.encode(c)[0].tolist() for c in chunks(pa.array([w]))]
+        assert ids == [encode.tokenizer.encode(w, add_special_tokens=False).ids]
+    assert encode.known == 2
+
+
 def test_unigram_scores(docs, none):
     docs = docs.dropDuplicates(["doc_id"])
     got = distinct(scoring.score_texts(docs, F.col("doc_id") % 4 != 2).collect(), "doc_id")
