@@ -4,7 +4,10 @@ Two shingle sets can only reach a Jaccard similarity of ``t`` if each has one of
 first ``n - ceil(t * n) + 1`` shingles, in any common order, in common with the other.
 That splits the join: documents meet where they share such a shingle.  Very
 frequent shingles come last in the order, so a passage that half the corpus quotes
-brings together only documents that consist of little else.
+brings together only documents that consist of little else.  With prefixes that are longer by
+``n // SPARE``, a similar pair has more than ``n / SPARE`` of these shingles in common, ``n`` being the
+smaller set.  So two documents that quote one sentence are told apart by counting, before
+anything wider than their ids travels, and sets of too different sizes never meet.
 
 Within a meeting, documents are points: their shingles are hashed into groups and
 counted.  The overlap of two sets is at most the sum of the smaller counts, and for two
@@ -25,7 +28,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm.components import components
@@ -34,6 +37,7 @@ from opsframe.llm.text import Chunk, chunks, mix, span_hashes, windows, words
 
 SHINGLE = 5
 MIN_PERCENT = 75       # of the union
+SPARE = 50             # a shingle more in each prefix, and in common, for so many in a set
 GROUPS = 512           # coordinates of a document's point
 FANOUT = 64            # points in a leaf of the tree
 FREQUENT = 32            # texts that hold a frequent shingle, or more if too many would be
@@ -128,7 +132,7 @@ def _sketches(docs: DataFrame, last: np.ndarray) -> DataFrame:
                 group = np.repeat(np.arange(c.rows), n) * GROUPS + (mix(h) >> np.uint64(55)).astype(np.int64)
                 counts = np.bincount(group, minlength=c.rows * GROUPS)
                 counts = np.minimum(counts, MAX_COUNT).astype(np.uint8).reshape(c.rows, GROUPS)
-                keep = n + (-n * MIN_PERCENT // 100) + 1  # n - ceil(t n) + 1
+                keep = n + (-n * MIN_PERCENT // 100) + 1 + n // SPARE  # n - ceil(t n) + 1, and the spare ones
                 token = h.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(c.first, c.rows), pa.array(n),
@@ -141,9 +145,10 @@ def _sketches(docs: DataFrame, last: np.ndarray) -> DataFrame:
 
 
 def _meetings(sketches: DataFrame, ids: DataFrame) -> DataFrame:
-    """``token``, ``id`` and ``least`` (the smallest id) wherever documents of ``ids`` share a prefix shingle.
+    """``token``, ``id``, ``n``, ``least`` (the smallest id) and its ``least_n`` wherever documents of ``ids`` share a prefix shingle.
 
-    Postings travel as arrays, a row for each batch and range of tokens.
+    Documents with one shingle meet apart where a gap in size separates them, each time under a ``token``
+    of its own.  Postings travel as arrays, a row for each batch and range of tokens.
     """
     parts = int(sketches.agg(F.sum(F.length("prefix"))).first()[0] or 0) // 4 // POSTINGS_PER_PART + 1
     parts = max(parts, int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -153,30 +158,51 @@ def _meetings(sketches: DataFrame, ids: DataFrame) -> DataFrame:
             prefixes = batch.column(1).to_pylist()
             token = np.frombuffer(b"".join(prefixes), np.uint32)
             owner = np.repeat(np.arange(len(batch), dtype=np.uint32), [len(p) // 4 for p in prefixes])
-            ids = batch.column(0).to_numpy()
+            ids, n = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             part = token % parts
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             for p in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[p]:cuts[p + 1]]
-                who, which = np.unique(owner[own], return_inverse=True)
+                who, times = np.unique(owner[own], return_counts=True)  # the owners are in order
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x]) for x in (int(p), token[own].tobytes(), which.astype(np.uint32).tobytes(), ids[who].tobytes())],
-                    ["part", "tokens", "owners", "ids"])
+                    [pa.array([x]) for x in (int(p), token[own].tobytes(), times.astype(np.uint32).tobytes(),
+                                             ids[who].tobytes(), n[who].astype(np.uint32).tobytes())],
+                    ["part", "tokens", "times", "ids", "sizes"])
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
-        tokens = np.concatenate([np.frombuffer(x, np.uint32) for x in table["tokens"].to_pylist()])
-        ids = np.concatenate([np.frombuffer(i, np.int64)[np.frombuffer(o, np.uint32)]
-                              for i, o in zip(table["ids"].to_pylist(), table["owners"].to_pylist())])
-        order = np.lexsort([ids, tokens])
-        tokens, ids = tokens[order], ids[order]
-        starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+        def joined(column: str, kind: type) -> np.ndarray:
+            return np.concatenate([np.frombuffer(x, kind) for x in table[column].to_pylist()])
+
+        tokens, times = joined("tokens", np.uint32), joined("times", np.uint32)
+        ids, n = (np.repeat(x, times) for x in (joined("ids", np.int64), joined("sizes", np.uint32).astype(np.int64)))
+        order = np.lexsort([n, tokens])
+        tokens, ids, n = tokens[order], ids[order], n[order]
+        apart = (tokens[1:] != tokens[:-1]) | (100 * n[:-1] < MIN_PERCENT * n[1:])
+        starts = np.flatnonzero(np.concatenate([[True], apart]))
         size = np.diff(starts, append=len(tokens))
         met = np.repeat(size > 1, size)
-        return pa.table({"token": tokens[met].astype(np.int64), "id": ids[met], "least": np.repeat(ids[starts], size)[met]})
+        tokens, ids, n, size = tokens[met].astype(np.int64), ids[met], n[met], size[size > 1]
+        starts = np.cumsum(size) - size
+        # The first of each meeting by id; the smallest set in it makes its token unique.
+        least = np.lexsort([ids, np.repeat(starts, size)])[starts]
+        return pa.table({"token": np.repeat(tokens[starts] | n[starts] << 32, size), "id": ids, "n": n,
+                         "least": np.repeat(ids[least], size), "least_n": np.repeat(n[least], size)})
 
-    dealt = sketches.select("id", "prefix").join(ids, "id", "left_semi").mapInArrow(deal, "part bigint, tokens binary, owners binary, ids binary")
-    return dealt.groupBy("part").applyInArrow(meet, "token bigint, id bigint, least bigint")
+    dealt = sketches.select("id", "prefix", "n").join(ids, "id", "left_semi") \
+        .mapInArrow(deal, "part bigint, tokens binary, times binary, ids binary, sizes binary")
+    return dealt.groupBy("part").applyInArrow(meet, "token bigint, id bigint, n bigint, least bigint, least_n bigint")
+
+
+def _stars(met: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of the smallest id ``a`` of meetings and a document ``b`` that often meets it.
+
+    A similar pair that meets too rarely in this way is left to the tree.
+    """
+    smaller, larger = F.least("n", "least_n"), F.greatest("n", "least_n")
+    pairs = met.filter(F.col("least") < F.col("id")).filter(100 * smaller >= MIN_PERCENT * larger) \
+        .groupBy(F.col("least").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("times"), F.min(smaller).alias("n"))
+    return pairs.filter(F.col("times") * SPARE > F.col("n")).select("a", "b")
 
 
 def enough(overlap, n, m):
@@ -245,7 +271,10 @@ def _in_small_meetings(met: DataFrame) -> DataFrame:
 
 
 def _candidates(met: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different ``label`` that the tree finds among documents with a common token."""
+    """Pairs ``a < b`` of different ``label`` that the tree finds often enough among documents with a common token.
+
+    Each meeting counts ``times``.  Pairs may be counted too often, never too rarely.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in chain(batches, [None]):
@@ -262,19 +291,23 @@ def _candidates(met: DataFrame) -> DataFrame:
                 yield from _join_runs(table.slice(0, whole), token[:whole])
 
     sorted_ = met.repartition("token").sortWithinPartitions("token", "id")
-    return sorted_.select("token", "id", "label", "n", "counts").mapInArrow(run, "a bigint, b bigint").distinct()
+    found = sorted_.select("token", "id", "label", "n", "counts", "times").mapInArrow(run, "a bigint, b bigint, n bigint, times bigint")
+    found = found.groupBy("a", "b").agg(F.sum("times").alias("times"), F.min("n").alias("n"))
+    return found.filter(F.col("times") * SPARE > F.col("n")).select("a", "b")
 
 
 def _join_runs(table: pa.Table, token: np.ndarray) -> Iterator[pa.RecordBatch]:
-    ids, label, n = (table[c].to_numpy() for c in ("id", "label", "n"))
+    ids, label, n, times = (table[c].to_numpy() for c in ("id", "label", "n", "times"))
     points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(-1, GROUPS)
     cuts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]]))
     pairs = []
     for a, b in zip(cuts[:-1], cuts[1:]):
         i, j = tree_join(points[a:b], n[a:b], label[a:b])
-        pairs.append(np.stack([ids[a:b][i], ids[a:b][j]], 1))
-    pairs = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        x, y = ids[a:b][i], ids[a:b][j]
+        pairs.append(np.stack([np.minimum(x, y), np.maximum(x, y), np.minimum(n[a:b][i], n[a:b][j]), times[a:b][i]]))
+    found = pa.table(dict(zip(["a", "b", "n", "times"], np.concatenate(pairs, axis=1)))).group_by(["a", "b"])
+    found = found.aggregate([("n", "min"), ("times", "sum")]).select(["a", "b", "n_min", "times_sum"])
+    yield from found.rename_columns(["a", "b", "n", "times"]).to_batches()
 
 
 def _side(name: str, source: DataFrame, *columns: str) -> DataFrame:
@@ -288,22 +321,20 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
             x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, GROUPS) for k in (3, 5))
             yield batch.select([0, 1]).filter(pa.array(may_be_similar(x, y, batch.column(2).to_numpy(), batch.column(4).to_numpy())))
 
+    sketches = _taking_part(sketches, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     points = pairs.join(_side("a", sketches, "n", "counts"), "a").join(_side("b", sketches, "n", "counts"), "b")
     return points.select("a", "b", "n_a", "counts_a", "n_b", "counts_b").mapInArrow(may, "a bigint, b bigint")
 
 
-def _taking_part(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``docs`` without most of those that are in none of the pairs ``a``, ``b``.
+def _taking_part(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose id is not among the ``id`` of ``ids``.
 
-    Marks the slots of the paired ids in a bitmap of fixed size, so that few other texts
-    are shuffled.  A slot may stand for several ids: the more pairs there are,
-    the more other documents stay, but never does a paired one go.
+    Marks the slots of the wanted ids in a bitmap of fixed size, so that few other texts or points
+    are shuffled.  A slot may stand for several ids: the more are wanted,
+    the more other documents stay, but never does a wanted one go.
     """
-    def slot(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(SLOTS))
-
-    ids = pairs.select(slot("a").alias("s")).unionByName(pairs.select(slot("b").alias("s")))
-    marked_words = ids.groupBy(F.shiftright("s", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(s % 64 as int))")).alias("bits")).toArrow()
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    marked_words = ids.select(slot.alias("s")).groupBy(F.shiftright("s", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(s % 64 as int))")).alias("bits")).toArrow()
     marks = np.zeros(SLOTS // 64, np.int64)
     marks[marked_words["at"].to_numpy()] = marked_words["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(marks)
@@ -313,7 +344,7 @@ def _taking_part(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         at = s.to_numpy()
         return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
 
-    return docs.filter("id is not null").filter(marked(slot("id")))
+    return docs.filter("id is not null").filter(marked(slot))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -332,7 +363,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                     keep[(c.first + k) // 2] = enough(len(np.intersect1d(x, y, True)), len(x), len(y))
             yield batch.select([0, 1]).filter(pa.array(keep))
 
-    docs = _taking_part(docs, pairs)
+    docs = _taking_part(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     texts = pairs.join(_side("a", docs, "text"), "a").join(_side("b", docs, "text"), "b").select("a", "b", "text_a", "text_b")
     return stored(texts.mapInArrow(similar, "a bigint, b bigint"), "text-links")
 
@@ -383,18 +414,23 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = stored(full.groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "text-classes")
 
     met = stored(_meetings(full, classes.select(F.col("first").alias("id"))), "meetings")
-    stars = met.select(F.col("least").alias("a"), F.col("id").alias("b")).filter("a < b").distinct()
-    links = _verified(stored(_likely(stars, full), "text-pairs"), docs)
+    links = _verified(stored(_likely(stored(_stars(met), "star-pairs"), full), "text-pairs"), docs)
     united = components(links)
-    met = met.join(united, "id", "left").select("token", "id", F.coalesce("component_id", "id").alias("label"))
+    met = met.join(united, "id", "left").select("token", "id", "n", F.coalesce("component_id", "id").alias("label"))
     met = stored(met, "labelled-meetings")
     # A shared passage brings the same documents together once per shingle: one of these meetings is enough.
     # Sums of 47-bit hashes tell the sets of documents apart.
     who = [F.sum(F.shiftright(F.xxhash64("id", F.lit(k)), 16)).alias(f"who{k}") for k in range(2)]
     apart = met.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size"), *who)
-    apart = apart.filter("x < y").groupBy("size", "who0", "who1").agg(F.min("token").alias("token")).select("token", "size")
+    apart = apart.filter("x < y").groupBy("size", "who0", "who1").agg(F.min("token").alias("token"), F.count("*").alias("times"))
+    met = stored(met.join(stored(apart.select("token", "size", "times"), "open-tokens"), "token"), "open-meetings")
+    # Documents that share too little with all others together need no points.  Similar ones have MIN_PERCENT of their size at least.
+    busy = met.groupBy("id").agg(F.sum("times").alias("times"), F.min("n").alias("n")) \
+        .filter(F.col("times") * SPARE * 100 > F.col("n") * MIN_PERCENT).select("id")
+    busy = stored(busy, "open-texts")
+    points = _taking_part(full.select("id", "n", "counts"), busy).join(busy, "id", "left_semi")
     # Dealt out before the points join, which are the wide part.
-    met = _in_small_meetings(met.join(stored(apart, "open-tokens"), "token")).join(full.select("id", "n", "counts"), "id")
+    met = _in_small_meetings(met.drop("n")).join(points, "id")
     links = _missing_links(_candidates(met), united, docs)
 
     groups = stored(classes.join(components(links), F.col("first") == F.col("id"), "left").select(

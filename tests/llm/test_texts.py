@@ -147,6 +147,44 @@ def test_large_group_of_edits_is_linked_as_by_all_pairs(table, monkeypatch, meet
     assert len(set(root)) < 200
 
 
+def test_texts_with_one_sentence_in_common_are_no_pair(table):
+    rng = random.Random(6)
+    sentence = "a sentence that many reports quote word by word from the same old source"
+    texts = [" ".join(str(rng.randrange(10**8)) for _ in range(400)) + " " + sentence for _ in range(40)]
+    texts += [texts[7] + " with a new end", texts[7][:900]]  # one is similar, one much shorter
+    sketches = similar_texts._sketches(table(list(enumerate(texts)), "id long, text string"), np.zeros(0, np.uint64))
+    met = similar_texts._meetings(sketches, sketches.select("id")).cache()
+    assert met.filter("id < 40").select("id").distinct().count() == 40
+    assert met.filter("id = 41").count() == 0
+    assert [tuple(r) for r in similar_texts._stars(met).collect()] == [(7, 40)]
+
+
+def test_barely_similar_texts_of_many_sizes_are_linked(table):
+    # Edits in one place or in many bring each pair close to the limit, on both sides of it.
+    rng = random.Random(12)
+    texts = []
+    for size in (6, 9, 30, 54, 55, 120, 260, 700, 1500):
+        for share in (0.70, 0.74, 0.75, 0.76, 0.80):
+            base = [str(rng.randrange(10**8)) for _ in range(size)]
+            cut = [str(rng.randrange(10**8)) for _ in base]
+            keep = round((size - 4) * 2 * share / (1 + share)) + 4
+            spread = list(base)
+            for k in range((size - keep) // 5):
+                spread[5 * k + 2] = f"edit{k}"
+            texts += [base, base[:keep] + cut[keep:], base[:round((size - 4) * share) + 4], spread]
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} if len(t) > 4 else {tuple(t)} for t in texts]
+    label = list(range(len(texts)))
+    for first in range(0, len(texts), 4):
+        for _ in range(4):
+            for a in range(first, first + 4):
+                for b in range(first, first + 4):
+                    if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                        label[b] = min(label[a], label[b])
+    got = similar_texts.similar_texts(table([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
+    assert 60 < len(set(label)) < 150
+
+
 def test_long_similar_texts_are_all_linked(table):
     # Texts that fill a third of a chunk, so that pairs begin in one chunk and end in the next.
     rng = random.Random(5)
