op5_ngram_jaccard_join: handle documents that meet often as one meeting

Symptom: Five times the documents took 6.3 times the shuffle.
Evidence: Documents that share a passage met once per shingle of it. All these rows were labelled, grouped by shingle and shuffled again for a join, although they held few different sets of documents. On 0.5 GB these two steps shuffled 144 of 829 MB.
Fix: A meeting is now named by a hash of its documents, so one aggregate with partial sums counts repeated meetings before labels and joins see them. Groups and set sizes stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 589 -> 624 s, shuffle 2.18 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 6.79 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 139 -> 69 MB; at 6 GB of input CPU 5158 -> 3904 s, shuffle 42.12 -> 14.92 GB, spill 0.00 -> 0.00 GB, read 80.70 -> 80.89 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 0.6 GB of input CPU 620 -> 708 s, shuffle 0.60 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.87 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -147,8 +147,9 @@ def _sketches(docs: DataFrame, last: np.ndarray) -> DataFrame:
 def _meetings(sketches: DataFrame, ids: DataFrame) -> DataFrame:
     """``token``, ``id``, ``n``, ``least`` (the smallest id) and its ``least_n`` wherever documents of ``ids`` share a prefix shingle.
 
-    Documents with one shingle meet apart where a gap in size separates them, each time under a ``token``
-    of its own.  Postings travel as arrays, a row for each batch and range of tokens.
+    Documents with one shingle meet apart where a gap in size separates them.  The ``token`` is a hash of all
+    ids that meet, so it repeats where the same documents share several shingles.
+    Postings travel as arrays, a row for each batch and range of tokens.
     """
     parts = int(sketches.agg(F.sum(F.length("prefix"))).first()[0] or 0) // 4 // POSTINGS_PER_PART + 1
     parts = max(parts, int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -182,11 +183,11 @@ def _meetings(sketches: DataFrame, ids: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.concatenate([[True], apart]))
         size = np.diff(starts, append=len(tokens))
         met = np.repeat(size > 1, size)
-        tokens, ids, n, size = tokens[met].astype(np.int64), ids[met], n[met], size[size > 1]
+        ids, n, size = ids[met], n[met], size[size > 1]
         starts = np.cumsum(size) - size
-        # The first of each meeting by id; the smallest set in it makes its token unique.
-        least = np.lexsort([ids, np.repeat(starts, size)])[starts]
-        return pa.table({"token": np.repeat(tokens[starts] | n[starts] << 32, size), "id": ids, "n": n,
+        least = np.lexsort([ids, np.repeat(starts, size)])[starts]  # the first of each meeting by id
+        who = np.add.reduceat(mix(ids), starts).view(np.int64)
+        return pa.table({"token": np.repeat(who, size), "id": ids, "n": n,
                          "least": np.repeat(ids[least], size), "least_n": np.repeat(n[least], size)})
 
     dealt = sketches.select("id", "prefix", "n").join(ids, "id", "left_semi") \
@@ -416,14 +417,12 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     met = stored(_meetings(full, classes.select(F.col("first").alias("id"))), "meetings")
     links = _verified(stored(_likely(stored(_stars(met), "star-pairs"), full), "text-pairs"), docs)
     united = components(links)
-    met = met.join(united, "id", "left").select("token", "id", "n", F.coalesce("component_id", "id").alias("label"))
-    met = stored(met, "labelled-meetings")
-    # A shared passage brings the same documents together once per shingle: one of these meetings is enough.
-    # Sums of 47-bit hashes tell the sets of documents apart.
-    who = [F.sum(F.shiftright(F.xxhash64("id", F.lit(k)), 16)).alias(f"who{k}") for k in range(2)]
-    apart = met.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size"), *who)
-    apart = apart.filter("x < y").groupBy("size", "who0", "who1").agg(F.min("token").alias("token"), F.count("*").alias("times"))
-    met = stored(met.join(stored(apart.select("token", "size", "times"), "open-tokens"), "token"), "open-meetings")
+    # A shared passage brings the same documents together once per shingle: all later steps see one such meeting.
+    # Should two sets of documents have one token by chance, they meet each other as well, and no pair is lost.
+    met = met.groupBy("token", "id").agg(F.count("*").alias("times"), F.min("n").alias("n")).join(united, "id", "left")
+    met = stored(met.select("token", "id", "n", "times", F.coalesce("component_id", "id").alias("label")), "labelled-meetings")
+    apart = met.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("size")).filter("x < y")
+    met = stored(met.join(stored(apart.select("token", "size"), "open-tokens"), "token"), "open-meetings")
     # Documents that share too little with all others together need no points.  Similar ones have MIN_PERCENT of their size at least.
     busy = met.groupBy("id").agg(F.sum("times").alias("times"), F.min("n").alias("n")) \
         .filter(F.col("times") * SPARE * 100 > F.col("n") * MIN_PERCENT).select("id")

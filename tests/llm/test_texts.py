@@ -159,6 +159,25 @@ def test_texts_with_one_sentence_in_common_are_no_pair(table):
     assert [tuple(r) for r in similar_texts._stars(met).collect()] == [(7, 40)]
 
 
+def test_documents_with_many_shingles_in_common_meet_under_one_token(table):
+    rng = random.Random(4)
+    passage = " ".join(str(rng.randrange(10**8)) for _ in range(90))
+    texts = [f"{passage} and then end {k}" for k in range(3)] + [" ".join(str(rng.randrange(10**8)) for _ in range(90))]
+    rows = list(enumerate(texts))
+    sketches = similar_texts._sketches(table(rows, "id long, text string"), np.zeros(0, np.uint64))
+    met = similar_texts._meetings(sketches, sketches.select("id")).cache()
+    assert met.count() > 30
+    who = [tuple(r.ids) for r in met.groupBy("token").agg(F.sort_array(F.collect_set("id")).alias("ids")).collect()]
+    assert (0, 1, 2) in who and len(who) == len(set(who))
+
+    # Repeated rows, and rows without an id or words, stay.
+    odd = [rows[1], rows[3], (None, texts[0]), (7, None), (8, ""), (8, "")]
+    got = similar_texts.similar_texts(table(rows + odd, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got if r.doc_id is not None) == [
+        (0, 0), (1, 0), (1, 0), (2, 0), (3, 3), (3, 3), (7, 7), (8, 8), (8, 8)]
+    assert len(got) == 10
+
+
 def test_barely_similar_texts_of_many_sizes_are_linked(table):
     # Edits in one place or in many bring each pair close to the limit, on both sides of it.
     rng = random.Random(12)
