ticket_parcel_answers: drop scans of parcels that nobody asks about first

Symptom: The job shuffled 159 MB to answer tickets from 60 MB of tables.
Evidence: Every scan of every parcel was compared for copies, sorted by parcel and time, and dealt out again for the running maximum. These three shuffles carried 1.2 million rows each, although only scans of parcels named in a ticket can give an answer.
Fix: A semi-join with the parcels of the tickets now comes before these steps. Nothing is forced into a broadcast, and Spark can still split the join where one parcel has very many scans. If almost every parcel had a ticket, the join would cost one shuffle more than it saves.
Effect: at 1 GB of input CPU 450 -> 320 s, shuffle 1.60 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 239 -> 85 MB; at 6 GB of input CPU 1384 -> 804 s, shuffle 9.80 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 369 -> 470 MB; with hot keys, at 1 GB of input CPU 472 -> 307 s, shuffle 1.60 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 239 -> 85 MB.

@@ -25,6 +25,9 @@ def ticket_parcel_answers(tickets: DataFrame, shipments: DataFrame, events: Data
     tied = asked.filter(F.isnotnull("shipment_id")).join(parcels, "shipment_id", "left")
     asked = tied.unionByName(asked.filter(F.isnull("shipment_id")), allowMissingColumns=True)
 
+    # Most parcels raise no question, so their scans go first.  The others are dealt out by scan again: that
+    # lets Spark split the join where one parcel has very many.
+    events = events.join(tied.select("tracking_number"), "tracking_number", "left_semi").repartition("event_id")
     scans = clean_scans(events, "tracking_number", "event_ts", "received_at")
     asked = as_known_then(asked, scans, "tracking_number", "opened_at", "received_at",
                           F.struct("event_ts", "event_id", "status"), "scan")
